@@ -93,3 +93,34 @@ def column_cardinality(df: DataFrame, columns: Sequence[str] | None = None) -> D
     for branch in branches[1:]:
         result = result.unionByName(branch)
     return result.withColumn("encodable", F.col("n_values") > 1)
+
+
+# Reference SQL (DuckDB dialect) stating the same results; the tests compare each operator with it.
+
+NULL_PROFILE_SQL = "SELECT " + ", ".join(
+    f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in (*EVENT_COLUMNS, "source_file")
+) + " FROM shop_events"
+
+FILL_UNKNOWN_SQL = """
+SELECT * REPLACE (coalesce(category_code, 'unknown') AS category_code, coalesce(brand, 'unknown') AS brand)
+FROM shop_events
+"""
+
+SESSION_KEYS_SQL = """
+SELECT DISTINCT user_session, ('0x' || substr(md5(user_session), 1, 15))::BIGINT AS session_key
+FROM shop_events WHERE user_session IS NOT NULL
+"""
+
+IMPUTE_PRICE_SQL = """
+SELECT * REPLACE (coalesce(price, (SELECT sum(price::DECIMAL(28, 10))::DOUBLE / count(price)::DOUBLE
+                                   FROM shop_events)) AS price)
+FROM shop_events
+"""
+
+DEDUPE_EVENTS_SQL = "SELECT DISTINCT " + ", ".join(EVENT_COLUMNS) + " FROM shop_events"
+
+COLUMN_CARDINALITY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_values, count(*) > 1 AS encodable "
+    f"FROM (SELECT DISTINCT {c} FROM shop_events)"
+    for c in (*EVENT_COLUMNS, "source_file")
+)

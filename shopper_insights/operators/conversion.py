@@ -156,3 +156,94 @@ def category_brand_funnel(events: DataFrame, by: Sequence[str] = ()) -> DataFram
 def purchases_per_user(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Purchase rows per buyer."""
     return of_type(events, PURCHASE).groupBy(*by, "user_id").agg(rows().alias("count"))
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them) stating the same results; the
+# tests compare each operator with it. Time parts are taken in UTC, price sums over exact decimals.
+
+EVENT_TYPES_SQL = "SELECT DISTINCT event_type FROM shop_events"
+
+UNIQUE_VISITORS_SQL = "SELECT count(*) AS visitors FROM (SELECT DISTINCT user_id FROM shop_events)"
+
+DAILY_VISITORS_SQL = """
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS date, count(DISTINCT user_id) AS unique_visitors
+FROM shop_events GROUP BY 1
+"""
+
+CATEGORY_EVENT_COUNTS_SQL = """
+SELECT category_id, event_type, count(*) AS counts FROM shop_events GROUP BY category_id, event_type
+"""
+
+CART_TO_VIEW_SQL = """
+SELECT category_id, view, cart, cart::DOUBLE / view::DOUBLE AS cart2viewratio
+FROM (
+  SELECT category_id,
+         nullif(count(*) FILTER (WHERE event_type = 'view'), 0) AS view,
+         nullif(count(*) FILTER (WHERE event_type = 'cart'), 0) AS cart
+  FROM shop_events GROUP BY category_id
+)
+ORDER BY cart2viewratio DESC NULLS LAST, category_id
+"""
+
+BRAND_ACTIVITY_SQL = """
+SELECT event_time, event_type, brand, count(*) AS counts FROM shop_events GROUP BY event_time, event_type, brand
+"""
+
+NIGHT_BRAND_CONVERSION_SQL = """
+SELECT brand, view, purchase, purchase::DOUBLE / view::DOUBLE AS purchase2viewratio
+FROM (
+  SELECT brand,
+         nullif(count(*) FILTER (WHERE event_type = 'view'), 0) AS view,
+         nullif(count(*) FILTER (WHERE event_type = 'purchase'), 0) AS purchase
+  FROM shop_events WHERE CAST(timezone('UTC', event_time) AS TIME) <= TIME '06:00:00'
+  GROUP BY brand
+)
+ORDER BY purchase2viewratio DESC NULLS LAST, brand
+"""
+
+NIGHT_BRAND_CATEGORY_CONVERSION_SQL = """
+SELECT brand, category_id, view, purchase, purchase::DOUBLE / view::DOUBLE AS purchase2viewratio
+FROM (
+  SELECT brand, category_id,
+         nullif(count(*) FILTER (WHERE event_type = 'view'), 0) AS view,
+         nullif(count(*) FILTER (WHERE event_type = 'purchase'), 0) AS purchase
+  FROM shop_events WHERE CAST(timezone('UTC', event_time) AS TIME) <= TIME '06:00:00'
+  GROUP BY brand, category_id
+)
+"""
+
+TOP_NIGHT_BRAND_SQL = f"""
+SELECT * FROM ({NIGHT_BRAND_CONVERSION_SQL})
+ORDER BY purchase2viewratio DESC NULLS LAST, brand ASC NULLS LAST LIMIT 1
+"""
+
+BRAND_DRILLDOWN_SQL = f"""
+SELECT c.* FROM ({NIGHT_BRAND_CATEGORY_CONVERSION_SQL}) c
+JOIN ({TOP_NIGHT_BRAND_SQL}) t ON c.brand IS NOT DISTINCT FROM t.brand
+ORDER BY c.purchase2viewratio DESC NULLS LAST, c.category_id ASC NULLS LAST
+"""
+
+CATEGORY_REVENUE_SQL = """
+SELECT category_id, 'purchase' AS event_type, sum(price::DECIMAL(28, 10))::DOUBLE AS revenue
+FROM shop_events WHERE event_type = 'purchase' GROUP BY category_id
+ORDER BY revenue DESC NULLS LAST, category_id
+"""
+
+CATEGORY_BRAND_FUNNEL_SQL = """
+SELECT category_code, brand, view, cart, purchase, remove_from_cart,
+       CASE WHEN view = 0 THEN NULL ELSE cart::DOUBLE / view END AS cart_to_view_ratio,
+       CASE WHEN view = 0 THEN NULL ELSE purchase::DOUBLE / view END AS purchase_to_view_ratio,
+       CASE WHEN cart = 0 THEN NULL ELSE remove_from_cart::DOUBLE / cart END AS remove_from_cart_to_cart_ratio
+FROM (
+  SELECT category_code, brand,
+         count(*) FILTER (WHERE event_type = 'view') AS view,
+         count(*) FILTER (WHERE event_type = 'cart') AS cart,
+         count(*) FILTER (WHERE event_type = 'purchase') AS purchase,
+         count(*) FILTER (WHERE event_type = 'remove_from_cart') AS remove_from_cart
+  FROM shop_events GROUP BY category_code, brand
+)
+"""
+
+PURCHASES_PER_USER_SQL = """
+SELECT user_id, count(*) AS count FROM shop_events WHERE event_type = 'purchase' GROUP BY user_id
+"""

@@ -49,3 +49,24 @@ def head_events(events: DataFrame, n: int = 1000, order: Sequence[str] | None =
 def event_columns(events: DataFrame) -> list[str]:
     """The delivered columns present in ``events``, in file order."""
     return [c for c in DELIVERED_COLUMNS if c in events.columns]
+
+
+# Reference SQL (DuckDB dialect) stating the same results; the tests compare each operator with it.
+
+NIGHT_EVENTS_SQL = """
+SELECT * FROM shop_events WHERE CAST(timezone('UTC', event_time) AS TIME) <= TIME '06:00:00'
+"""
+
+MONTH_EVENTS_SQL = """
+SELECT * FROM shop_events
+WHERE event_time >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND event_time < TIMESTAMPTZ '2024-02-01 00:00:00+00'
+"""
+
+EVENTS_OF_TYPE_SQL = "SELECT * FROM shop_events WHERE event_type IN ('purchase', 'discount_purchase')"
+
+HEAD_EVENTS_SQL = """
+SELECT * FROM shop_events
+ORDER BY event_time, user_id, user_session, product_id, event_type, price, category_id, category_code, brand,
+         source_file NULLS LAST
+LIMIT 1000
+"""

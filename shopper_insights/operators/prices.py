@@ -135,3 +135,68 @@ def approx_category_price_quartiles(events: DataFrame, accuracy: int = 1000, by:
         .select(*by, "category_id", *[F.col("q")[i].alias(name) for i, name in enumerate(("p25", "p50", "p75"))])
     )
 
+
+
+# Reference SQL (DuckDB dialect) stating the same results; the tests compare each operator with it.
+
+PRODUCT_MIN_PRICE_SQL = "SELECT product_id, min(price) AS min_price FROM shop_events GROUP BY product_id"
+
+REPRICED_PRODUCTS_SQL = """
+SELECT product_id, count(price) AS price_count FROM shop_events
+WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(price) > 1
+"""
+
+LOWEST_PRICE_EVENTS_SQL = """
+SELECT e.*, m.min_price FROM shop_events e
+JOIN (SELECT product_id, min(price) AS min_price FROM shop_events
+      WHERE product_id IS NOT NULL AND price IS NOT NULL GROUP BY product_id) m
+  ON e.product_id = m.product_id AND e.price = m.min_price
+"""
+
+REPRICED_PRODUCT_EVENTS_SQL = f"""
+SELECT * FROM shop_events WHERE product_id IN (SELECT product_id FROM ({REPRICED_PRODUCTS_SQL}))
+"""
+
+
+def _lowest_price_histogram_sql(part: str, name: str) -> str:
+    return f"""
+SELECT {part}(timezone('UTC', event_time))::INTEGER AS {name}, count(*) AS count
+FROM ({LOWEST_PRICE_EVENTS_SQL}) WHERE event_time IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+
+LOWEST_PRICE_BY_HOUR_SQL = _lowest_price_histogram_sql("hour", "hour")
+LOWEST_PRICE_BY_DAY_SQL = _lowest_price_histogram_sql("day", "day")
+
+PRICE_BANDS_SQL = """
+SELECT e.*,
+       (CASE WHEN e.price <= 0.2::DOUBLE * m.category_max THEN 1
+             WHEN e.price <= 0.4::DOUBLE * m.category_max THEN 2
+             WHEN e.price <= 0.6::DOUBLE * m.category_max THEN 3
+             WHEN e.price <= 0.8::DOUBLE * m.category_max THEN 4
+             ELSE 5 END)::INTEGER AS price_group
+FROM shop_events e
+JOIN (SELECT category_code, max(price) AS category_max FROM shop_events GROUP BY category_code) m
+  ON e.category_code IS NOT DISTINCT FROM m.category_code
+"""
+
+USER_PRICE_BANDS_SQL = f"""
+SELECT user_id,
+       count(*) FILTER (WHERE price_group = 1) AS band_1,
+       count(*) FILTER (WHERE price_group = 2) AS band_2,
+       count(*) FILTER (WHERE price_group = 3) AS band_3,
+       count(*) FILTER (WHERE price_group = 4) AS band_4,
+       count(*) FILTER (WHERE price_group = 5) AS band_5
+FROM ({PRICE_BANDS_SQL}) GROUP BY user_id
+"""
+
+PREFERRED_PRICE_BAND_SQL = f"""
+SELECT *,
+       (CASE WHEN band_1 = greatest(band_1, band_2, band_3, band_4, band_5) THEN 1
+             WHEN band_2 = greatest(band_1, band_2, band_3, band_4, band_5) THEN 2
+             WHEN band_3 = greatest(band_1, band_2, band_3, band_4, band_5) THEN 3
+             WHEN band_4 = greatest(band_1, band_2, band_3, band_4, band_5) THEN 4
+             ELSE 5 END)::INTEGER AS preferred_group,
+       greatest(band_1, band_2, band_3, band_4, band_5) AS preferred_count
+FROM ({USER_PRICE_BANDS_SQL})
+"""

@@ -58,3 +58,35 @@ def top_viewed_brands(events: DataFrame, n: int = 10, types: Sequence[str] | Non
         cleaned = cleaned.where(F.col("event_type").isin(list(types)))
     counts = cleaned.groupBy(*by, "brand").agg(rows().alias("view_count"))
     return top_rows(counts, n, [F.desc("view_count"), F.asc("brand")], by)
+
+
+# Reference SQL (DuckDB dialect) stating the same results; the tests compare each operator with it.
+
+PRODUCT_INTEREST_SQL = """
+SELECT product_id, category_id, month(timezone('UTC', event_time))::INTEGER AS month,
+       year(timezone('UTC', event_time))::INTEGER AS year, count(*) AS interest_count
+FROM shop_events WHERE event_type IN ('view', 'cart') GROUP BY 1, 2, 3, 4
+"""
+
+TOP_PRODUCTS_SQL = f"""
+SELECT *, (rank() OVER (PARTITION BY category_id, month, year ORDER BY interest_count DESC))::INTEGER AS rank
+FROM ({PRODUCT_INTEREST_SQL}) QUALIFY rank <= 10
+"""
+
+TOP_PURCHASED_BRANDS_SQL = """
+SELECT coalesce(brand, 'unknown') AS brand, count(*) AS count FROM shop_events
+WHERE event_type = 'purchase' GROUP BY 1 ORDER BY count DESC, brand LIMIT 25
+"""
+
+TOP_CATEGORIES_SQL = """
+SELECT category_code, count(*) AS interaction_count FROM shop_events
+GROUP BY category_code ORDER BY interaction_count DESC, category_code ASC NULLS LAST LIMIT 10
+"""
+
+TOP_VIEWED_BRANDS_SQL = """
+SELECT brand, count(*) AS view_count FROM (
+  SELECT DISTINCT event_time, event_type, product_id, category_id, coalesce(category_code, 'unknown'),
+         coalesce(brand, 'unknown') AS brand, price, user_id, user_session
+  FROM shop_events
+) GROUP BY brand ORDER BY view_count DESC, brand LIMIT 10
+"""

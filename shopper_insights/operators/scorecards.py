@@ -64,3 +64,48 @@ def monthly_kpis(events: DataFrame) -> DataFrame:
         )
         .withColumn("purchase_to_view_ratio", ratio("purchases", "views"))
     )
+
+
+# Reference SQL (DuckDB dialect) stating the same results; the tests compare each operator with it.
+
+BRAND_SCORECARD_SQL = """
+SELECT brand, views, carts, purchases, revenue, buyers,
+       CASE WHEN views = 0 THEN NULL ELSE purchases::DOUBLE / views END AS purchase_to_view_ratio,
+       (row_number() OVER (ORDER BY revenue DESC, brand ASC NULLS LAST))::INTEGER AS revenue_rank
+FROM (
+  SELECT brand,
+         count(*) FILTER (WHERE event_type = 'view') AS views,
+         count(*) FILTER (WHERE event_type = 'cart') AS carts,
+         count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+         coalesce(sum(price::DECIMAL(28, 10)) FILTER (WHERE event_type = 'purchase'), 0)::DOUBLE AS revenue,
+         count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') AS buyers
+  FROM shop_events GROUP BY brand
+)
+"""
+
+CATEGORY_SCORECARD_SQL = """
+SELECT category_id,
+       count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       coalesce(sum(price::DECIMAL(28, 10)) FILTER (WHERE event_type = 'purchase'), 0)::DOUBLE AS revenue,
+       CASE WHEN count(*) FILTER (WHERE event_type = 'view') = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE event_type = 'cart'))::DOUBLE / count(*) FILTER (WHERE event_type = 'view')
+       END AS cart_to_view_ratio,
+       min(price) AS min_price, max(price) AS max_price, count(DISTINCT product_id) AS products
+FROM shop_events GROUP BY category_id
+"""
+
+MONTHLY_KPIS_SQL = """
+SELECT period, events, visitors, sessions, views, purchases, buyers, revenue,
+       CASE WHEN views = 0 THEN NULL ELSE purchases::DOUBLE / views END AS purchase_to_view_ratio
+FROM (
+  SELECT strftime(timezone('UTC', event_time), '%Y-%m') AS period, count(*) AS events,
+         count(DISTINCT user_id) AS visitors, count(DISTINCT user_session) AS sessions,
+         count(*) FILTER (WHERE event_type = 'view') AS views,
+         count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+         count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') AS buyers,
+         coalesce(sum(price::DECIMAL(28, 10)) FILTER (WHERE event_type = 'purchase'), 0)::DOUBLE AS revenue
+  FROM shop_events GROUP BY 1
+)
+"""

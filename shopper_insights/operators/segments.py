@@ -157,3 +157,95 @@ def user_profile(events: DataFrame, medium: float = 500, high: float = 1000) ->
         group.alias("preferred_group"),
     )
 
+
+
+# Reference SQL (DuckDB dialect) stating the same results; the tests compare each operator with it.
+
+SPEND_SEGMENTS_SQL = """
+SELECT user_id, count(*) AS purchase_count, sum(price::DECIMAL(28, 10))::DOUBLE AS total_spend,
+       CASE WHEN sum(price::DECIMAL(28, 10)) >= 1000 THEN 'High'
+            WHEN sum(price::DECIMAL(28, 10)) >= 500 THEN 'Medium' ELSE 'Low' END AS spend_segment
+FROM shop_events WHERE event_type = 'purchase' GROUP BY user_id
+"""
+
+SPEND_SEGMENT_SUMMARY_SQL = f"""
+SELECT spend_segment,
+       sum(total_spend::DECIMAL(28, 10))::DOUBLE / count(total_spend)::DOUBLE AS avg_spend,
+       avg(purchase_count) AS avg_purchase_count
+FROM ({SPEND_SEGMENTS_SQL}) GROUP BY spend_segment ORDER BY spend_segment
+"""
+
+BRAND_REVENUE_SQL = """
+SELECT brand, count(*) AS purchase_count, sum(price::DECIMAL(28, 10))::DOUBLE AS total_revenue
+FROM shop_events WHERE event_type = 'purchase' GROUP BY brand
+ORDER BY total_revenue DESC NULLS LAST, brand
+"""
+
+PURCHASE_PROFILE_SQL = """
+SELECT user_id, len(categories)::BIGINT AS distinct_categories, categories,
+       len(brands)::BIGINT AS distinct_brands, order_count, total_spend, brands
+FROM (
+  SELECT user_id,
+         coalesce(list_sort(list_distinct(list(category_code) FILTER (WHERE category_code IS NOT NULL))), []::VARCHAR[]) AS categories,
+         coalesce(list_sort(list_distinct(list(brand) FILTER (WHERE brand IS NOT NULL))), []::VARCHAR[]) AS brands,
+         count(*) AS order_count,
+         sum(price::DECIMAL(28, 10))::DOUBLE AS total_spend
+  FROM shop_events WHERE event_type = 'purchase' GROUP BY user_id
+)
+"""
+
+LOYALTY_FLAGS_SQL = f"""
+SELECT user_id, order_count, distinct_brands, distinct_categories,
+       order_count >= 2 AND distinct_brands > 1 AND distinct_categories > 1 AS is_loyal,
+       order_count >= 2 AND (distinct_brands = 1 OR distinct_categories = 1) AS is_potential
+FROM ({PURCHASE_PROFILE_SQL})
+"""
+
+LOYALTY_SEGMENTS_SQL = f"""
+SELECT user_id,
+       CASE WHEN order_count >= 2 AND distinct_brands > 1 AND distinct_categories > 1 THEN 'Loyal'
+            WHEN order_count >= 2 AND (distinct_brands = 1 OR distinct_categories = 1) THEN 'Potential'
+            ELSE 'Non-Loyal' END AS customer_type,
+       coalesce(total_spend, 0.0::DOUBLE) AS total_spend,
+       array_to_string(categories, ', ') AS categories,
+       array_to_string(brands, ', ') AS brands
+FROM ({PURCHASE_PROFILE_SQL})
+"""
+
+LOYALTY_SUMMARY_SQL = f"""
+SELECT customer_type, count(*) AS customer_count FROM ({LOYALTY_SEGMENTS_SQL}) GROUP BY customer_type
+"""
+
+USER_PROFILE_SQL = """
+WITH maxima AS (SELECT category_code, max(price) AS category_max FROM shop_events GROUP BY category_code),
+banded AS (
+  SELECT e.*,
+         CASE WHEN e.price <= 0.2::DOUBLE * m.category_max THEN 1
+              WHEN e.price <= 0.4::DOUBLE * m.category_max THEN 2
+              WHEN e.price <= 0.6::DOUBLE * m.category_max THEN 3
+              WHEN e.price <= 0.8::DOUBLE * m.category_max THEN 4 ELSE 5 END AS band
+  FROM shop_events e JOIN maxima m ON e.category_code IS NOT DISTINCT FROM m.category_code
+),
+per_user AS (
+  SELECT user_id, count(*) AS events,
+         count(*) FILTER (WHERE band = 1) AS b1, count(*) FILTER (WHERE band = 2) AS b2,
+         count(*) FILTER (WHERE band = 3) AS b3, count(*) FILTER (WHERE band = 4) AS b4,
+         count(*) FILTER (WHERE band = 5) AS b5,
+         count(*) FILTER (WHERE event_type = 'purchase') AS orders,
+         sum(price::DECIMAL(28, 10)) FILTER (WHERE event_type = 'purchase') AS spend,
+         count(DISTINCT brand) FILTER (WHERE event_type = 'purchase') AS brands,
+         count(DISTINCT category_code) FILTER (WHERE event_type = 'purchase') AS categories
+  FROM banded GROUP BY user_id
+)
+SELECT user_id, events,
+       CASE WHEN orders > 0 THEN CASE WHEN spend >= 1000 THEN 'High' WHEN spend >= 500 THEN 'Medium' ELSE 'Low' END END
+         AS spend_segment,
+       CASE WHEN orders > 0 THEN
+         CASE WHEN orders >= 2 AND brands > 1 AND categories > 1 THEN 'Loyal'
+              WHEN orders >= 2 AND (brands = 1 OR categories = 1) THEN 'Potential' ELSE 'Non-Loyal' END END
+         AS customer_type,
+       (CASE WHEN b1 = greatest(b1, b2, b3, b4, b5) THEN 1 WHEN b2 = greatest(b1, b2, b3, b4, b5) THEN 2
+             WHEN b3 = greatest(b1, b2, b3, b4, b5) THEN 3 WHEN b4 = greatest(b1, b2, b3, b4, b5) THEN 4
+             ELSE 5 END)::INTEGER AS preferred_group
+FROM per_user
+"""

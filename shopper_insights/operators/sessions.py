@@ -40,3 +40,18 @@ def session_baskets(events: DataFrame, max_products: int = 12) -> DataFrame:
     return first.groupBy("user_session").agg(
         *[F.max(F.when(F.col("slot") == i, F.col("product_id"))).alias(f"product_id_{i}") for i in range(1, max_products + 1)]
     )
+
+
+# Reference SQL (DuckDB dialect) stating the same results; the tests compare each operator with it.
+
+SESSION_PRODUCTS_SQL = """
+SELECT user_session,
+       coalesce(list(product_id ORDER BY event_time, product_id) FILTER (WHERE product_id IS NOT NULL), []::VARCHAR[])
+         AS product_list
+FROM shop_events WHERE user_session IS NOT NULL GROUP BY user_session
+"""
+
+SESSION_BASKETS_SQL = f"""
+SELECT user_session, {", ".join(f"product_list[{i}] AS product_id_{i}" for i in range(1, 13))}
+FROM ({SESSION_PRODUCTS_SQL})
+"""

@@ -85,3 +85,47 @@ def file_period_reconciliation(events: DataFrame) -> DataFrame:
         "row_count",
         (F.col("event_period") < named).alias("is_late"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating the same results; the tests compare each operator with it.
+
+
+def _histogram_sql(event_type: str, part: str, name: str) -> str:
+    return f"""
+SELECT {part}(timezone('UTC', event_time))::INTEGER AS {name}, count(*) AS count
+FROM shop_events WHERE event_type = '{event_type}' AND event_time IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
+
+
+PURCHASES_BY_HOUR_SQL = _histogram_sql("purchase", "hour", "hour")
+PURCHASES_BY_DAY_SQL = _histogram_sql("purchase", "day", "day")
+DISCOUNTS_BY_HOUR_SQL = _histogram_sql("discount_purchase", "hour", "hour")
+DISCOUNTS_BY_DAY_SQL = _histogram_sql("discount_purchase", "day", "day")
+
+PEAK_PURCHASE_HOURS_SQL = f"""
+SELECT hour, count, (row_number() OVER (ORDER BY count DESC, hour))::INTEGER AS position
+FROM ({PURCHASES_BY_HOUR_SQL}) QUALIFY position <= 3
+"""
+
+PEAK_PURCHASE_DAYS_SQL = f"""
+SELECT day, count, (row_number() OVER (ORDER BY count DESC, day))::INTEGER AS position
+FROM ({PURCHASES_BY_DAY_SQL}) QUALIFY position <= 3
+"""
+
+FILE_PERIOD_RECONCILIATION_SQL = """
+WITH counted AS (
+  SELECT source_file, strftime(timezone('UTC', event_time), '%Y-%m') AS event_period, count(*) AS row_count
+  FROM shop_events GROUP BY 1, 2
+), named AS (
+  SELECT *, list_position(['Jan', 'Feb', 'Mar', 'Apr', 'May', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec'],
+                          regexp_extract(source_file, '^([0-9]{4})-([A-Za-z]{3})\\.csv$', 2)) AS month_number,
+         regexp_extract(source_file, '^([0-9]{4})-([A-Za-z]{3})\\.csv$', 1) AS year_text
+  FROM counted
+)
+SELECT source_file, event_period,
+       CASE WHEN month_number > 0 THEN year_text || '-' || lpad(month_number::VARCHAR, 2, '0') END AS file_period,
+       row_count,
+       event_period < (CASE WHEN month_number > 0 THEN year_text || '-' || lpad(month_number::VARCHAR, 2, '0') END) AS is_late
+FROM named
+"""

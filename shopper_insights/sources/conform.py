@@ -38,3 +38,12 @@ def conform_events(df: DataFrame, mapping: Mapping[str, str] | None = None) -> D
 def conform_archive_events(archive: DataFrame) -> DataFrame:
     """Archived events with integer ids, as the fixed event schema (ids become decimal text)."""
     return conform_events(archive)
+
+
+# Reference SQL (DuckDB dialect) stating the same result; the tests compare the function with it.
+
+CONFORM_ARCHIVE_EVENTS_SQL = """
+SELECT event_time, event_type, product_id::VARCHAR AS product_id, category_id::VARCHAR AS category_id,
+       category_code, brand, price, user_id::VARCHAR AS user_id, user_session
+FROM archive_events
+"""

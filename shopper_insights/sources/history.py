@@ -28,3 +28,23 @@ def union_events(*frames: DataFrame) -> DataFrame:
     for frame in frames[1:]:
         result = result.unionByName(frame)
     return result
+
+
+# Reference SQL (DuckDB dialect) stating the same result; the tests compare the function with it.
+
+
+def _event_history_sql() -> str:
+    from .conform import CONFORM_ARCHIVE_EVENTS_SQL
+    from .lines import PARSE_EVENT_LINES_SQL
+
+    columns = ", ".join(EVENT_COLUMNS)
+    return f"""
+SELECT {columns}, strftime(timezone('UTC', event_time), '%Y-%m') AS period, origin FROM (
+  SELECT {columns}, 'archive' AS origin FROM ({CONFORM_ARCHIVE_EVENTS_SQL})
+  UNION ALL SELECT {columns}, 'shop' AS origin FROM shop_events
+  UNION ALL SELECT {columns}, 'lines' AS origin FROM ({PARSE_EVENT_LINES_SQL})
+)
+"""
+
+
+EVENT_HISTORY_SQL = _event_history_sql()

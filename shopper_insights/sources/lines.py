@@ -83,3 +83,49 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
 def quarantine_event_lines(lines: DataFrame) -> DataFrame:
     """Rejected lines with the first rule each one breaks."""
     return judge_lines(lines).where(F.col("reason").isNotNull()).select("line_id", "reason")
+
+
+# Reference SQL (DuckDB dialect) stating the same results; the tests compare each function with it.
+
+PARSE_EVENT_TIME_SQL = """
+SELECT line_id,
+       CASE WHEN length(substr(event_time, 1, 19)) = 19
+            THEN timezone('UTC', try_strptime(substr(event_time, 1, 19), '%Y-%m-%d %H:%M:%S')) END AS event_time
+FROM event_lines
+"""
+
+JUDGED_LINES_SQL = """
+WITH trimmed AS (
+  SELECT line_id, source_file,
+         nullif(regexp_replace(event_time, '^\\s+|\\s+$', '', 'g'), '') AS event_time,
+         nullif(regexp_replace(event_type, '^\\s+|\\s+$', '', 'g'), '') AS event_type,
+         nullif(regexp_replace(product_id, '^\\s+|\\s+$', '', 'g'), '') AS product_id,
+         nullif(regexp_replace(category_id, '^\\s+|\\s+$', '', 'g'), '') AS category_id,
+         nullif(regexp_replace(category_code, '^\\s+|\\s+$', '', 'g'), '') AS category_code,
+         nullif(regexp_replace(brand, '^\\s+|\\s+$', '', 'g'), '') AS brand,
+         nullif(regexp_replace(price, '^\\s+|\\s+$', '', 'g'), '') AS price,
+         nullif(regexp_replace(user_id, '^\\s+|\\s+$', '', 'g'), '') AS user_id,
+         nullif(regexp_replace(user_session, '^\\s+|\\s+$', '', 'g'), '') AS user_session
+  FROM event_lines
+), parsed AS (
+  SELECT *, CASE WHEN length(substr(event_time, 1, 19)) = 19
+                 THEN timezone('UTC', try_strptime(substr(event_time, 1, 19), '%Y-%m-%d %H:%M:%S')) END AS parsed_time
+  FROM trimmed
+)
+SELECT line_id, source_file, parsed_time AS event_time, event_type, product_id, category_id, category_code, brand,
+       CASE WHEN regexp_full_match(price, '-?[0-9]+(\\.[0-9]+)?') THEN price::DOUBLE END AS price,
+       user_id, user_session,
+       CASE WHEN parsed_time IS NULL THEN 'bad_time'
+            WHEN event_type IS NULL OR product_id IS NULL OR user_id IS NULL THEN 'missing_field'
+            WHEN price IS NOT NULL AND NOT regexp_full_match(price, '-?[0-9]+(\\.[0-9]+)?') THEN 'bad_price'
+       END AS reason
+FROM parsed
+"""
+
+PARSE_EVENT_LINES_SQL = f"""
+SELECT * EXCLUDE (reason) FROM ({JUDGED_LINES_SQL}) WHERE reason IS NULL
+"""
+
+QUARANTINE_EVENT_LINES_SQL = f"""
+SELECT line_id, reason FROM ({JUDGED_LINES_SQL}) WHERE reason IS NOT NULL
+"""
