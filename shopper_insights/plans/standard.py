@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import cleaning, conversion, filters, prices, products, scorecards, segments, sessions, timing
+from ..operators import clustering, cleaning, conversion, features, filters, prices, products, scorecards, segments, sessions, timing
 from ..schema import DISCOUNT_PURCHASE, PURCHASE
 from ..sources import conform, history, lines
-from ..sources.tables import archive_events, event_lines, shop_events
+from ..sources.tables import archive_events, cluster_profiles, event_lines, shop_events
 
 
 # Cleaning and filters
@@ -300,3 +300,52 @@ def category_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return scorecards.monthly_kpis(shop_events(spark, folder))
+
+
+# Features and clustering
+
+
+def user_features(spark: SparkSession, folder: str) -> DataFrame:
+    return features.user_features(shop_events(spark, folder))
+
+
+def category_index(spark: SparkSession, folder: str) -> DataFrame:
+    return features.category_index(shop_events(spark, folder))
+
+
+def event_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    return features.event_feature_vectors(shop_events(spark, folder))
+
+
+def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    return features.train_test_split(shop_events(spark, folder))
+
+
+def cluster_users(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.cluster_users(shop_events(spark, folder))
+
+
+def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.cluster_profile(clustering.cluster_users(shop_events(spark, folder)))
+
+
+def label_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.label_clusters(cluster_profiles(spark, folder))
+
+
+def kmeans_elbow_search(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.kmeans_elbow_search(shop_events(spark, folder))
+
+
+def cluster_events(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.cluster_events(shop_events(spark, folder))
+
+
+def silhouette_score(spark: SparkSession, folder: str) -> DataFrame:
+    fitted = clustering.fit_event_clusters(shop_events(spark, folder))
+    return spark.createDataFrame([(clustering.silhouette(fitted.scored),)], "silhouette double")
+
+
+def held_out_wssse(spark: SparkSession, folder: str) -> DataFrame:
+    fitted = clustering.fit_event_clusters(shop_events(spark, folder))
+    return clustering.wssse(fitted.scored, fitted.centres)
