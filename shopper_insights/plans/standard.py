@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import clustering, cleaning, conversion, features, filters, prices, products, scorecards, segments, sessions, timing
 from ..schema import DISCOUNT_PURCHASE, PURCHASE
 from ..sources import conform, history, lines
+from ..session import fresh_folder
 from ..sources.tables import archive_events, cluster_profiles, event_lines, shop_events
+from ..streaming import aggregates, ingest
+from ..streaming.sources import event_file_stream
+from . import jobs, reports
 
 
 # Cleaning and filters
@@ -349,3 +353,86 @@ def silhouette_score(spark: SparkSession, folder: str) -> DataFrame:
 def held_out_wssse(spark: SparkSession, folder: str) -> DataFrame:
     fitted = clustering.fit_event_clusters(shop_events(spark, folder))
     return clustering.wssse(fitted.scored, fitted.centres)
+
+
+# Reports and jobs. Each run writes under a new folder in the shared root (spark.checkpoint.dir).
+
+
+def conversion_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.conversion_report(shop_events(spark, folder), fresh_folder(spark, "conversion_report"))
+
+
+def spend_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.spend_report(shop_events(spark, folder), fresh_folder(spark, "spend_report"))
+
+
+def loyalty_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.loyalty_report(shop_events(spark, folder), fresh_folder(spark, "loyalty_report"))
+
+
+def purchase_timing_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.purchase_timing_report(shop_events(spark, folder), fresh_folder(spark, "purchase_timing_report"))
+
+
+def discount_timing_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.discount_timing_report(shop_events(spark, folder), fresh_folder(spark, "discount_timing_report"))
+
+
+def lowest_price_timing_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.lowest_price_timing_report(shop_events(spark, folder), fresh_folder(spark, "lowest_price_timing_report"))
+
+
+def category_brand_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.category_brand_funnel_report(shop_events(spark, folder), fresh_folder(spark, "category_brand_funnel_report"))
+
+
+def price_band_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.price_band_report(shop_events(spark, folder), fresh_folder(spark, "price_band_report"))
+
+
+def user_cluster_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.user_cluster_report(shop_events(spark, folder), fresh_folder(spark, "user_cluster_report"))
+
+
+def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.exploration_report(shop_events(spark, folder), fresh_folder(spark, "exploration_report"))
+
+
+def load_event_files(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.load_event_files(shop_events(spark, folder), fresh_folder(spark, "event_table"))
+
+
+def top_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.top_products_job(shop_events(spark, folder), fresh_folder(spark, "top_products"))
+
+
+def event_cluster_job(spark: SparkSession, folder: str) -> DataFrame:
+    run = fresh_folder(spark, "event_clusters")
+    return jobs.event_cluster_job(shop_events(spark, folder), f"{run}/model", f"{run}/scored")
+
+
+# Streaming: the stored event table read as a stream of arriving files.
+
+
+def _shop_event_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return event_file_stream(spark, folder, glob="shop_events.parquet")
+
+
+def stream_event_files(spark: SparkSession, folder: str) -> DataFrame:
+    run = fresh_folder(spark, "stream_event_files")
+    return ingest.stream_event_files(_shop_event_stream(spark, folder), f"{run}/events", f"{run}/checkpoint")
+
+
+def streaming_category_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    run = fresh_folder(spark, "streaming_category_funnel")
+    return aggregates.streaming_category_funnel(_shop_event_stream(spark, folder), f"{run}/funnel", f"{run}/checkpoint")
+
+
+def streaming_hourly_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    run = fresh_folder(spark, "streaming_hourly_purchases")
+    return aggregates.streaming_hourly_purchases(_shop_event_stream(spark, folder), f"{run}/hours", f"{run}/checkpoint")
+
+
+def streaming_session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    run = fresh_folder(spark, "streaming_session_summary")
+    return aggregates.streaming_session_summary(_shop_event_stream(spark, folder), f"{run}/sessions", f"{run}/checkpoint")
