@@ -4,8 +4,21 @@ from __future__ import annotations
 
 import pytest
 
-from shopper_insights.operators import cleaning, conversion, filters, prices, products, scorecards, segments, sessions, timing
-from shopper_insights.plans import standard
+from shopper_insights.operators import (
+    cleaning,
+    clustering,
+    conversion,
+    features,
+    filters,
+    prices,
+    products,
+    scorecards,
+    segments,
+    sessions,
+    timing,
+)
+from shopper_insights.plans import jobs, reports, standard
+from shopper_insights.streaming import aggregates, ingest
 from shopper_insights.sources import conform, history, lines
 
 from .conftest import assert_same_as_sql, data_folder
@@ -73,6 +86,28 @@ CASES = {
     "brand_scorecard": scorecards.BRAND_SCORECARD_SQL,
     "category_scorecard": scorecards.CATEGORY_SCORECARD_SQL,
     "monthly_kpis": scorecards.MONTHLY_KPIS_SQL,
+    "user_features": features.USER_FEATURES_SQL,
+    "category_index": features.CATEGORY_INDEX_SQL,
+    "label_clusters": clustering.LABEL_CLUSTERS_SQL,
+}
+
+# Reports, jobs and streams write under the shared folder before returning; checked on one folder.
+WRITING_CASES = {
+    "conversion_report": reports.CONVERSION_REPORT_SQL,
+    "spend_report": reports.SPEND_REPORT_SQL,
+    "loyalty_report": reports.LOYALTY_REPORT_SQL,
+    "purchase_timing_report": reports.PURCHASE_TIMING_REPORT_SQL,
+    "discount_timing_report": reports.DISCOUNT_TIMING_REPORT_SQL,
+    "lowest_price_timing_report": reports.LOWEST_PRICE_TIMING_REPORT_SQL,
+    "category_brand_funnel_report": reports.CATEGORY_BRAND_FUNNEL_REPORT_SQL,
+    "price_band_report": reports.PRICE_BAND_REPORT_SQL,
+    "exploration_report": reports.EXPLORATION_REPORT_SQL,
+    "load_event_files": jobs.LOAD_EVENT_FILES_SQL,
+    "top_products_job": jobs.TOP_PRODUCTS_JOB_SQL,
+    "stream_event_files": ingest.STREAM_EVENT_FILES_SQL,
+    "streaming_category_funnel": conversion.CATEGORY_BRAND_FUNNEL_SQL,
+    "streaming_hourly_purchases": aggregates.STREAMING_HOURLY_PURCHASES_SQL,
+    "streaming_session_summary": aggregates.STREAMING_SESSION_SUMMARY_SQL,
 }
 
 
@@ -81,3 +116,9 @@ CASES = {
 def test_matches_reference_sql(spark, name, folder):
     path = data_folder(folder)
     assert_same_as_sql(getattr(standard, name)(spark, path), path, CASES[name])
+
+
+@pytest.mark.parametrize("name", sorted(WRITING_CASES))
+def test_written_results_match_reference_sql(spark, name):
+    path = data_folder("odd")
+    assert_same_as_sql(getattr(standard, name)(spark, path), path, WRITING_CASES[name])
