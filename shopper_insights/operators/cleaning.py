@@ -95,6 +95,22 @@ def column_cardinality(df: DataFrame, columns: Sequence[str] | None = None) -> D
     return result.withColumn("encodable", F.col("n_values") > 1)
 
 
+
+def brand_case_variants(df: DataFrame) -> DataFrame:
+    """Brands written more than one way (case or surrounding white space), with the spellings and their rows.
+
+    ``normalized_brand`` is the lower-case brand without surrounding white space;
+    ``variants`` lists its distinct spellings in ascending order (at most a handful
+    per brand, merged on the map side).
+    """
+    normalized = F.lower(F.regexp_replace(F.col("brand"), r"^\s+|\s+$", ""))
+    return (
+        df.where(F.col("brand").isNotNull())
+        .groupBy(normalized.alias("normalized_brand"))
+        .agg(F.array_sort(F.collect_set("brand")).alias("variants"), rows().alias("rows"))
+        .where(F.size("variants") > 1)
+    )
+
 # Reference SQL (DuckDB dialect) stating the same results; the tests compare each operator with it.
 
 NULL_PROFILE_SQL = "SELECT " + ", ".join(
@@ -124,3 +140,10 @@ COLUMN_CARDINALITY_SQL = " UNION ALL ".join(
     f"FROM (SELECT DISTINCT {c} FROM shop_events)"
     for c in (*EVENT_COLUMNS, "source_file")
 )
+
+
+BRAND_CASE_VARIANTS_SQL = """
+SELECT lower(regexp_replace(brand, '^\\s+|\\s+$', '', 'g')) AS normalized_brand,
+       list_sort(list_distinct(list(brand))) AS variants, count(*) AS rows
+FROM shop_events WHERE brand IS NOT NULL GROUP BY 1 HAVING count(DISTINCT brand) > 1
+"""

@@ -159,6 +159,29 @@ def user_profile(events: DataFrame, medium: float = 500, high: float = 1000) ->
 
 
 
+
+def repeat_purchase_interval(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Repeat buyers with their first and last purchase and the mean days between consecutive purchases.
+
+    The mean of consecutive gaps telescopes to (last - first) / (purchases - 1), so
+    one aggregate per buyer answers it; no window has to sort a buyer's purchases.
+    """
+    seconds = F.unix_seconds(F.col("event_time"))
+    per_buyer = (
+        of_type(events, PURCHASE)
+        .where(F.col("event_time").isNotNull())
+        .groupBy(*by, "user_id")
+        .agg(
+            rows().alias("purchases"),
+            F.min("event_time").alias("first_purchase"),
+            F.max("event_time").alias("last_purchase"),
+            (F.max(seconds) - F.min(seconds)).alias("span"),
+        )
+        .where(F.col("purchases") >= 2)
+    )
+    mean_days = F.col("span").cast("double") / (F.col("purchases") - 1) / 86400.0
+    return per_buyer.select(*by, "user_id", "purchases", "first_purchase", "last_purchase", mean_days.alias("avg_days_between"))
+
 # Reference SQL (DuckDB dialect) stating the same results; the tests compare each operator with it.
 
 SPEND_SEGMENTS_SQL = """
@@ -249,3 +272,11 @@ SELECT user_id, events,
              ELSE 5 END)::INTEGER AS preferred_group
 FROM per_user
 """
+
+
+REPEAT_PURCHASE_INTERVAL_SQL = """
+SELECT user_id, count(*) AS purchases, min(event_time) AS first_purchase, max(event_time) AS last_purchase,
+       (epoch(max(event_time)) - epoch(min(event_time))) / (count(*) - 1) / 86400.0 AS avg_days_between
+FROM shop_events WHERE event_type = 'purchase' AND event_time IS NOT NULL
+GROUP BY user_id HAVING count(*) >= 2
+"""

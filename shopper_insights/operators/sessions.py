@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.measures import type_count
+
 
 def session_products(events: DataFrame) -> DataFrame:
     """Every product of each session in the order touched (time, then product), NULL products skipped.
@@ -42,6 +44,47 @@ def session_baskets(events: DataFrame, max_products: int = 12) -> DataFrame:
     )
 
 
+
+def session_product_sequence(events: DataFrame) -> DataFrame:
+    """The products of every session as rows ``(user_session, position, product_id)``, positions from 1.
+
+    The long form of :func:`session_products` for sessions too long to hold as one
+    array: a window sorts each session's rows, spilling to disk as needed, and
+    nothing is gathered into a single value.
+    """
+    order = Window.partitionBy("user_session").orderBy("event_time", "product_id")
+    return (
+        events.where(F.col("user_session").isNotNull() & F.col("product_id").isNotNull())
+        .select("user_session", "event_time", "product_id")
+        .withColumn("position", F.row_number().over(order))
+        .select("user_session", "position", "product_id")
+    )
+
+
+#: Funnel stages from deepest to shallowest; a session's stage is the deepest it reached.
+STAGES = ("purchase", "cart", "view")
+
+
+def session_funnel(events: DataFrame) -> DataFrame:
+    """Per session: views, carts and purchases, and the deepest funnel stage reached (``none`` if no such event)."""
+    per_session = events.where(F.col("user_session").isNotNull()).groupBy("user_session").agg(
+        type_count("view").alias("views"), type_count("cart").alias("carts"), type_count("purchase").alias("purchases")
+    )
+    stage = (
+        F.when(F.col("purchases") > 0, F.lit("purchase"))
+        .when(F.col("carts") > 0, F.lit("cart"))
+        .when(F.col("views") > 0, F.lit("view"))
+        .otherwise(F.lit("none"))
+    )
+    return per_session.withColumn("deepest_stage", stage)
+
+
+def session_stage_summary(events: DataFrame) -> DataFrame:
+    """Sessions per deepest funnel stage and their share of all sessions (the window sees at most four rows)."""
+    counts = session_funnel(events).groupBy("deepest_stage").agg(F.count(F.lit(1)).alias("sessions"))
+    total = F.sum("sessions").over(Window.partitionBy(F.lit(1)))
+    return counts.withColumn("share", F.col("sessions") / total)
+
 # Reference SQL (DuckDB dialect) stating the same results; the tests compare each operator with it.
 
 SESSION_PRODUCTS_SQL = """
@@ -55,3 +98,22 @@ SESSION_BASKETS_SQL = f"""
 SELECT user_session, {", ".join(f"product_list[{i}] AS product_id_{i}" for i in range(1, 13))}
 FROM ({SESSION_PRODUCTS_SQL})
 """
+
+
+SESSION_FUNNEL_SQL = """
+SELECT user_session, views, carts, purchases,
+       CASE WHEN purchases > 0 THEN 'purchase' WHEN carts > 0 THEN 'cart' WHEN views > 0 THEN 'view' ELSE 'none' END
+         AS deepest_stage
+FROM (
+  SELECT user_session,
+         count(*) FILTER (WHERE event_type = 'view') AS views,
+         count(*) FILTER (WHERE event_type = 'cart') AS carts,
+         count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+  FROM shop_events WHERE user_session IS NOT NULL GROUP BY user_session
+)
+"""
+
+SESSION_STAGE_SUMMARY_SQL = f"""
+SELECT deepest_stage, count(*) AS sessions, count(*)::DOUBLE / sum(count(*)) OVER () AS share
+FROM ({SESSION_FUNNEL_SQL}) GROUP BY deepest_stage
+"""

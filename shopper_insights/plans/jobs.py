@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from ..operators import clustering, products
 from ..operators.filters import with_period
 from ..sources import lines as line_rules
-from ..sources.sinks import read_written, vector_as_text, write_partitioned, write_table
+from ..sources.sinks import read_written, save_model, write_partitioned, write_predictions, write_table
 from ..schema import DELIVERED_COLUMNS
 
 TOP_PRODUCTS_SCHEMA = T.StructType(
@@ -69,9 +69,8 @@ def event_cluster_job(events: DataFrame, model_path: str, scored_path: str, k: i
     """
     spark = events.sparkSession
     fitted = clustering.fit_event_clusters(events, k, seed)
-    fitted.model.write().overwrite().save(model_path)
-    scored = fitted.scored.select(*events.columns, vector_as_text("scaled_features").alias("scaled_features"), "cluster")
-    scored.write.mode("errorifexists").option("header", True).csv(scored_path)
+    save_model(fitted.model, model_path)
+    write_predictions(fitted.scored.select(*events.columns, "scaled_features", "cluster"), scored_path)
     train_rows, test_rows = fitted.train.count(), fitted.test.count()
     quality = clustering.silhouette(fitted.scored)
     error = clustering.wssse(fitted.scored, fitted.centres).first()["wssse"]

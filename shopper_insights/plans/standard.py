@@ -291,6 +291,22 @@ def session_baskets(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.session_baskets(shop_events(spark, folder))
 
 
+def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.session_funnel(shop_events(spark, folder))
+
+
+def session_stage_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.session_stage_summary(shop_events(spark, folder))
+
+
+def brand_case_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.brand_case_variants(shop_events(spark, folder))
+
+
+def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.repeat_purchase_interval(shop_events(spark, folder))
+
+
 # Scorecards
 
 

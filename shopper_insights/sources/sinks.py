@@ -66,3 +66,14 @@ def vector_as_text(column: str) -> F.Column:
     from pyspark.ml.functions import vector_to_array
 
     return F.to_json(vector_to_array(F.col(column)))
+
+
+def write_predictions(scored: DataFrame, path: str, vector_columns: Sequence[str] = ("scaled_features",)) -> None:
+    """Scored rows as CSV with a header, vectors as JSON text; fails if ``path`` already exists."""
+    columns = [vector_as_text(c).alias(c) if c in vector_columns else F.col(c) for c in scored.columns]
+    scored.select(*columns).write.mode("errorifexists").option("header", True).csv(path)
+
+
+def save_model(model, path: str) -> None:
+    """Persist a fitted model or pipeline, replacing an earlier save at ``path``."""
+    model.write().overwrite().save(path)

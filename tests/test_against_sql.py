@@ -89,6 +89,10 @@ CASES = {
     "user_features": features.USER_FEATURES_SQL,
     "category_index": features.CATEGORY_INDEX_SQL,
     "label_clusters": clustering.LABEL_CLUSTERS_SQL,
+    "session_funnel": sessions.SESSION_FUNNEL_SQL,
+    "session_stage_summary": sessions.SESSION_STAGE_SUMMARY_SQL,
+    "brand_case_variants": cleaning.BRAND_CASE_VARIANTS_SQL,
+    "repeat_purchase_interval": segments.REPEAT_PURCHASE_INTERVAL_SQL,
 }
 
 # Reports, jobs and streams write under the shared folder before returning; checked on one folder.
