@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: CSV options that keep text exactly as it is (Spark's writer trims spaces unless told not to).
+EXACT_CSV = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def write_partitioned(
     df: DataFrame,
@@ -26,7 +29,7 @@ def write_partitioned(
     """Write ``df`` partitioned by ``by``; each written partition replaces the old one as a whole."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by)
     if fmt == "csv":
-        writer = writer.option("header", header)
+        writer = writer.options(**EXACT_CSV).option("header", header)
     writer.format(fmt).save(path)
 
 
@@ -36,7 +39,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", by: Sequence[str
     if by:
         writer = writer.partitionBy(*by)
     if fmt == "csv":
-        writer = writer.option("header", header)
+        writer = writer.options(**EXACT_CSV).option("header", header)
     writer.format(fmt).save(path)
 
 
@@ -71,7 +74,7 @@ def vector_as_text(column: str) -> F.Column:
 def write_predictions(scored: DataFrame, path: str, vector_columns: Sequence[str] = ("scaled_features",)) -> None:
     """Scored rows as CSV with a header, vectors as JSON text; fails if ``path`` already exists."""
     columns = [vector_as_text(c).alias(c) if c in vector_columns else F.col(c) for c in scored.columns]
-    scored.select(*columns).write.mode("errorifexists").option("header", True).csv(path)
+    scored.select(*columns).write.mode("errorifexists").options(**EXACT_CSV).csv(path)
 
 
 def save_model(model, path: str) -> None:
