@@ -111,7 +111,7 @@ def brand_case_variants(df: DataFrame) -> DataFrame:
         .where(F.size("variants") > 1)
     )
 
-# Reference SQL (DuckDB dialect) stating the same results; the tests compare each operator with it.
+# DuckDB SQL (tables as views named after them) stating the same results; the tests compare each operator with it.
 
 NULL_PROFILE_SQL = "SELECT " + ", ".join(
     f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in (*EVENT_COLUMNS, "source_file")

@@ -158,7 +158,7 @@ def purchases_per_user(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return of_type(events, PURCHASE).groupBy(*by, "user_id").agg(rows().alias("count"))
 
 
-# Reference SQL (DuckDB dialect, tables as views named after them) stating the same results; the
+# DuckDB SQL (tables as views named after them) stating the same results; the
 # tests compare each operator with it. Time parts are taken in UTC, price sums over exact decimals.
 
 EVENT_TYPES_SQL = "SELECT DISTINCT event_type FROM shop_events"

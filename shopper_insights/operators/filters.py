@@ -51,7 +51,7 @@ def event_columns(events: DataFrame) -> list[str]:
     return [c for c in DELIVERED_COLUMNS if c in events.columns]
 
 
-# Reference SQL (DuckDB dialect) stating the same results; the tests compare each operator with it.
+# DuckDB SQL (tables as views named after them) stating the same results; the tests compare each operator with it.
 
 NIGHT_EVENTS_SQL = """
 SELECT * FROM shop_events WHERE CAST(timezone('UTC', event_time) AS TIME) <= TIME '06:00:00'

@@ -137,7 +137,7 @@ def approx_category_price_quartiles(events: DataFrame, accuracy: int = 1000, by:
 
 
 
-# Reference SQL (DuckDB dialect) stating the same results; the tests compare each operator with it.
+# DuckDB SQL (tables as views named after them) stating the same results; the tests compare each operator with it.
 
 PRODUCT_MIN_PRICE_SQL = "SELECT product_id, min(price) AS min_price FROM shop_events GROUP BY product_id"
 

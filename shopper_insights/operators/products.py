@@ -60,7 +60,7 @@ def top_viewed_brands(events: DataFrame, n: int = 10, types: Sequence[str] | Non
     return top_rows(counts, n, [F.desc("view_count"), F.asc("brand")], by)
 
 
-# Reference SQL (DuckDB dialect) stating the same results; the tests compare each operator with it.
+# DuckDB SQL (tables as views named after them) stating the same results; the tests compare each operator with it.
 
 PRODUCT_INTEREST_SQL = """
 SELECT product_id, category_id, month(timezone('UTC', event_time))::INTEGER AS month,

@@ -66,7 +66,7 @@ def monthly_kpis(events: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating the same results; the tests compare each operator with it.
+# DuckDB SQL (tables as views named after them) stating the same results; the tests compare each operator with it.
 
 BRAND_SCORECARD_SQL = """
 SELECT brand, views, carts, purchases, revenue, buyers,

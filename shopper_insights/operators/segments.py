@@ -182,7 +182,7 @@ def repeat_purchase_interval(events: DataFrame, by: Sequence[str] = ()) -> DataF
     mean_days = F.col("span").cast("double") / (F.col("purchases") - 1) / 86400.0
     return per_buyer.select(*by, "user_id", "purchases", "first_purchase", "last_purchase", mean_days.alias("avg_days_between"))
 
-# Reference SQL (DuckDB dialect) stating the same results; the tests compare each operator with it.
+# DuckDB SQL (tables as views named after them) stating the same results; the tests compare each operator with it.
 
 SPEND_SEGMENTS_SQL = """
 SELECT user_id, count(*) AS purchase_count, sum(price::DECIMAL(28, 10))::DOUBLE AS total_spend,

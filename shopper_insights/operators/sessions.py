@@ -85,7 +85,7 @@ def session_stage_summary(events: DataFrame) -> DataFrame:
     total = F.sum("sessions").over(Window.partitionBy(F.lit(1)))
     return counts.withColumn("share", F.col("sessions") / total)
 
-# Reference SQL (DuckDB dialect) stating the same results; the tests compare each operator with it.
+# DuckDB SQL (tables as views named after them) stating the same results; the tests compare each operator with it.
 
 SESSION_PRODUCTS_SQL = """
 SELECT user_session,

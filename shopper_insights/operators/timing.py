@@ -87,7 +87,7 @@ def file_period_reconciliation(events: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating the same results; the tests compare each operator with it.
+# DuckDB SQL (tables as views named after them) stating the same results; the tests compare each operator with it.
 
 
 def _histogram_sql(event_type: str, part: str, name: str) -> str:

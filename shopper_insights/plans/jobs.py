@@ -52,8 +52,8 @@ def ingest_event_lines(lines: DataFrame, table_path: str, quarantine_path: str)
     file; a delivery processed again replaces its own partitions and never
     touches another file's rows. Returns the rows written to the event table.
     """
-    judged = line_rules.judge_lines(lines)
-    rejected = judged.where(F.col("reason").isNotNull()).select("line_id", "source_file", "reason")
+    checked = line_rules.validate_lines(lines)
+    rejected = checked.where(F.col("reason").isNotNull()).select("line_id", "source_file", "reason")
     write_partitioned(rejected, quarantine_path, by=["source_file"])
     valid = line_rules.parse_event_lines(lines)
     write_partitioned(with_period(valid), table_path, by=["period", "source_file"])
@@ -80,7 +80,7 @@ def event_cluster_job(events: DataFrame, model_path: str, scored_path: str, k: i
     )
 
 
-# Reference SQL (DuckDB dialect) stating what each job returns; the tests compare the jobs with it.
+# DuckDB SQL (tables as views named after them) stating what each job returns; the tests compare the jobs with it.
 
 LOAD_EVENT_FILES_SQL = "SELECT *, strftime(timezone('UTC', event_time), '%Y-%m') AS period FROM shop_events"
 

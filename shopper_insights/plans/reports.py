@@ -200,7 +200,7 @@ def exploration_report(events: DataFrame, path: str) -> DataFrame:
     return result
 
 
-# Reference SQL (DuckDB dialect) stating what each report returns; the tests compare the reports with it.
+# DuckDB SQL (tables as views named after them) stating what each report returns; the tests compare the reports with it.
 
 _PERIOD = "strftime(timezone('UTC', event_time), '%Y-%m')"
 _NIGHT = "CAST(timezone('UTC', event_time) AS TIME) <= TIME '06:00:00'"

@@ -40,7 +40,7 @@ def conform_archive_events(archive: DataFrame) -> DataFrame:
     return conform_events(archive)
 
 
-# Reference SQL (DuckDB dialect) stating the same result; the tests compare the function with it.
+# DuckDB SQL (tables as views named after them) stating the same result; the tests compare the function with it.
 
 CONFORM_ARCHIVE_EVENTS_SQL = """
 SELECT event_time, event_type, product_id::VARCHAR AS product_id, category_id::VARCHAR AS category_id,

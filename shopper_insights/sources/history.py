@@ -30,7 +30,7 @@ def union_events(*frames: DataFrame) -> DataFrame:
     return result
 
 
-# Reference SQL (DuckDB dialect) stating the same result; the tests compare the function with it.
+# DuckDB SQL (tables as views named after them) stating the same result; the tests compare the function with it.
 
 
 def _event_history_sql() -> str:

@@ -33,7 +33,7 @@ def parse_event_time(lines: DataFrame) -> DataFrame:
     return lines.select("line_id", utc_time_prefix("event_time").alias("event_time"))
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def validate_lines(lines: DataFrame) -> DataFrame:
     """Trimmed fields, the parsed time and price, and ``reason`` (NULL for a valid line)."""
     trimmed = lines.select(
         "line_id",
@@ -62,7 +62,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 def parse_event_lines(lines: DataFrame) -> DataFrame:
     """Valid lines as typed events, keyed by ``line_id``."""
     return (
-        judge_lines(lines)
+        validate_lines(lines)
         .where(F.col("reason").isNull())
         .select(
             "line_id",
@@ -82,10 +82,10 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
 
 def quarantine_event_lines(lines: DataFrame) -> DataFrame:
     """Rejected lines with the first rule each one breaks."""
-    return judge_lines(lines).where(F.col("reason").isNotNull()).select("line_id", "reason")
+    return validate_lines(lines).where(F.col("reason").isNotNull()).select("line_id", "reason")
 
 
-# Reference SQL (DuckDB dialect) stating the same results; the tests compare each function with it.
+# DuckDB SQL (tables as views named after them) stating the same results; the tests compare each function with it.
 
 PARSE_EVENT_TIME_SQL = """
 SELECT line_id,
@@ -94,7 +94,7 @@ SELECT line_id,
 FROM event_lines
 """
 
-JUDGED_LINES_SQL = """
+VALIDATED_LINES_SQL = """
 WITH trimmed AS (
   SELECT line_id, source_file,
          nullif(regexp_replace(event_time, '^\\s+|\\s+$', '', 'g'), '') AS event_time,
@@ -123,9 +123,9 @@ FROM parsed
 """
 
 PARSE_EVENT_LINES_SQL = f"""
-SELECT * EXCLUDE (reason) FROM ({JUDGED_LINES_SQL}) WHERE reason IS NULL
+SELECT * EXCLUDE (reason) FROM ({VALIDATED_LINES_SQL}) WHERE reason IS NULL
 """
 
 QUARANTINE_EVENT_LINES_SQL = f"""
-SELECT line_id, reason FROM ({JUDGED_LINES_SQL}) WHERE reason IS NOT NULL
+SELECT line_id, reason FROM ({VALIDATED_LINES_SQL}) WHERE reason IS NOT NULL
 """

@@ -107,7 +107,7 @@ def streaming_session_summary(stream: DataFrame, path: str, checkpoint: str) ->
     return sessions.select("user_session", "first_event_time", "last_event_time", "events", "purchases", _money("revenue"))
 
 
-# Reference SQL (DuckDB dialect) stating each final table; the tests compare the streams with it.
+# DuckDB SQL (tables as views named after them) stating each final table; the tests compare the streams with it.
 
 STREAMING_HOURLY_PURCHASES_SQL = """
 SELECT to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS window_start,

@@ -35,6 +35,6 @@ def stream_event_files(stream: DataFrame, table_path: str, checkpoint: str, avai
     return stored.select(*[c for c in DELIVERED_COLUMNS if c in stored.columns], "period")
 
 
-# Reference SQL (DuckDB dialect) stating the final table; the tests compare the stream with it.
+# DuckDB SQL (tables as views named after them) stating the final table; the tests compare the stream with it.
 
 STREAM_EVENT_FILES_SQL = "SELECT *, strftime(timezone('UTC', event_time), '%Y-%m') AS period FROM shop_events"

@@ -1,4 +1,4 @@
-"""Every deterministic analysis equals its reference SQL, run by DuckDB over the same tables."""
+"""Every deterministic analysis equals SQL stating the same result, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -117,12 +117,12 @@ WRITING_CASES = {
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_sql(spark, name, folder):
     path = data_folder(folder)
     assert_same_as_sql(getattr(standard, name)(spark, path), path, CASES[name])
 
 
 @pytest.mark.parametrize("name", sorted(WRITING_CASES))
-def test_written_results_match_reference_sql(spark, name):
+def test_written_results_match_sql(spark, name):
     path = data_folder("odd")
     assert_same_as_sql(getattr(standard, name)(spark, path), path, WRITING_CASES[name])
