@@ -1,15 +1,18 @@
 """Aggregates kept up to date from the event stream: category funnel, hourly purchases, sessions.
 
 The running aggregate lives in the query's state store under its checkpoint.
-Each micro-batch writes the rows it changed to ``updates/batch_id=N``; a batch
-replayed after a restart rewrites its own folder with the same rows, so the
-output is exactly once. The current table is the latest update of every key.
+Each micro-batch writes the rows it changed to ``updates/batch_id=N`` in a
+folder of its own attempt. A batch replayed after a restart carries the same
+rows and state, so a second attempt repeats identical values and nothing is
+ever deleted; the current table is the latest update of every key, which is
+the same however many attempts a batch had.
 For very many keys (sessions at scale) run the session with the RocksDB state
 store provider, which keeps state on local disk instead of the JVM heap.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +27,7 @@ def maintain(aggregated: DataFrame, path: str, checkpoint: str, available_now: b
     updates = f"{path.rstrip('/')}/updates"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
+        batch.write.mode("errorifexists").parquet(f"{updates}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     writer = aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if available_now:
@@ -36,7 +39,7 @@ def maintain(aggregated: DataFrame, path: str, checkpoint: str, available_now: b
 def current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The latest written value of every key (an aggregate, combined on the map side)."""
     updates = spark.read.parquet(f"{path.rstrip('/')}/updates")
-    values = [c for c in updates.columns if c not in (*keys, "batch_id")]
+    values = [c for c in updates.columns if c not in (*keys, "batch_id", "attempt")]
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
     return latest.select(*keys, *[F.col("latest")[c].alias(c) for c in values])
 
