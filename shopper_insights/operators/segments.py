@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.measures import decimal_sum, exact_decimal, exact_mean, exact_sum, rows, when_type
+from ..functions.time import utc_period
 from ..schema import PURCHASE
 from .filters import of_type
 from .prices import BAND_COUNT, band_counts, preferred_band, price_bands
@@ -182,6 +183,35 @@ def repeat_purchase_interval(events: DataFrame, by: Sequence[str] = ()) -> DataF
     mean_days = F.col("span").cast("double") / (F.col("purchases") - 1) / 86400.0
     return per_buyer.select(*by, "user_id", "purchases", "first_purchase", "last_purchase", mean_days.alias("avg_days_between"))
 
+
+def cohort_retention(events: DataFrame) -> DataFrame:
+    """Buyers grouped by month of first purchase, and how many of them buy in each later month.
+
+    Each buyer's set of purchase months (at most one entry per month) is built on
+    the map side; the share window sees one row per cohort and month.
+    """
+    period = utc_period("event_time")
+    months = (
+        of_type(events, PURCHASE)
+        .where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+        .groupBy("user_id")
+        .agg(F.array_sort(F.collect_set(period)).alias("periods"))
+    )
+    active = months.select(F.col("periods")[0].alias("cohort"), F.explode("periods").alias("period"))
+    counts = active.groupBy("cohort", "period").agg(rows().alias("buyers"))
+
+    def month_number(c: str) -> Column:
+        return F.substring(F.col(c), 1, 4).cast("int") * 12 + F.substring(F.col(c), 6, 2).cast("int")
+
+    size = F.max(F.when(F.col("period") == F.col("cohort"), F.col("buyers"))).over(Window.partitionBy("cohort"))
+    return counts.select(
+        "cohort",
+        "period",
+        (month_number("period") - month_number("cohort")).alias("months_since_first"),
+        "buyers",
+        (F.col("buyers") / size).alias("share"),
+    )
+
 # DuckDB SQL (tables as views named after them) stating the same results; the tests compare each operator with it.
 
 SPEND_SEGMENTS_SQL = """
@@ -280,3 +310,19 @@ SELECT user_id, count(*) AS purchases, min(event_time) AS first_purchase, max(ev
 FROM shop_events WHERE event_type = 'purchase' AND event_time IS NOT NULL
 GROUP BY user_id HAVING count(*) >= 2
 """
+
+
+COHORT_RETENTION_SQL = """
+WITH months AS (
+  SELECT DISTINCT user_id, strftime(timezone('UTC', event_time), '%Y-%m') AS period FROM shop_events
+  WHERE event_type = 'purchase' AND user_id IS NOT NULL AND event_time IS NOT NULL
+), cohorts AS (SELECT user_id, min(period) AS cohort FROM months GROUP BY user_id),
+counted AS (
+  SELECT c.cohort, m.period, count(*) AS buyers FROM months m JOIN cohorts c USING (user_id) GROUP BY 1, 2
+)
+SELECT cohort, period,
+       (substr(period, 1, 4)::INTEGER * 12 + substr(period, 6, 2)::INTEGER)
+         - (substr(cohort, 1, 4)::INTEGER * 12 + substr(cohort, 6, 2)::INTEGER) AS months_since_first,
+       buyers, buyers::DOUBLE / max(buyers) FILTER (WHERE period = cohort) OVER (PARTITION BY cohort) AS share
+FROM counted
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.measures import type_count
+from ..functions.time import utc_period
 
 
 def session_products(events: DataFrame) -> DataFrame:
@@ -85,6 +86,29 @@ def session_stage_summary(events: DataFrame) -> DataFrame:
     total = F.sum("sessions").over(Window.partitionBy(F.lit(1)))
     return counts.withColumn("share", F.col("sessions") / total)
 
+
+def cart_abandonment(events: DataFrame) -> DataFrame:
+    """Carted products never purchased in the same session, per category and month of the first cart.
+
+    A (session, product) pair is carted when the session has a ``cart`` row for
+    the product and abandoned when it has no ``purchase`` row for it. Pairs are
+    aggregated first, so a long session collapses on the map side.
+    """
+    pairs = (
+        events.where(F.col("user_session").isNotNull() & F.col("product_id").isNotNull())
+        .groupBy("user_session", "product_id", "category_id")
+        .agg(
+            F.min(F.when(F.col("event_type") == F.lit("cart"), F.col("event_time"))).alias("first_cart"),
+            type_count("purchase").alias("purchases"),
+        )
+        .where(F.col("first_cart").isNotNull())
+    )
+    return (
+        pairs.groupBy(utc_period("first_cart").alias("period"), "category_id")
+        .agg(F.count(F.lit(1)).alias("carted"), F.count_if(F.col("purchases") == 0).alias("abandoned"))
+        .withColumn("abandonment_rate", F.col("abandoned") / F.col("carted"))
+    )
+
 # DuckDB SQL (tables as views named after them) stating the same results; the tests compare each operator with it.
 
 SESSION_PRODUCTS_SQL = """
@@ -117,3 +141,18 @@ SESSION_STAGE_SUMMARY_SQL = f"""
 SELECT deepest_stage, count(*) AS sessions, count(*)::DOUBLE / sum(count(*)) OVER () AS share
 FROM ({SESSION_FUNNEL_SQL}) GROUP BY deepest_stage
 """
+
+
+CART_ABANDONMENT_SQL = """
+SELECT strftime(timezone('UTC', first_cart), '%Y-%m') AS period, category_id, count(*) AS carted,
+       count(*) FILTER (WHERE purchases = 0) AS abandoned,
+       (count(*) FILTER (WHERE purchases = 0))::DOUBLE / count(*) AS abandonment_rate
+FROM (
+  SELECT user_session, product_id, category_id,
+         min(event_time) FILTER (WHERE event_type = 'cart') AS first_cart,
+         count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+  FROM shop_events WHERE user_session IS NOT NULL AND product_id IS NOT NULL
+  GROUP BY user_session, product_id, category_id
+) WHERE first_cart IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -307,6 +307,14 @@ def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
     return segments.repeat_purchase_interval(shop_events(spark, folder))
 
 
+def cart_abandonment(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.cart_abandonment(shop_events(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.cohort_retention(shop_events(spark, folder))
+
+
 # Scorecards
 
 

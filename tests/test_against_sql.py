@@ -93,6 +93,8 @@ CASES = {
     "session_stage_summary": sessions.SESSION_STAGE_SUMMARY_SQL,
     "brand_case_variants": cleaning.BRAND_CASE_VARIANTS_SQL,
     "repeat_purchase_interval": segments.REPEAT_PURCHASE_INTERVAL_SQL,
+    "cart_abandonment": sessions.CART_ABANDONMENT_SQL,
+    "cohort_retention": segments.COHORT_RETENTION_SQL,
 }
 
 # Reports, jobs and streams write under the shared folder before returning; checked on one folder.
