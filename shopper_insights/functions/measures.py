@@ -3,7 +3,9 @@
 Price sums are taken over exact decimals and only then turned back into a
 double: the result does not depend on the order rows reach the aggregate, so it
 is the same on every partitioning and rerun, and a spend tier is decided on the
-exact total.
+exact total. A price that is exactly a whole number of ten-thousandths (every
+shop price) is summed as a count of those units in a long, which costs little
+more than a double sum; only other values take the slower decimal cast.
 """
 
 from __future__ import annotations
@@ -12,8 +14,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Wide enough for any price sum; ten decimals keep the stored prices exact.
-EXACT_DECIMAL = T.DecimalType(28, 10)
+#: One price as an exact decimal: sixteen integer digits, ten decimals.
+EXACT_DECIMAL = T.DecimalType(26, 10)
+#: Prices with at most this many decimals are summed as whole units in a long.
+UNIT_DECIMALS = 4
+#: Below this magnitude, distinct numbers of ten-thousandths are distinct doubles.
+UNIT_LIMIT = 1e11
 
 
 def _col(c: str | Column) -> Column:
@@ -39,13 +45,21 @@ def ratio(numerator: str | Column, denominator: str | Column) -> Column:
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
 
 
-def exact_decimal(c: str | Column) -> Column:
-    return _col(c).cast(EXACT_DECIMAL)
-
-
 def decimal_sum(c: str | Column) -> Column:
-    """Exact sum of non-NULL values as a decimal; NULL when there are none."""
-    return F.sum(exact_decimal(c))
+    """Exact sum of non-NULL values as a decimal; NULL when there are none.
+
+    A value equal to ``rint(x * 10^4) / 10^4`` (and below ``UNIT_LIMIT``) is
+    exactly that many ten-thousandths, so those units are summed as longs; the
+    remaining values are cast to decimals. Both parts are exact.
+    """
+    x = _col(c)
+    units = F.rint(x * float(10**UNIT_DECIMALS))
+    whole = (F.abs(x) < F.lit(UNIT_LIMIT)) & (units / float(10**UNIT_DECIMALS) == x)
+    unit_total = F.sum(F.when(whole, units.cast("long"))).cast(T.DecimalType(20, 0)) / F.lit(10**UNIT_DECIMALS).cast(
+        T.DecimalType(5, 0)
+    )
+    other_total = F.sum(F.when(~whole, x.cast(EXACT_DECIMAL)))
+    return F.when(F.count(x) > 0, F.coalesce(unit_total, F.lit(0)) + F.coalesce(other_total, F.lit(0)))
 
 
 def exact_sum(c: str | Column) -> Column:

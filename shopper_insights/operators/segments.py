@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.measures import decimal_sum, exact_decimal, exact_mean, exact_sum, rows, when_type
+from ..functions.measures import decimal_sum, exact_mean, exact_sum, rows, when_type
 from ..functions.time import utc_period
 from ..schema import PURCHASE
 from .filters import of_type
@@ -144,7 +144,7 @@ def user_profile(events: DataFrame, medium: float = 500, high: float = 1000) ->
         rows().alias("events"),
         *band_counts(F.col("price_group")),
         F.count_if(is_purchase).alias("orders"),
-        F.sum(when_type(PURCHASE, exact_decimal("price"))).alias("spend"),
+        decimal_sum(when_type(PURCHASE, "price")).alias("spend"),
         F.size(F.collect_set(when_type(PURCHASE, "brand"))).alias("brands"),
         F.size(F.collect_set(when_type(PURCHASE, "category_code"))).alias("categories"),
     )

@@ -75,7 +75,7 @@ def session_totals(stream: DataFrame) -> DataFrame:
             F.max("event_time").alias("last_event_time"),
             rows().alias("events"),
             type_count(PURCHASE).alias("purchases"),
-            F.sum(when_type(PURCHASE, F.col("price").cast("decimal(28,10)"))).alias("revenue"),
+            decimal_sum(when_type(PURCHASE, "price")).alias("revenue"),
         )
     )
 
