@@ -154,3 +154,23 @@ def test_approx_quartiles_are_near_rank(spark):
             value = quartiles[row["category_id"]][name]
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_user_clusters_recover_separated_groups(spark):
+    # Made-up shoppers in four groups of very different activity, all in one month.
+    import datetime as dt
+
+    from shopper_insights.schema import DELIVERED_SCHEMA
+
+    start = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for group, (events_each, price) in enumerate([(2, 10.0), (30, 50.0), (120, 200.0), (400, 800.0)]):
+        for user in range(6):
+            for i in range(events_each + user):
+                rows.append((start + dt.timedelta(minutes=i), "view", f"p{group}-{i % 50}", "c", "x", f"b{i % 7}", price,
+                             f"u{group}-{user}", f"s{group}-{user}", "2024-May.csv"))
+    events = spark.createDataFrame(rows, DELIVERED_SCHEMA)
+    assigned = {r["user_id"]: r["prediction"] for r in clustering.cluster_users(events).collect()}
+    by_group = {g: {assigned[f"u{g}-{u}"] for u in range(6)} for g in range(4)}
+    assert all(len(labels) == 1 for labels in by_group.values())
+    assert [by_group[g].pop() for g in range(4)] == [0, 1, 2, 3]
