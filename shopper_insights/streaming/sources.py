@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..schema import DELIVERED_SCHEMA
+from ..schema import DELIVERED_SCHEMA, EVENT_SCHEMA
+from ..sources.files import FILE_TIMESTAMP_FORMAT
 
 
 def event_file_stream(
@@ -17,14 +19,19 @@ def event_file_stream(
 ) -> DataFrame:
     """Rows of the event files arriving in ``folder`` (optionally only names matching ``glob``).
 
-    The schema is fixed, so nothing is inferred per file; CSV files are read with
-    their header and `` UTC`` time suffix.
+    The schema is fixed, so nothing is inferred per file. CSV files are read with
+    their header and `` UTC`` time suffix, and ``source_file`` is the name of the
+    file each row arrived in.
     """
-    reader = spark.readStream.schema(schema).format(fmt)
+    delivered_csv = fmt == "csv" and schema is DELIVERED_SCHEMA
+    reader = spark.readStream.schema(EVENT_SCHEMA if delivered_csv else schema).format(fmt)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        reader = reader.option("header", True).option("timestampFormat", "yyyy-MM-dd HH:mm:ss z")
-    return reader.load(folder)
+        reader = reader.option("header", True).option("timestampFormat", FILE_TIMESTAMP_FORMAT)
+    stream = reader.load(folder)
+    if delivered_csv:
+        stream = stream.withColumn("source_file", F.col("_metadata.file_name"))
+    return stream

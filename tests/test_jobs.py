@@ -127,3 +127,14 @@ def test_quarantine_reasons_in_order(spark):
     kept = {r["line_id"]: r for r in line_rules.parse_event_lines(raw).collect()}
     assert sorted(kept) == [1, 6]
     assert (kept[6]["event_type"], kept[6]["price"], kept[6]["brand"], kept[6]["user_session"]) == ("View", -3.5, None, None)
+
+
+def test_csv_files_stream_into_the_event_table(spark, scratch):
+    from .test_sources import _deliver
+
+    table = shop_events(spark, data_folder("sf0.001"))
+    _deliver(table, f"{scratch}/landing")
+    stream = event_file_stream(spark, f"{scratch}/landing", fmt="csv", glob="*.csv", max_files_per_trigger=2)
+    stored = ingest.stream_event_files(stream, f"{scratch}/events", f"{scratch}/checkpoint")
+    expected = table.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in ("category_code", "brand", "user_session")})
+    assert normal_rows(stored.drop("period").collect()) == normal_rows(expected.collect())
