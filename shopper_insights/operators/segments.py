@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.measures import decimal_sum, exact_mean, exact_sum, rows, when_type
+from ..functions.measures import decimal_sum, exact_mean, exact_sum, rows, type_count, when_type
 from ..functions.time import utc_period
 from ..schema import PURCHASE
 from .filters import of_type
@@ -212,6 +212,26 @@ def cohort_retention(events: DataFrame) -> DataFrame:
         (F.col("buyers") / size).alias("share"),
     )
 
+
+def top_traffic_users(events: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` users with the most events, their share of all events, sessions, products and purchases.
+
+    Automated traffic shows as a user with a large share, many products and no
+    purchases. The total is a scalar subquery, so no window spans all users;
+    ties go to the smaller user id, NULL user last.
+    """
+    total = events.select(rows()).scalar()
+    per_user = events.groupBy("user_id").agg(
+        rows().alias("events"),
+        F.count_distinct("user_session").alias("sessions"),
+        F.count_distinct("product_id").alias("products"),
+        type_count(PURCHASE).alias("purchases"),
+    )
+    ranked = per_user.orderBy(F.desc("events"), F.asc_nulls_last("user_id")).limit(n)
+    return ranked.select(
+        "user_id", "events", (F.col("events") / total).alias("share_of_events"), "sessions", "products", "purchases"
+    )
+
 # DuckDB SQL (tables as views named after them) stating the same results; the tests compare each operator with it.
 
 SPEND_SEGMENTS_SQL = """
@@ -326,3 +346,11 @@ SELECT cohort, period,
        buyers, buyers::DOUBLE / max(buyers) FILTER (WHERE period = cohort) OVER (PARTITION BY cohort) AS share
 FROM counted
 """
+
+
+TOP_TRAFFIC_USERS_SQL = """
+SELECT user_id, count(*) AS events, count(*)::DOUBLE / (SELECT count(*) FROM shop_events) AS share_of_events,
+       count(DISTINCT user_session) AS sessions, count(DISTINCT product_id) AS products,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+FROM shop_events GROUP BY user_id ORDER BY events DESC, user_id ASC NULLS LAST LIMIT 10
+"""

@@ -315,6 +315,10 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return segments.cohort_retention(shop_events(spark, folder))
 
 
+def top_traffic_users(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.top_traffic_users(shop_events(spark, folder))
+
+
 # Scorecards
 
 

@@ -95,6 +95,7 @@ CASES = {
     "repeat_purchase_interval": segments.REPEAT_PURCHASE_INTERVAL_SQL,
     "cart_abandonment": sessions.CART_ABANDONMENT_SQL,
     "cohort_retention": segments.COHORT_RETENTION_SQL,
+    "top_traffic_users": segments.TOP_TRAFFIC_USERS_SQL,
 }
 
 # Reports, jobs and streams write under the shared folder before returning; checked on one folder.
