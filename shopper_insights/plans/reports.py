@@ -11,11 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.measures import decimal_sum, ratio, zero_as_null
+from ..functions.time import time_of_day_micros, utc_day_of_month, utc_hour, utc_micros_of_day
 from ..operators import clustering, cleaning, conversion, filters, prices, products, segments, timing
 from ..operators.filters import with_period
+from ..schema import CART, PURCHASE, VIEW
+from ..session import checkpointed
 from ..sources.sinks import read_written, write_partitioned, write_table
 
 BY = ["period"]
@@ -44,15 +48,52 @@ def _write_all(tables: Mapping[str, DataFrame], path: str) -> None:
         write_partitioned(table, f"{path}/{name}", by=BY)
 
 
+def conversion_summary(dated: DataFrame) -> DataFrame:
+    """Rows and exact price totals per period, category, brand, event type and night flag.
+
+    Its size is bounded by the catalogue (categories x brands x types x months x 2),
+    not by the events, and every table of the conversion report is a regrouping of it.
+    """
+    night = utc_micros_of_day("event_time").between(
+        time_of_day_micros(filters.NIGHT_START), time_of_day_micros(filters.NIGHT_END)
+    )
+    return dated.groupBy("period", "category_id", "brand", "event_type", night.alias("night")).agg(
+        F.count(F.lit(1)).alias("n"), decimal_sum("price").alias("spent")
+    )
+
+
+def _typed(event_type: str) -> Column:
+    return F.sum(F.when(F.col("event_type") == F.lit(event_type), F.col("n")))
+
+
 def conversion_report(events: DataFrame, path: str) -> DataFrame:
-    """Event types, cart-to-view by category, night brand conversion (two ways) and category revenue."""
-    dated = with_period(events)
+    """Event types, cart-to-view by category, night brand conversion (two ways) and category revenue.
+
+    The events are read once into :func:`conversion_summary`, which is
+    checkpointed; the five tables regroup that small table, with the same NULL
+    rules as their operators (absent counts and their ratios are NULL).
+    """
+    summary = checkpointed(conversion_summary(with_period(events)))
+
+    def night_conversion(keys: list[str]) -> DataFrame:
+        return (
+            summary.where(F.col("night"))
+            .groupBy(*keys)
+            .agg(zero_as_null(_typed(VIEW)).alias("view"), zero_as_null(_typed(PURCHASE)).alias("purchase"))
+            .withColumn("purchase2viewratio", ratio("purchase", "view"))
+        )
+
     tables = {
-        "event_types": conversion.event_types(dated, BY),
-        "cart_to_view": conversion.cart_to_view(dated, BY, ordered=False),
-        "night_brand_conversion": conversion.night_brand_conversion(dated, BY, ordered=False),
-        "night_brand_category_conversion": conversion.night_brand_category_conversion(dated, BY),
-        "category_revenue": conversion.category_revenue(dated, BY, ordered=False),
+        "event_types": summary.select("period", "event_type").distinct(),
+        "cart_to_view": summary.groupBy("period", "category_id")
+        .agg(zero_as_null(_typed(VIEW)).alias("view"), zero_as_null(_typed(CART)).alias("cart"))
+        .withColumn("cart2viewratio", ratio("cart", "view")),
+        "night_brand_conversion": night_conversion(["period", "brand"]),
+        "night_brand_category_conversion": night_conversion(["period", "brand", "category_id"]),
+        "category_revenue": summary.where(F.col("event_type") == F.lit(PURCHASE))
+        .groupBy("period", "category_id")
+        .agg(F.sum("spent").cast("double").alias("revenue"))
+        .select("period", "category_id", F.lit(PURCHASE).alias("event_type"), "revenue"),
     }
     _write_all(tables, path)
     return _table_counts(events, path, list(tables))
@@ -82,9 +123,15 @@ def loyalty_report(events: DataFrame, path: str) -> DataFrame:
 
 
 def _timing_report(events: DataFrame, path: str, event_type: str) -> DataFrame:
-    dated = filters.of_type(with_period(events), event_type)
-    hours = timing.by_hour(dated, BY, ordered=False)
-    days = timing.by_day(dated, BY, ordered=False)
+    """Hour and day histograms per period, both regrouped from one (period, hour, day) count."""
+    counts = (
+        filters.of_type(with_period(events), event_type)
+        .where(F.col("event_time").isNotNull())
+        .groupBy("period", utc_hour().alias("hour"), utc_day_of_month().alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    hours = counts.groupBy("period", "hour").agg(F.sum("n").alias("count"))
+    days = counts.groupBy("period", "day").agg(F.sum("n").alias("count"))
     write_partitioned(hours, f"{path}/by_hour", by=BY)
     write_partitioned(days, f"{path}/by_day", by=BY)
     spark = events.sparkSession

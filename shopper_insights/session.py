@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are tuned for; a cluster submission may override any of them.
 RECOMMENDED_CONF = {
@@ -64,3 +65,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_folder(spark, "checkpoints"))
     return context.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder and read from there, computed once.
+
+    The rows are cached while the checkpoint is written, since writing an
+    uncached plan would compute it a second time; the cache is dropped once the
+    files exist. A lost executor then rereads the files instead of recomputing
+    the lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
