@@ -100,16 +100,18 @@ def conversion_report(events: DataFrame, path: str) -> DataFrame:
 
 
 def spend_report(events: DataFrame, path: str, medium: float = 500, high: float = 1000) -> DataFrame:
-    """Buyer spend tiers, tier averages and brand revenue per month."""
+    """Buyer spend tiers, tier averages and brand revenue per month.
+
+    The tier table is written first and the averages read it back, so the
+    per-buyer aggregation runs once.
+    """
+    spark = events.sparkSession
     dated = with_period(events)
-    tiers = segments.spend_segments(dated, medium, high, BY)
-    tables = {
-        "spend_segments": tiers,
-        "spend_segment_summary": segments.spend_segment_summary(tiers, BY, ordered=False),
-        "brand_revenue": segments.brand_revenue(dated, BY, ordered=False),
-    }
-    _write_all(tables, path)
-    return _table_counts(events, path, list(tables))
+    write_partitioned(segments.spend_segments(dated, medium, high, BY), f"{path}/spend_segments", by=BY)
+    tiers = read_written(spark, f"{path}/spend_segments")
+    write_partitioned(segments.spend_segment_summary(tiers, BY, ordered=False), f"{path}/spend_segment_summary", by=BY)
+    write_partitioned(segments.brand_revenue(dated, BY, ordered=False), f"{path}/brand_revenue", by=BY)
+    return _table_counts(events, path, ["spend_segments", "spend_segment_summary", "brand_revenue"])
 
 
 def loyalty_report(events: DataFrame, path: str) -> DataFrame:
@@ -151,12 +153,20 @@ def discount_timing_report(events: DataFrame, path: str) -> DataFrame:
 
 
 def lowest_price_timing_report(events: DataFrame, path: str, top: int = 10) -> DataFrame:
-    """When events at a product's lowest price of the month happen, with the month's top categories."""
+    """When events at a product's lowest price of the month happen, with the month's top categories.
+
+    The lowest-price join runs once into a (period, hour, day) count that both
+    histograms regroup.
+    """
     dated = with_period(events)
-    lowest = prices.lowest_price_events(dated, BY)
+    counts = (
+        prices.lowest_price_events(dated, BY)
+        .groupBy("period", utc_hour().alias("hour"), utc_day_of_month().alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     tables = {
-        "by_hour": timing.by_hour(lowest, BY, ordered=False),
-        "by_day": timing.by_day(lowest, BY, ordered=False),
+        "by_hour": counts.groupBy("period", "hour").agg(F.sum("n").alias("count")),
+        "by_day": counts.groupBy("period", "day").agg(F.sum("n").alias("count")),
         "top_categories": products.top_categories(dated, top, BY),
     }
     _write_all(tables, path)
