@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,10 +71,16 @@ def event_cluster_job(events: DataFrame, model_path: str, scored_path: str, k: i
     spark = events.sparkSession
     fitted = clustering.fit_event_clusters(events, k, seed)
     save_model(fitted.model, model_path)
-    write_predictions(fitted.scored.select(*events.columns, "scaled_features", "cluster"), scored_path)
-    train_rows, test_rows = fitted.train.count(), fitted.test.count()
-    quality = clustering.silhouette(fitted.scored)
-    error = clustering.wssse(fitted.scored, fitted.centres).first()["wssse"]
+    # The scored rows feed the write, the silhouette and the error; cache them for this job only.
+    scored = fitted.scored.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_predictions(scored.select(*events.columns, "scaled_features", "cluster"), scored_path)
+        test_rows = scored.count()
+        train_rows = fitted.train.count()
+        quality = clustering.silhouette(scored)
+        error = clustering.held_out_wssse(fitted).first()["wssse"]
+    finally:
+        scored.unpersist()
     return spark.createDataFrame(
         [(train_rows, test_rows, quality, float(error))],
         "train_rows bigint, test_rows bigint, silhouette double, wssse double",

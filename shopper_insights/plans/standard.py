@@ -379,8 +379,7 @@ def silhouette_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def held_out_wssse(spark: SparkSession, folder: str) -> DataFrame:
-    fitted = clustering.fit_event_clusters(shop_events(spark, folder))
-    return clustering.wssse(fitted.scored, fitted.centres)
+    return clustering.held_out_wssse(clustering.fit_event_clusters(shop_events(spark, folder)))
 
 
 # Reports and jobs. Each run writes under a new folder in the shared root (spark.checkpoint.dir).

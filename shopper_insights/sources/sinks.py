@@ -64,11 +64,9 @@ def read_written(spark: SparkSession, path: str, fmt: str = "parquet", schema: T
     return reader.load(path)
 
 
-def vector_as_text(column: str) -> F.Column:
-    """A vector column as JSON text, so it fits a CSV file."""
-    from pyspark.ml.functions import vector_to_array
-
-    return F.to_json(vector_to_array(F.col(column)))
+def vector_as_text(column: str):
+    """A vector column as JSON text that keeps a sparse vector sparse (size, indices, values)."""
+    return F.regexp_extract(F.to_json(F.struct(F.col(column).alias("v"))), r'^\{"v":(.*)\}$', 1)
 
 
 def write_predictions(scored: DataFrame, path: str, vector_columns: Sequence[str] = ("scaled_features",)) -> None:

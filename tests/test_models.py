@@ -97,6 +97,7 @@ def test_silhouette_and_wssse_match_brute_force(fitted):
     centres = np.array(fitted.centres)
     expected = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).min(axis=1).sum()
     assert clustering.wssse(fitted.scored, fitted.centres).first()["wssse"] == pytest.approx(expected, rel=1e-9)
+    assert clustering.held_out_wssse(fitted).first()["wssse"] == pytest.approx(expected, rel=1e-9)
 
 
 def test_event_cluster_job_saves_a_model_that_scores_the_same(events, scratch):
