@@ -175,3 +175,27 @@ def test_user_clusters_recover_separated_groups(spark):
     by_group = {g: {assigned[f"u{g}-{u}"] for u in range(6)} for g in range(4)}
     assert all(len(labels) == 1 for labels in by_group.values())
     assert [by_group[g].pop() for g in range(4)] == [0, 1, 2, 3]
+
+
+def test_cluster_profile_and_report_follow_the_assignment(spark, events, scratch):
+    from shopper_insights.plans import reports
+
+    assigned = clustering.cluster_users(events).toPandas()
+    profile = clustering.cluster_profile(spark.createDataFrame(assigned)).toPandas()
+    for _, row in profile.iterrows():
+        members = assigned[(assigned.period == row.period) & (assigned.prediction == row.prediction)]
+        assert row.num_users == members.user_id.notna().sum()
+        assert row.avg_activity == pytest.approx(members.activity_frequency.mean(), rel=1e-12)
+        assert row.avg_spend == pytest.approx(members.average_spend.mean(), rel=1e-9)
+    report = reports.user_cluster_report(events, scratch).toPandas()
+    users = assigned[assigned.user_id.notna()].groupby("period").user_id.nunique()
+    assert report.groupby("period").num_users.sum().to_dict() == users.to_dict()
+    relabelled = clustering.label_clusters(spark.createDataFrame(report.drop(columns=["behavior", "strategy"]))).toPandas()
+    assert relabelled.behavior.tolist() == report.behavior.tolist()
+
+
+def test_elbow_search_reports_every_k(events):
+    curve = clustering.kmeans_elbow_search(events, ks=[2, 3, 4]).orderBy("k").collect()
+    assert [r["k"] for r in curve] == [2, 3, 4]
+    assert all(r["training_cost"] >= 0 and -1 <= r["silhouette"] <= 1 for r in curve)
+    assert curve[0]["training_cost"] >= curve[-1]["training_cost"]
