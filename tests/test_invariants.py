@@ -80,3 +80,19 @@ def test_repartitioning_changes_nothing(spark, events, name, monkeypatch):
 def test_plans_stay_in_the_jvm(spark, name):
     plan = getattr(standard, name)(spark, data_folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "InPandas" not in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["purchases_by_hour", "purchases_by_day", "daily_visitors", "monthly_kpis", "night_events", "month_events",
+     "product_interest", "parse_event_time", "file_period_reconciliation", "cohort_retention"],
+)
+def test_session_time_zone_does_not_matter(spark, name):
+    folder = data_folder("odd")
+    in_utc = normal_rows(getattr(standard, name)(spark, folder).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        elsewhere = normal_rows(getattr(standard, name)(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert elsewhere == in_utc
