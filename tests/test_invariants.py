@@ -96,3 +96,31 @@ def test_session_time_zone_does_not_matter(spark, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert elsewhere == in_utc
+
+
+def _plan(spark, name):
+    return getattr(standard, name)(spark, data_folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+
+
+def test_month_filter_reaches_the_scan(spark):
+    plan = _plan(spark, "month_events")
+    assert "PushedFilters: [IsNotNull(event_time), GreaterThanOrEqual(event_time" in plan
+
+
+def test_scans_read_only_needed_columns(spark):
+    plan = _plan(spark, "category_brand_funnel")
+    assert "ReadSchema: struct<event_type:string,category_code:string,brand:string>" in plan
+
+
+@pytest.mark.parametrize("name", ["session_baskets", "top_products"])
+def test_group_limits_run_before_the_shuffle(spark, name):
+    plan = _plan(spark, name)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    partial = plan.index("Partial")
+    assert plan.rfind("Exchange", 0, partial) >= 0 or plan.find("Exchange") < partial
+
+
+@pytest.mark.parametrize("name", PLANNED)
+def test_no_pairwise_joins(spark, name):
+    plan = _plan(spark, name)
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
