@@ -54,9 +54,17 @@ def funnel_counts(stream: DataFrame) -> DataFrame:
     )
 
 
-def hourly_purchases(stream: DataFrame) -> DataFrame:
-    """Running purchases and revenue per whole UTC hour; no watermark, so late rows still count."""
+def hourly_purchases(stream: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Running purchases and revenue per whole UTC hour.
+
+    Without ``watermark`` every late row still counts and the state keeps one row
+    per hour ever seen (small: 8,760 a year). With a delay such as ``"2 days"``
+    Spark drops hours older than the delay from the state and ignores rows that
+    arrive later than that.
+    """
     window = F.window("event_time", "1 hour")
+    if watermark:
+        stream = stream.withWatermark("event_time", watermark)
     return (
         stream.where(F.col("event_type") == F.lit(PURCHASE))
         .groupBy(window.alias("window"))
@@ -96,9 +104,9 @@ def streaming_category_funnel(stream: DataFrame, path: str, checkpoint: str) ->
     )
 
 
-def streaming_hourly_purchases(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
-    """Keep purchases and revenue per clock hour current, late arrivals included."""
-    maintain(hourly_purchases(stream), path, checkpoint)
+def streaming_hourly_purchases(stream: DataFrame, path: str, checkpoint: str, watermark: str | None = None) -> DataFrame:
+    """Keep purchases and revenue per clock hour current, late arrivals included unless ``watermark`` is set."""
+    maintain(hourly_purchases(stream, watermark), path, checkpoint)
     hours = current(stream.sparkSession, path, ["window_start"])
     return hours.select("window_start", "window_end", "purchases", _money("revenue"))
 

@@ -138,3 +138,14 @@ def test_csv_files_stream_into_the_event_table(spark, scratch):
     stored = ingest.stream_event_files(stream, f"{scratch}/events", f"{scratch}/checkpoint")
     expected = table.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in ("category_code", "brand", "user_session")})
     assert normal_rows(stored.drop("period").collect()) == normal_rows(expected.collect())
+
+
+def test_hourly_stream_with_a_watermark_keeps_on_time_rows(spark, scratch):
+    table = shop_events(spark, data_folder("sf0.001"))
+    _split_by_file(spark, table, f"{scratch}/delivered")
+    landing = _arrive(scratch, ["part-00"])
+    hours = aggregates.streaming_hourly_purchases(
+        event_file_stream(spark, landing), f"{scratch}/hours", f"{scratch}/checkpoint", watermark="3650 days"
+    )
+    first_file = table.where(F.col("source_file") == sorted(r[0] for r in table.select("source_file").distinct().collect())[0])
+    assert hours.agg(F.sum("purchases")).first()[0] == first_file.where("event_type = 'purchase'").count()
