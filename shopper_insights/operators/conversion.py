@@ -106,13 +106,13 @@ def top_night_brand(events: DataFrame) -> DataFrame:
 
 def brand_drilldown(events: DataFrame, brand: str | None = None) -> DataFrame:
     """Night conversion by category for one brand, by default the top night brand."""
-    rows_ = night_brand_category_conversion(events)
+    conversions = night_brand_category_conversion(events)
     if brand is not None:
-        chosen = rows_.where(F.col("brand") == F.lit(brand))
+        chosen = conversions.where(F.col("brand") == F.lit(brand))
     else:
         # One row by construction, so broadcasting it is always safe.
         top = F.broadcast(top_night_brand(events).select(F.col("brand").alias("chosen_brand")))
-        chosen = rows_.join(top, rows_["brand"].eqNullSafe(top["chosen_brand"])).drop("chosen_brand")
+        chosen = conversions.join(top, conversions["brand"].eqNullSafe(top["chosen_brand"])).drop("chosen_brand")
     return chosen.orderBy(F.desc_nulls_last("purchase2viewratio"), F.asc_nulls_last("category_id"))
 
 
