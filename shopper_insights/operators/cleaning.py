@@ -96,21 +96,31 @@ def column_cardinality(df: DataFrame, columns: Sequence[str] | None = None) -> D
 
 
 
-def brand_case_variants(df: DataFrame) -> DataFrame:
-    """Brands written more than one way (case or surrounding white space), with the spellings and their rows.
+def spelling_variants(df: DataFrame, column: str) -> DataFrame:
+    """Values of ``column`` written more than one way (case or surrounding white space).
 
-    ``normalized_brand`` is the lower-case brand without surrounding white space;
-    ``variants`` lists its distinct spellings in ascending order (at most a handful
-    per brand, merged on the map side).
+    ``normalized`` is the lower-case value without surrounding white space;
+    ``variants`` lists its distinct spellings in ascending order (a handful per
+    value, merged on the map side) and ``rows`` counts the rows carrying any of them.
     """
-    normalized = F.lower(F.regexp_replace(F.col("brand"), r"^\s+|\s+$", ""))
+    normalized = F.lower(F.regexp_replace(F.col(column), r"^\s+|\s+$", ""))
     return (
-        df.where(F.col("brand").isNotNull())
-        .groupBy(normalized.alias("normalized_brand"))
-        .agg(F.array_sort(F.collect_set("brand")).alias("variants"), rows().alias("rows"))
+        df.where(F.col(column).isNotNull())
+        .groupBy(normalized.alias("normalized"))
+        .agg(F.array_sort(F.collect_set(column)).alias("variants"), rows().alias("rows"))
         .where(F.size("variants") > 1)
     )
 
+
+def brand_case_variants(df: DataFrame) -> DataFrame:
+    """Brands written more than one way, with their spellings and rows."""
+    return spelling_variants(df, "brand").withColumnRenamed("normalized", "normalized_brand")
+
+
+def event_type_variants(df: DataFrame) -> DataFrame:
+    """Event types written more than one way (``View``, ``purchase ``), with their spellings and rows."""
+    return spelling_variants(df, "event_type").withColumnRenamed("normalized", "normalized_type")
+
 # DuckDB SQL (tables as views named after them) stating the same results; the tests compare each operator with it.
 
 NULL_PROFILE_SQL = "SELECT " + ", ".join(
@@ -147,3 +157,9 @@ SELECT lower(regexp_replace(brand, '^\\s+|\\s+$', '', 'g')) AS normalized_brand,
        list_sort(list_distinct(list(brand))) AS variants, count(*) AS rows
 FROM shop_events WHERE brand IS NOT NULL GROUP BY 1 HAVING count(DISTINCT brand) > 1
 """
+
+EVENT_TYPE_VARIANTS_SQL = """
+SELECT lower(regexp_replace(event_type, '^\\s+|\\s+$', '', 'g')) AS normalized_type,
+       list_sort(list_distinct(list(event_type))) AS variants, count(*) AS rows
+FROM shop_events WHERE event_type IS NOT NULL GROUP BY 1 HAVING count(DISTINCT event_type) > 1
+"""

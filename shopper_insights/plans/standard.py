@@ -303,6 +303,10 @@ def brand_case_variants(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.brand_case_variants(shop_events(spark, folder))
 
 
+def event_type_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.event_type_variants(shop_events(spark, folder))
+
+
 def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
     return segments.repeat_purchase_interval(shop_events(spark, folder))
 

@@ -92,6 +92,7 @@ CASES = {
     "session_funnel": sessions.SESSION_FUNNEL_SQL,
     "session_stage_summary": sessions.SESSION_STAGE_SUMMARY_SQL,
     "brand_case_variants": cleaning.BRAND_CASE_VARIANTS_SQL,
+    "event_type_variants": cleaning.EVENT_TYPE_VARIANTS_SQL,
     "repeat_purchase_interval": segments.REPEAT_PURCHASE_INTERVAL_SQL,
     "cart_abandonment": sessions.CART_ABANDONMENT_SQL,
     "cohort_retention": segments.COHORT_RETENTION_SQL,
