@@ -90,6 +90,7 @@ DUCK_TYPES = {
     "date": "DATE",
     "timestamp": "TIMESTAMP WITH TIME ZONE",
     "array<string>": "VARCHAR[]",
+    "array<double>": "DOUBLE[]",
 }
 
 
