@@ -15,8 +15,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.measures import decimal_sum, ratio, rows, type_count, when_type
 from ..schema import CART, PURCHASE, REMOVE_FROM_CART, VIEW
@@ -36,9 +38,17 @@ def maintain(aggregated: DataFrame, path: str, checkpoint: str, available_now: b
         writer.start()
 
 
-def current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The latest written value of every key (an aggregate, combined on the map side)."""
-    updates = spark.read.parquet(f"{path.rstrip('/')}/updates")
+def current(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
+    """The latest written value of every key (an aggregate, combined on the map side).
+
+    Before the first micro-batch with rows nothing is written, and the table is
+    empty with the aggregate's ``schema``.
+    """
+    location = f"{path.rstrip('/')}/updates"
+    try:
+        updates = spark.read.parquet(location)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
     values = [c for c in updates.columns if c not in (*keys, "batch_id", "attempt")]
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
     return latest.select(*keys, *[F.col("latest")[c].alias(c) for c in values])
@@ -94,8 +104,9 @@ def _money(c: str) -> Column:
 
 def streaming_category_funnel(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
     """Keep the category and brand funnel current; returns it with its three ratios."""
-    maintain(funnel_counts(stream), path, checkpoint)
-    counts = current(stream.sparkSession, path, ["category_code", "brand"])
+    counted = funnel_counts(stream)
+    maintain(counted, path, checkpoint)
+    counts = current(stream.sparkSession, path, ["category_code", "brand"], counted.schema)
     return counts.select(
         "category_code", "brand", "view", "cart", "purchase", "remove_from_cart",
         ratio("cart", "view").alias("cart_to_view_ratio"),
@@ -106,15 +117,17 @@ def streaming_category_funnel(stream: DataFrame, path: str, checkpoint: str) ->
 
 def streaming_hourly_purchases(stream: DataFrame, path: str, checkpoint: str, watermark: str | None = None) -> DataFrame:
     """Keep purchases and revenue per clock hour current, late arrivals included unless ``watermark`` is set."""
-    maintain(hourly_purchases(stream, watermark), path, checkpoint)
-    hours = current(stream.sparkSession, path, ["window_start"])
+    counted = hourly_purchases(stream, watermark)
+    maintain(counted, path, checkpoint)
+    hours = current(stream.sparkSession, path, ["window_start"], counted.schema)
     return hours.select("window_start", "window_end", "purchases", _money("revenue"))
 
 
 def streaming_session_summary(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
     """Keep every session's span, events, purchases and revenue current."""
-    maintain(session_totals(stream), path, checkpoint)
-    sessions = current(stream.sparkSession, path, ["user_session"])
+    counted = session_totals(stream)
+    maintain(counted, path, checkpoint)
+    sessions = current(stream.sparkSession, path, ["user_session"], counted.schema)
     return sessions.select("user_session", "first_event_time", "last_event_time", "events", "purchases", _money("revenue"))
 
 

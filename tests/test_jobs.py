@@ -149,3 +149,12 @@ def test_hourly_stream_with_a_watermark_keeps_on_time_rows(spark, scratch):
     )
     first_file = table.where(F.col("source_file") == sorted(r[0] for r in table.select("source_file").distinct().collect())[0])
     assert hours.agg(F.sum("purchases")).first()[0] == first_file.where("event_type = 'purchase'").count()
+
+
+def test_streams_without_files_give_empty_tables(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    funnel = aggregates.streaming_category_funnel(event_file_stream(spark, landing), f"{scratch}/f", f"{scratch}/fc")
+    assert funnel.count() == 0 and "cart_to_view_ratio" in funnel.columns
+    sessions = aggregates.streaming_session_summary(event_file_stream(spark, landing), f"{scratch}/s", f"{scratch}/sc")
+    assert sessions.count() == 0 and dict(sessions.dtypes)["revenue"] == "double"
