@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from ..operators.filters import with_period
@@ -20,9 +21,9 @@ def stream_event_files(stream: DataFrame, table_path: str, checkpoint: str, avai
     after starting a continuously running query.
     """
     spark = stream.sparkSession
+    dated = with_period(stream)
     writer = (
-        with_period(stream)
-        .writeStream.format("parquet")
+        dated.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy("period")
         .outputMode("append")
@@ -31,7 +32,11 @@ def stream_event_files(stream: DataFrame, table_path: str, checkpoint: str, avai
         writer.trigger(availableNow=True).start(table_path).awaitTermination()
     else:
         writer.start(table_path)
-    stored = spark.read.parquet(table_path)
+    try:
+        stored = spark.read.parquet(table_path)
+    except AnalysisException:
+        # Nothing has arrived yet, so no batch has written the table.
+        stored = spark.createDataFrame([], dated.schema)
     return stored.select(*[c for c in DELIVERED_COLUMNS if c in stored.columns], "period")
 
 

@@ -158,3 +158,10 @@ def test_streams_without_files_give_empty_tables(spark, scratch):
     assert funnel.count() == 0 and "cart_to_view_ratio" in funnel.columns
     sessions = aggregates.streaming_session_summary(event_file_stream(spark, landing), f"{scratch}/s", f"{scratch}/sc")
     assert sessions.count() == 0 and dict(sessions.dtypes)["revenue"] == "double"
+
+
+def test_ingest_without_files_gives_an_empty_table(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    stored = ingest.stream_event_files(event_file_stream(spark, landing), f"{scratch}/events", f"{scratch}/checkpoint")
+    assert stored.count() == 0 and stored.columns[-1] == "period"
