@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from ..operators import clustering, products
 from ..operators.filters import with_period
 from ..sources import lines as line_rules
-from ..sources.sinks import read_written, save_model, write_partitioned, write_predictions, write_table
+from ..sources.sinks import read_written, save_model, stored, write_partitioned, write_predictions, write_table
 from ..schema import DELIVERED_COLUMNS
 
 TOP_PRODUCTS_SCHEMA = T.StructType(
@@ -32,17 +32,16 @@ def load_event_files(events: DataFrame, path: str) -> DataFrame:
     (files are staged and moved in at commit), so a rerun, or a rerun after a
     stop at any point, leaves exactly one copy of every delivered row.
     """
-    write_partitioned(with_period(events), path, by=["period"])
-    stored = read_written(events.sparkSession, path)
-    return stored.select(*[c for c in DELIVERED_COLUMNS if c in stored.columns], "period")
+    table = stored(with_period(events), path, by=["period"])
+    return table.select(*[c for c in DELIVERED_COLUMNS if c in table.columns], "period")
 
 
 def top_products_job(events: DataFrame, path: str, n: int = 10) -> DataFrame:
     """Each category's top ``n`` products per month, written as CSV partitioned by year and month."""
     ranked = products.top_products(events, n)
     write_table(ranked, path, fmt="csv", by=["year", "month"])
-    stored = read_written(events.sparkSession, path, fmt="csv", schema=TOP_PRODUCTS_SCHEMA)
-    return stored.select("product_id", "category_id", "month", "year", "interest_count", "rank")
+    table = read_written(events.sparkSession, path, fmt="csv", schema=TOP_PRODUCTS_SCHEMA)
+    return table.select("product_id", "category_id", "month", "year", "interest_count", "rank")
 
 
 def ingest_event_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
@@ -57,8 +56,7 @@ def ingest_event_lines(lines: DataFrame, table_path: str, quarantine_path: str)
     rejected = checked.where(F.col("reason").isNotNull()).select("line_id", "source_file", "reason")
     write_partitioned(rejected, quarantine_path, by=["source_file"])
     valid = line_rules.parse_event_lines(lines)
-    write_partitioned(with_period(valid), table_path, by=["period", "source_file"])
-    return read_written(lines.sparkSession, table_path)
+    return stored(with_period(valid), table_path, by=["period", "source_file"])
 
 
 def event_cluster_job(events: DataFrame, model_path: str, scored_path: str, k: int = 3, seed: int = 1234) -> DataFrame:

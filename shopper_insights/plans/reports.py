@@ -20,18 +20,17 @@ from ..operators import clustering, cleaning, conversion, filters, prices, produ
 from ..operators.filters import with_period
 from ..schema import CART, PURCHASE, VIEW
 from ..session import checkpointed
-from ..sources.sinks import read_written, write_partitioned, write_table
+from ..sources.sinks import read_written, stored, write_partitioned, write_table
 
 BY = ["period"]
 
 
-def _table_counts(events: DataFrame, path: str, names: list[str]) -> DataFrame:
-    """Rows each written table has per period, 0 where a table has none for a period."""
-    spark = events.sparkSession
+def _table_counts(events: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows each stored table has per period, 0 where a table has none for a period."""
     periods = with_period(events).select("period").distinct()
     parts = []
-    for name in names:
-        written = read_written(spark, f"{path}/{name}").groupBy("period").agg(F.count(F.lit(1)).alias("n"))
+    for name, table in tables.items():
+        written = table.groupBy("period").agg(F.count(F.lit(1)).alias("n"))
         parts.append(
             periods.join(written, "period", "left").select(
                 "period", F.lit(name).alias("table_name"), F.coalesce("n", F.lit(0)).cast("bigint").alias("row_count")
@@ -43,9 +42,8 @@ def _table_counts(events: DataFrame, path: str, names: list[str]) -> DataFrame:
     return result
 
 
-def _write_all(tables: Mapping[str, DataFrame], path: str) -> None:
-    for name, table in tables.items():
-        write_partitioned(table, f"{path}/{name}", by=BY)
+def _store_all(tables: Mapping[str, DataFrame], path: str) -> dict[str, DataFrame]:
+    return {name: stored(table, f"{path}/{name}") for name, table in tables.items()}
 
 
 def conversion_summary(dated: DataFrame) -> DataFrame:
@@ -95,8 +93,7 @@ def conversion_report(events: DataFrame, path: str) -> DataFrame:
         .agg(F.sum("spent").cast("double").alias("revenue"))
         .select("period", "category_id", F.lit(PURCHASE).alias("event_type"), "revenue"),
     }
-    _write_all(tables, path)
-    return _table_counts(events, path, list(tables))
+    return _table_counts(events, _store_all(tables, path))
 
 
 def spend_report(events: DataFrame, path: str, medium: float = 500, high: float = 1000) -> DataFrame:
@@ -105,22 +102,20 @@ def spend_report(events: DataFrame, path: str, medium: float = 500, high: float
     The tier table is written first and the averages read it back, so the
     per-buyer aggregation runs once.
     """
-    spark = events.sparkSession
     dated = with_period(events)
-    write_partitioned(segments.spend_segments(dated, medium, high, BY), f"{path}/spend_segments", by=BY)
-    tiers = read_written(spark, f"{path}/spend_segments")
-    write_partitioned(segments.spend_segment_summary(tiers, BY, ordered=False), f"{path}/spend_segment_summary", by=BY)
-    write_partitioned(segments.brand_revenue(dated, BY, ordered=False), f"{path}/brand_revenue", by=BY)
-    return _table_counts(events, path, ["spend_segments", "spend_segment_summary", "brand_revenue"])
+    tiers = stored(segments.spend_segments(dated, medium, high, BY), f"{path}/spend_segments")
+    tables = {
+        "spend_segments": tiers,
+        "spend_segment_summary": stored(segments.spend_segment_summary(tiers, BY, ordered=False), f"{path}/spend_segment_summary"),
+        "brand_revenue": stored(segments.brand_revenue(dated, BY, ordered=False), f"{path}/brand_revenue"),
+    }
+    return _table_counts(events, tables)
 
 
 def loyalty_report(events: DataFrame, path: str) -> DataFrame:
     """Each buyer's loyalty class per month (written) and the class counts (written and returned)."""
-    segments_ = segments.loyalty_segments(with_period(events), BY)
-    write_partitioned(segments_, f"{path}/loyalty_segments", by=BY)
-    written = read_written(events.sparkSession, f"{path}/loyalty_segments")
-    write_partitioned(segments.loyalty_summary(written, BY), f"{path}/loyalty_summary", by=BY)
-    summary = read_written(events.sparkSession, f"{path}/loyalty_summary")
+    buyers = stored(segments.loyalty_segments(with_period(events), BY), f"{path}/loyalty_segments")
+    summary = stored(segments.loyalty_summary(buyers, BY), f"{path}/loyalty_summary")
     return summary.select("period", "customer_type", "customer_count")
 
 
@@ -134,12 +129,8 @@ def _timing_report(events: DataFrame, path: str, event_type: str) -> DataFrame:
     )
     hours = counts.groupBy("period", "hour").agg(F.sum("n").alias("count"))
     days = counts.groupBy("period", "day").agg(F.sum("n").alias("count"))
-    write_partitioned(hours, f"{path}/by_hour", by=BY)
-    write_partitioned(days, f"{path}/by_day", by=BY)
-    spark = events.sparkSession
-    return timing.timing_table(read_written(spark, f"{path}/by_hour"), read_written(spark, f"{path}/by_day"), BY).select(
-        "period", "kind", "bucket", "count"
-    )
+    hours, days = stored(hours, f"{path}/by_hour"), stored(days, f"{path}/by_day")
+    return timing.timing_table(hours, days, BY).select("period", "kind", "bucket", "count")
 
 
 def purchase_timing_report(events: DataFrame, path: str) -> DataFrame:
@@ -169,9 +160,8 @@ def lowest_price_timing_report(events: DataFrame, path: str, top: int = 10) -> D
         "by_day": counts.groupBy("period", "day").agg(F.sum("n").alias("count")),
         "top_categories": products.top_categories(dated, top, BY),
     }
-    _write_all(tables, path)
-    spark = events.sparkSession
-    hours, days, categories = (read_written(spark, f"{path}/{name}") for name in tables)
+    written = _store_all(tables, path)
+    hours, days, categories = written["by_hour"], written["by_day"], written["top_categories"]
     return (
         hours.select("period", F.lit("hour").alias("kind"), F.col("hour").cast("string").alias("bucket"), "count")
         .unionByName(days.select("period", F.lit("day").alias("kind"), F.col("day").cast("string").alias("bucket"), "count"))

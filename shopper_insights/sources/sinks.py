@@ -33,6 +33,16 @@ def write_partitioned(
     writer.format(fmt).save(path)
 
 
+def stored(df: DataFrame, path: str, by: Sequence[str] = ("period",), fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` partitioned by ``by`` (replacing those partitions) and return it as stored.
+
+    It is read back with the schema it was written with, so an empty result
+    reads as an empty table instead of a folder with nothing to infer from.
+    """
+    write_partitioned(df, path, by=by, fmt=fmt)
+    return read_written(df.sparkSession, path, fmt=fmt, schema=df.schema)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", by: Sequence[str] = (), header: bool = True) -> None:
     """Write ``df`` as one dataset, replacing whatever this path held."""
     writer = df.write.mode("overwrite")

@@ -165,3 +165,12 @@ def test_ingest_without_files_gives_an_empty_table(spark, scratch):
     os.makedirs(landing)
     stored = ingest.stream_event_files(event_file_stream(spark, landing), f"{scratch}/events", f"{scratch}/checkpoint")
     assert stored.count() == 0 and stored.columns[-1] == "period"
+
+
+def test_reports_and_jobs_accept_an_empty_input(spark, scratch):
+    empty = shop_events(spark, data_folder("sf0.001")).limit(0)
+    for name in ("conversion_report", "spend_report", "loyalty_report", "purchase_timing_report",
+                 "discount_timing_report", "lowest_price_timing_report", "price_band_report"):
+        assert getattr(reports, name)(empty, f"{scratch}/{name}").count() == 0
+    assert jobs.load_event_files(empty, f"{scratch}/events").count() == 0
+    assert jobs.top_products_job(empty, f"{scratch}/top").count() == 0
