@@ -27,13 +27,18 @@ def fill_unknown(df: DataFrame, columns: Sequence[str] = ("category_code", "bran
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(label)) for c in columns})
 
 
-def fill_sessions(df: DataFrame) -> DataFrame:
+def fill_sessions(df: DataFrame, key: str | None = None) -> DataFrame:
     """Give each session-less row a session of its own, the same on every run and partitioning.
 
-    The new session is a digest of the row's values plus its copy number among
-    identical rows. Identical rows are counted, not numbered one by one, so a
-    heavily repeated row is shuffled once as a count.
+    With ``key``, a column unique per row, the new session is that key's text
+    after a prefix and no shuffle is needed. Otherwise it is a digest of the
+    row's values plus its copy number among identical rows; identical rows are
+    counted, not numbered one by one, so a heavily repeated row is shuffled once
+    as a count.
     """
+    if key is not None:
+        filled = F.concat(F.lit(FILLED_SESSION_PREFIX), F.col(key).cast("string"))
+        return df.withColumn("user_session", F.coalesce(F.col("user_session"), filled))
     others = [c for c in df.columns if c != "user_session"]
     present = df.where(F.col("user_session").isNotNull())
     copies = df.where(F.col("user_session").isNull()).groupBy(*others).agg(rows().alias("copies"))

@@ -56,3 +56,20 @@ def test_row_session_key_matches_the_session_table(events):
     pairs = keyed.select("user_session", "session_key").distinct()
     assert normal_rows(pairs.collect()) == normal_rows(cleaning.session_keys(events).collect())
     assert cleaning.with_session_key(events).where(F.col("user_session").isNull() & F.col("session_key").isNotNull()).count() == 0
+
+
+def test_split_by_key_keeps_a_users_rows_together(events):
+    split = features.train_test_split(events, key=["user_id"])
+    parts = split.groupBy("user_id").agg(F.countDistinct("split").alias("parts"))
+    assert parts.where("parts > 1").count() == 0
+    assert split.select("split").distinct().count() == 2
+
+
+def test_fill_sessions_from_a_row_key(spark):
+    lines = spark.read.parquet(f"{data_folder('odd')}/event_lines.parquet").select(
+        "line_id", F.nullif(F.col("user_session"), F.lit("")).alias("user_session")
+    )
+    filled = cleaning.fill_sessions(lines, key="line_id")
+    assert filled.where(F.col("user_session").isNull()).count() == 0
+    new = filled.where(F.col("user_session").startswith(cleaning.FILLED_SESSION_PREFIX))
+    assert new.count() == lines.where(F.col("user_session").isNull()).count() == new.select("user_session").distinct().count()
