@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 EVENT_TIME_WIDTH = 19
 
+#: White space trimmed from raw fields: space, tab, newline, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
 #: A plain decimal number: digits, an optional leading minus, an optional point followed by digits.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 
@@ -23,10 +26,14 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c: str | Column) -> Column:
+    """Text without surrounding white space."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
 def trimmed_or_null(c: str | Column) -> Column:
     """Text without surrounding white space; empty text becomes NULL."""
-    trimmed = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    return F.nullif(trimmed, F.lit(""))
+    return F.nullif(trimmed(c), F.lit(""))
 
 
 def utc_time_prefix(c: str | Column) -> Column:

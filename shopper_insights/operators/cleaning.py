@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.measures import exact_mean, rows
-from ..functions.text import session_number
+from ..functions.text import session_number, trimmed
 from ..schema import EVENT_COLUMNS
 
 UNKNOWN = "unknown"
@@ -108,7 +108,7 @@ def spelling_variants(df: DataFrame, column: str) -> DataFrame:
     ``variants`` lists its distinct spellings in ascending order (a handful per
     value, merged on the map side) and ``rows`` counts the rows carrying any of them.
     """
-    normalized = F.lower(F.regexp_replace(F.col(column), r"^\s+|\s+$", ""))
+    normalized = F.lower(trimmed(column))
     return (
         df.where(F.col(column).isNotNull())
         .groupBy(normalized.alias("normalized"))
