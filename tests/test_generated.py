@@ -85,3 +85,47 @@ def test_generated_tables_match_sql(spark, name):
         assert normal_rows(operator(events).collect()) == expected
 
     check()
+
+
+LINE_TIMES = [
+    "2024-03-01 10:00:00 UTC", " 2024-03-01 10:00:00 UTC ", "2024-02-30 10:00:00 UTC", "2024-03-01T10:00:00Z",
+    "03/14/2024 09:12", "N/A", "", "   ", "event_time", "2024-03-01 10:00:00", "2024-03-01 23:59:59 junk",
+    "2024-03-1", "2024-03-01 25:10:00 UTC", None,
+]
+LINE_PRICES = ["12.50", " 7 ", "-3", "-0.5", "abc", "12,50", "", "1.", ".5", "1e5", "price", "  ", None]
+line = st.tuples(
+    st.sampled_from(LINE_TIMES),
+    st.sampled_from(["view", " cart ", "View", "clicked", "", None]),
+    st.sampled_from(["101", " 102", "", None]),
+    st.sampled_from(["c1", "", None]),
+    st.sampled_from(["tech.phone", " ", None]),
+    st.sampled_from(["acme", "bolt ", "", None]),
+    st.sampled_from(LINE_PRICES),
+    st.sampled_from(["600", "0", "user?", " ", None]),
+    st.sampled_from(["s1", "", None]),
+)
+
+
+@pytest.mark.parametrize("which", ["parse", "quarantine"])
+def test_generated_lines_match_sql(spark, which):
+    from shopper_insights.sources import lines as line_rules
+
+    columns = ["event_time", "event_type", "product_id", "category_id", "category_code", "brand", "price", "user_id",
+               "user_session"]
+    schema = "line_id bigint, source_file string, " + ", ".join(f"{c} string" for c in columns)
+    operator = line_rules.parse_event_lines if which == "parse" else line_rules.quarantine_event_lines
+    sql = line_rules.PARSE_EVENT_LINES_SQL if which == "parse" else line_rules.QUARANTINE_EVENT_LINES_SQL
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(line, min_size=1, max_size=30))
+    def check(drawn):
+        rows = [(i, "2024-Mar.csv", *r) for i, r in enumerate(drawn)]
+        frame = pd.DataFrame(rows, columns=["line_id", "source_file", *columns])
+        connection = duckdb.connect()
+        connection.execute("SET TimeZone = 'UTC'")
+        connection.register("frame", frame)
+        connection.execute("CREATE VIEW event_lines AS SELECT * FROM frame")
+        expected = normal_rows(connection.sql(sql).fetchall())
+        assert normal_rows(operator(spark.createDataFrame(rows, schema)).collect()) == expected
+
+    check()
