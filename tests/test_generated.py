@@ -129,3 +129,43 @@ def test_generated_lines_match_sql(spark, which):
         assert normal_rows(operator(spark.createDataFrame(rows, schema)).collect()) == expected
 
     check()
+
+
+def test_user_profile_agrees_with_its_parts(spark):
+    @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(tables)
+    def check(rows):
+        events = spark.createDataFrame(rows, DELIVERED_SCHEMA)
+        profile = {r["user_id"]: r for r in segments.user_profile(events).collect()}
+        tiers = {r["user_id"]: r["spend_segment"] for r in segments.spend_segments(events).collect()}
+        classes = {r["user_id"]: r["customer_type"] for r in segments.loyalty_segments(events).collect()}
+        bands = {r["user_id"]: r["preferred_group"] for r in prices.preferred_price_band(prices.user_price_bands(events)).collect()}
+        assert profile.keys() == bands.keys()
+        for user, row in profile.items():
+            assert row["spend_segment"] == tiers.get(user)
+            assert row["customer_type"] == classes.get(user)
+            assert row["preferred_group"] == bands[user]
+
+    check()
+
+
+def test_grouping_by_month_equals_separate_months(spark):
+    from shopper_insights.operators import filters
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(tables)
+    def check(rows):
+        dated = filters.with_period(spark.createDataFrame(rows, DELIVERED_SCHEMA))
+        months = [m for (m,) in dated.select("period").distinct().collect()]
+
+        def month(m):
+            return dated.where(dated.period == m).drop("period")
+
+        for operator in (conversion.category_brand_funnel, segments.spend_segments):
+            together = normal_rows(operator(dated, by=["period"]).collect())
+            assert together == normal_rows([(m, *r) for m in months for r in operator(month(m)).collect()])
+        # Bands keep every event column, period included, so compare them without it.
+        together = normal_rows(prices.price_bands(dated, by=["period"]).drop("period").collect())
+        assert together == normal_rows([tuple(r) for m in months for r in prices.price_bands(month(m)).collect()])
+
+    check()
