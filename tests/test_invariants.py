@@ -124,3 +124,19 @@ def test_group_limits_run_before_the_shuffle(spark, name):
 def test_no_pairwise_joins(spark, name):
     plan = _plan(spark, name)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def _nodes(node):
+    yield node
+    children = node.children()
+    for i in range(children.size()):
+        yield from _nodes(children.apply(i))
+
+
+@pytest.mark.parametrize("name", PLANNED)
+def test_unpartitioned_windows_only_see_aggregated_rows(spark, name):
+    plan = getattr(standard, name)(spark, data_folder("sf0.001"))._jdf.queryExecution().sparkPlan()
+    for node in _nodes(plan):
+        if node.nodeName() == "Window" and node.partitionSpec().isEmpty():
+            below = {n.nodeName() for n in _nodes(node.child())}
+            assert below & {"HashAggregate", "ObjectHashAggregate", "SortAggregate", "TakeOrderedAndProject", "GlobalLimit"}
