@@ -5,7 +5,8 @@ Each micro-batch writes the rows it changed to ``updates/batch_id=N`` in a
 folder of its own attempt. A batch replayed after a restart carries the same
 rows and state, so a second attempt repeats identical values and nothing is
 ever deleted; the current table is the latest update of every key, which is
-the same however many attempts a batch had.
+the same however many attempts a batch had. :func:`compact` writes that table
+as a snapshot so later reads start from it instead of from the first batch.
 For very many keys (sessions at scale) run the session with the RocksDB state
 store provider, which keeps state on local disk instead of the JVM heap.
 """
@@ -38,22 +39,61 @@ def maintain(aggregated: DataFrame, path: str, checkpoint: str, available_now: b
         writer.start()
 
 
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """The last batch covered by a compacted snapshot, if any."""
+    try:
+        marks = spark.read.parquet(f"{path.rstrip('/')}/snapshots")
+    except AnalysisException:
+        return None
+    return marks.agg(F.max("through")).first()[0]
+
+
 def current(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
     """The latest written value of every key (an aggregate, combined on the map side).
 
-    Before the first micro-batch with rows nothing is written, and the table is
-    empty with the aggregate's ``schema``.
+    Reads the newest compacted snapshot, if any, and only the batch folders after
+    it (pruned on the ``batch_id`` partition column). Before the first
+    micro-batch with rows nothing is written, and the table is empty with the
+    aggregate's ``schema``.
     """
-    location = f"{path.rstrip('/')}/updates"
+    root = path.rstrip("/")
+    through = _latest_snapshot(spark, root)
     try:
-        updates = spark.read.parquet(location)
+        updates = spark.read.parquet(f"{root}/updates")
+        if through is not None:
+            updates = updates.where(F.col("batch_id") > F.lit(through))
+        updates = updates.drop("attempt")
     except AnalysisException:
+        updates = None
+    if through is not None:
+        snapshot = spark.read.parquet(f"{root}/snapshots").where(F.col("through") == F.lit(through))
+        snapshot = snapshot.withColumnRenamed("through", "batch_id")
+        updates = snapshot if updates is None else snapshot.unionByName(updates)
+    if updates is None:
         return spark.createDataFrame([], schema)
-    values = [c for c in updates.columns if c not in (*keys, "batch_id", "attempt")]
+    values = [c for c in updates.columns if c not in (*keys, "batch_id")]
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
     return latest.select(*keys, *[F.col("latest")[c].alias(c) for c in values])
 
 
+def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> int | None:
+    """Write the current table as a snapshot covering every batch so far; returns that batch number.
+
+    Later reads start from the snapshot, so their cost stops growing with the
+    number of batches. Nothing is deleted: older folders stay and are skipped.
+    """
+    root = path.rstrip("/")
+    try:
+        last = spark.read.parquet(f"{root}/updates").agg(F.max("batch_id")).first()[0]
+    except AnalysisException:
+        return None
+    if last is None or last == _latest_snapshot(spark, root):
+        return last
+    table = current(spark, root, keys, schema)
+    table.write.mode("errorifexists").parquet(f"{root}/snapshots/through={last}")
+    return last
+
+
 def funnel_counts(stream: DataFrame) -> DataFrame:
     """Running view, cart, purchase and removal counts per category code and brand."""
     return stream.groupBy("category_code", "brand").agg(

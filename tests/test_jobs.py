@@ -174,3 +174,19 @@ def test_reports_and_jobs_accept_an_empty_input(spark, scratch):
         assert getattr(reports, name)(empty, f"{scratch}/{name}").count() == 0
     assert jobs.load_event_files(empty, f"{scratch}/events").count() == 0
     assert jobs.top_products_job(empty, f"{scratch}/top").count() == 0
+
+
+def test_compacted_streams_read_the_same_and_keep_counting(spark, scratch):
+    table = shop_events(spark, data_folder("sf0.001"))
+    parts = _split_by_file(spark, table, f"{scratch}/delivered")
+    landing = _arrive(scratch, ["part-00", "part-01"])
+    path, checkpoint = f"{scratch}/sessions", f"{scratch}/checkpoint"
+    before = aggregates.streaming_session_summary(event_file_stream(spark, landing, max_files_per_trigger=1), path, checkpoint)
+    expected_before = normal_rows(before.collect())
+    schema = aggregates.session_totals(event_file_stream(spark, landing)).schema
+    assert aggregates.compact(spark, path, ["user_session"], schema) is not None
+    compacted = aggregates.current(spark, path, ["user_session"], schema).select(*before.columns)
+    assert normal_rows(compacted.withColumn("revenue", F.col("revenue").cast("double")).collect()) == expected_before
+    _arrive(scratch, [f"part-{i:02d}" for i in range(2, len(parts))])
+    after = aggregates.streaming_session_summary(event_file_stream(spark, landing, max_files_per_trigger=2), path, checkpoint)
+    assert after.agg(F.sum("events")).first()[0] == table.where("user_session IS NOT NULL").count()
