@@ -81,9 +81,9 @@ def session_funnel(events: DataFrame) -> DataFrame:
 
 
 def session_stage_summary(events: DataFrame) -> DataFrame:
-    """Sessions per deepest funnel stage and their share of all sessions (the window sees at most four rows)."""
+    """Sessions per deepest funnel stage and their share of all sessions."""
     counts = session_funnel(events).groupBy("deepest_stage").agg(F.count(F.lit(1)).alias("sessions"))
-    total = F.sum("sessions").over(Window.partitionBy(F.lit(1)))
+    total = counts.select(F.sum("sessions")).scalar()
     return counts.withColumn("share", F.col("sessions") / total)
 
 
