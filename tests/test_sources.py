@@ -70,3 +70,16 @@ def test_report_and_csv_sinks(spark, scratch):
     )
     sinks.write_csv(counts, f"{scratch}/single", single_file=True)
     assert len(glob.glob(f"{scratch}/single/part-*.csv")) == 1
+
+
+def test_fixed_schema_turns_bad_fields_into_null(spark, scratch):
+    # A made-up delivered file with one unreadable price and one unreadable time.
+    path = f"{scratch}/2024-Mar.csv"
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write("event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session\n")
+        handle.write("2024-03-01 10:00:00 UTC,view,1,2,tech.phone,acme,abc,7,s1\n")
+        handle.write("N/A,cart,1,2,tech.phone,acme,12.50,7,s1\n")
+    rows = sorted(files.read_event_files(spark, path).collect(), key=lambda r: r["event_type"])
+    assert (rows[0]["event_type"], rows[0]["event_time"], rows[0]["price"]) == ("cart", None, 12.5)
+    assert rows[1]["price"] is None and rows[1]["event_time"] is not None
+    assert {r["source_file"] for r in rows} == {"2024-Mar.csv"}
