@@ -156,3 +156,9 @@ FROM (
 ) WHERE first_cart IS NOT NULL
 GROUP BY 1, 2
 """
+
+SESSION_PRODUCT_SEQUENCE_SQL = """
+SELECT user_session, (row_number() OVER (PARTITION BY user_session ORDER BY event_time, product_id))::INTEGER AS position,
+       product_id
+FROM shop_events WHERE user_session IS NOT NULL AND product_id IS NOT NULL
+"""

@@ -291,6 +291,10 @@ def session_baskets(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.session_baskets(shop_events(spark, folder))
 
 
+def session_product_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.session_product_sequence(shop_events(spark, folder))
+
+
 def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.session_funnel(shop_events(spark, folder))
 

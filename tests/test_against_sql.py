@@ -91,6 +91,7 @@ CASES = {
     "event_feature_vectors": features.EVENT_FEATURE_VECTORS_SQL,
     "label_clusters": clustering.LABEL_CLUSTERS_SQL,
     "session_funnel": sessions.SESSION_FUNNEL_SQL,
+    "session_product_sequence": sessions.SESSION_PRODUCT_SEQUENCE_SQL,
     "session_stage_summary": sessions.SESSION_STAGE_SUMMARY_SQL,
     "brand_case_variants": cleaning.BRAND_CASE_VARIANTS_SQL,
     "event_type_variants": cleaning.EVENT_TYPE_VARIANTS_SQL,
