@@ -21,7 +21,7 @@ END_ID = 1
 #: Text packed together in one task. Each share leaves at most a few windows partly filled.
 SHARE_BYTES = 24 << 20
 #: Words whose ids a task remembers at a time.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 
 
 class OpenWindows:
@@ -75,7 +75,8 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 def encoder(path: str):
     """A function that turns texts into token ids, encoding each distinct word once.
 
-    The vocabulary drops white space and merges only within words, so a text's ids are those of its words.
+    The vocabulary drops white space and merges only within words, so a text's ids are those of its words. It also
+    ignores capitals, except in the names of its special tokens, which start with ``<|``.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
@@ -84,7 +85,7 @@ def encoder(path: str):
     seen: dict[bytes, bytes] = {}
 
     def ids(texts: list) -> list[bytes]:
-        words = [(t or b"").split() for t in texts]
+        words = [(t if b"<|" in t else t.lower()).split() for t in (t or b"" for t in texts)]
         new = list(set().union(*words).difference(seen))
         for begin in range(0, len(new), 10_000):
             part = new[begin : begin + 10_000]
