@@ -74,14 +74,16 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     null text counts as an empty one. Rows that share an id share the next document; if that id has several texts,
     the least beginning is taken. A row without an id has an empty next document. Other columns are ignored.
     """
-    texts = docs.select(column("doc_id").cast("long").alias("doc_id"), F.coalesce(column("text").cast("string"), F.lit("")).alias("text"))
-    sizes = texts.where("doc_id is not null").groupBy("doc_id").agg(F.max(F.char_length("text")).alias("n_chars"))
+    texts = docs.select(column("doc_id"), F.coalesce(column("text").cast("string"), F.lit("")).alias("text"))
+    # Both joins read the same rows in the same layout, so Spark shuffles the texts once for both.
+    texts, unnamed = texts.where("doc_id is not null"), texts.where("doc_id is null")
+    sizes = texts.groupBy("doc_id").agg(F.max(F.char_length("text")).alias("n_chars"))
     asked = following(sizes).select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for_id"), "n_chars")
     known = with_fingerprint(texts.join(asked, "doc_id"), "text", "next_fingerprint")
     start = F.substring("text", F.lit(1), F.floor(F.col("n_chars") / 3).cast("int"))
     known = known.select(F.col("for_id").alias("doc_id"), F.struct(start.alias("start"), "next_fingerprint").alias("next"))
     known = known.groupBy("doc_id").agg(F.min("next").alias("next"))
-    both = texts.join(known, "doc_id", "left").withColumn("n_chars", F.char_length("text"))
+    both = texts.join(known, "doc_id", "left").unionByName(unnamed, allowMissingColumns=True).withColumn("n_chars", F.char_length("text"))
     cut = F.floor(F.col("n_chars") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - cut), F.substring(F.coalesce("next.start", F.lit("")), F.lit(1), cut))
     both = both.withColumn("edited", edited)
