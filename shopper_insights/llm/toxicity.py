@@ -32,10 +32,11 @@ class Model(NamedTuple):
 
 
 def word_features(source: Joined, words: Spans) -> np.ndarray:
-    """Bins of every word's features: the word itself and its first 4 to 7 bytes."""
+    """Bins of every word's features: the word itself, its first 4 to 7 bytes, and one that all words share."""
     keys = [words.key]
     for size in (4, 5, 6, 7):
         keys.append(span_keys(source.data, words.start, np.minimum(words.end, words.start + size)) + np.uint64(size))
+    keys.append(np.zeros_like(words.key))
     return (mixed(np.stack(keys)) % np.uint64(BINS)).astype(np.int32)
 
 
@@ -100,13 +101,17 @@ def unlike(source: Joined, words: Spans) -> np.ndarray:
 def tag_words(bins: np.ndarray, text: np.ndarray, toxic_text: np.ndarray) -> np.ndarray:
     """Word labels from text labels: a word is toxic in a toxic text if one of its features marks such texts.
 
-    A feature does if it stands in several toxic texts and nearly never in clean ones.
+    A feature does if it stands in many toxic texts and nearly never in clean ones, more than chance would bring
+    about for any of so many features.
     """
     present = np.unique(bins.astype(np.int64) * len(toxic_text) + text)
     feature, of = present // len(toxic_text), toxic_text[present % len(toxic_text)]
     bad, good = np.bincount(feature[of], minlength=BINS), np.bincount(feature[~of], minlength=BINS)
     share_bad, share_good = bad / max(toxic_text.sum(), 1), good / max((~toxic_text).sum(), 1)
-    marks = (bad >= np.maximum(4, 0.012 * toxic_text.sum())) & (share_bad > 15 * share_good)
+    usual, part = toxic_text.mean(), bad / np.maximum(bad + good, 1)
+    gain = bad * np.log(np.maximum(part, 1e-9) / usual) + good * np.log(np.maximum(1 - part, 1e-9) / max(1 - usual, 1e-9))
+    sure = gain > 1 + np.log(max((bad + good > 0).sum(), 1))
+    marks = sure & (bad >= 0.012 * toxic_text.sum()) & (share_bad > 15 * share_good)
     return marks[bins].any(axis=0) & toxic_text[text]
 
 
