@@ -20,6 +20,8 @@ EXACT_DECIMAL = T.DecimalType(26, 10)
 UNIT_DECIMALS = 4
 #: Below this magnitude, distinct numbers of ten-thousandths are distinct doubles.
 UNIT_LIMIT = 1e11
+#: Units are summed in two parts, of which the lower has this many bits.
+LOW_BITS = 20
 
 
 def _col(c: str | Column) -> Column:
@@ -49,15 +51,17 @@ def decimal_sum(c: str | Column) -> Column:
     """Exact sum of non-NULL values as a decimal; NULL when there are none.
 
     A value equal to ``rint(x * 10^4) / 10^4`` (and below ``UNIT_LIMIT``) is
-    exactly that many ten-thousandths, so those units are summed as longs; the
-    remaining values are cast to decimals. Both parts are exact.
+    exactly that many ten-thousandths, so those units are summed as longs, their
+    high and low bits apart so that neither sum can overflow; the remaining
+    values are cast to decimals. All parts are exact.
     """
     x = _col(c)
     units = F.rint(x * float(10**UNIT_DECIMALS))
     whole = (F.abs(x) < F.lit(UNIT_LIMIT)) & (units / float(10**UNIT_DECIMALS) == x)
-    unit_total = F.sum(F.when(whole, units.cast("long"))).cast(T.DecimalType(20, 0)) / F.lit(10**UNIT_DECIMALS).cast(
-        T.DecimalType(5, 0)
-    )
+    units = F.when(whole, units).cast("long")
+    high = F.sum(F.shiftright(units, LOW_BITS)).cast(T.DecimalType(20, 0)) * F.lit(1 << LOW_BITS).cast(T.DecimalType(7, 0))
+    low = F.sum(units.bitwiseAND(F.lit((1 << LOW_BITS) - 1))).cast(T.DecimalType(20, 0))
+    unit_total = (high + low).cast(T.DecimalType(24, 0)) / F.lit(10**UNIT_DECIMALS).cast(T.DecimalType(5, 0))
     other_total = F.sum(F.when(~whole, x.cast(EXACT_DECIMAL)))
     return F.when(F.count(x) > 0, F.coalesce(unit_total, F.lit(0)) + F.coalesce(other_total, F.lit(0)))
 

@@ -166,11 +166,13 @@ def repeat_purchase_interval(events: DataFrame, by: Sequence[str] = ()) -> DataF
 
     The mean of consecutive gaps telescopes to (last - first) / (purchases - 1), so
     one aggregate per buyer answers it; no window has to sort a buyer's purchases.
+    A purchase logged twice (a row repeated in every field) counts once.
     """
     seconds = F.unix_seconds(F.col("event_time"))
     per_buyer = (
         of_type(events, PURCHASE)
         .where(F.col("event_time").isNotNull())
+        .distinct()
         .groupBy(*by, "user_id")
         .agg(
             rows().alias("purchases"),
@@ -327,7 +329,7 @@ FROM per_user
 REPEAT_PURCHASE_INTERVAL_SQL = """
 SELECT user_id, count(*) AS purchases, min(event_time) AS first_purchase, max(event_time) AS last_purchase,
        (epoch(max(event_time)) - epoch(min(event_time))) / (count(*) - 1) / 86400.0 AS avg_days_between
-FROM shop_events WHERE event_type = 'purchase' AND event_time IS NOT NULL
+FROM (SELECT DISTINCT * FROM shop_events WHERE event_type = 'purchase' AND event_time IS NOT NULL)
 GROUP BY user_id HAVING count(*) >= 2
 """
 

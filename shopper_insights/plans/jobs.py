@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,16 +49,23 @@ def top_products_job(events: DataFrame, path: str, n: int = 10) -> DataFrame:
 def ingest_event_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Add the valid lines of delivered files to the event table and set the rejected ones aside.
 
-    Valid lines land under their event month and their file
-    (``period=…/source_file=…``), rejected lines in the quarantine under their
-    file; a delivery processed again replaces its own partitions and never
-    touches another file's rows. Returns the rows written to the event table.
+    Valid lines land under their file and event month
+    (``source_file=…/period=…``), rejected lines in the quarantine under their
+    file. A file delivered again, corrected or not, replaces all it brought
+    before and never touches another file's rows. Returns the event table's rows
+    of the delivered files.
     """
     checked = line_rules.validate_lines(lines)
     rejected = checked.where(F.col("reason").isNotNull()).select("line_id", "source_file", "reason")
-    write_partitioned(rejected, quarantine_path, by=["source_file"])
-    valid = line_rules.parse_event_lines(lines)
-    return stored(with_period(valid), table_path, by=["period", "source_file"])
+    valid = with_period(line_rules.parse_event_lines(lines))
+    files = [r[0] for r in lines.select("source_file").distinct().collect()]
+    for name in files:
+        part = F.col("source_file") == F.lit(name)
+        folder = f"source_file={quote(name, safe=' ')}"
+        write_table(rejected.where(part).drop("source_file"), f"{quarantine_path}/{folder}")
+        write_table(valid.where(part).drop("source_file"), f"{table_path}/{folder}", by=["period"])
+    table = read_written(lines.sparkSession, table_path, schema=valid.schema)
+    return table.where(F.col("source_file").isin(files)).select(valid.columns)
 
 
 def event_cluster_job(events: DataFrame, model_path: str, scored_path: str, k: int = 3, seed: int = 1234) -> DataFrame:

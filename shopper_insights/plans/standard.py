@@ -8,12 +8,14 @@ unevaluated, so the caller decides whether to show, write or collect it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import clustering, cleaning, conversion, features, filters, prices, products, scorecards, segments, sessions, timing
 from ..schema import DISCOUNT_PURCHASE, PURCHASE
 from ..sources import conform, history, lines
 from ..session import fresh_folder
-from ..sources.tables import archive_events, cluster_profiles, event_lines, shop_events
+from ..sources.sinks import read_written
+from ..sources.tables import archive_events, cluster_profiles, event_lines, shop_events, table_path
 from ..streaming import aggregates, ingest
 from ..streaming.sources import event_file_stream
 from . import jobs, reports
@@ -441,6 +443,17 @@ def top_products_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.top_products_job(shop_events(spark, folder), fresh_folder(spark, "top_products"))
 
 
+def ingest_event_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every delivered line ended up: the event table (with its month) or the quarantine (with the reason)."""
+    run = fresh_folder(spark, "ingest_event_lines")
+    table = jobs.ingest_event_lines(event_lines(spark, folder), f"{run}/events", f"{run}/quarantine")
+    missing = F.lit(None).cast("string")
+    rejected = read_written(spark, f"{run}/quarantine", schema="line_id long, reason string, source_file string")
+    return table.select("line_id", "source_file", "period", missing.alias("reason")).union(
+        rejected.select("line_id", "source_file", missing.alias("period"), "reason")
+    )
+
+
 def event_cluster_job(spark: SparkSession, folder: str) -> DataFrame:
     run = fresh_folder(spark, "event_clusters")
     return jobs.event_cluster_job(shop_events(spark, folder), f"{run}/model", f"{run}/scored")
@@ -450,7 +463,8 @@ def event_cluster_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _shop_event_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return event_file_stream(spark, folder, glob="shop_events.parquet")
+    # As a pattern, the path may name one file or a folder of part files; a stream can't start from a plain file.
+    return event_file_stream(spark, table_path(folder, "shop_events").removesuffix("t") + "[t]")
 
 
 def stream_event_files(spark: SparkSession, folder: str) -> DataFrame:

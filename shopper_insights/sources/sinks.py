@@ -44,8 +44,8 @@ def stored(df: DataFrame, path: str, by: Sequence[str] = ("period",), fmt: str =
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", by: Sequence[str] = (), header: bool = True) -> None:
-    """Write ``df`` as one dataset, replacing whatever this path held."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as one dataset, replacing whatever this path held, also in sessions that overwrite by partition."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if by:
         writer = writer.partitionBy(*by)
     if fmt == "csv":
@@ -53,9 +53,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", by: Sequence[str
     writer.format(fmt).save(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """One result table as CSV with a header; one file only on request (small tables)."""
-    write_table(df.coalesce(1) if single_file else df, path, fmt="csv")
+def write_csv(df: DataFrame, path: str) -> None:
+    """One result table as CSV with a header."""
+    write_table(df, path, fmt="csv")
 
 
 def write_report(tables: Mapping[str, DataFrame], path: str, by: Sequence[str] = ("period",), fmt: str = "parquet") -> None:

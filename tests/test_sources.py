@@ -68,8 +68,8 @@ def test_report_and_csv_sinks(spark, scratch):
     assert normal_rows(spark.read.parquet(f"{scratch}/report/counts").select("period", "event_type", "count").collect()) == normal_rows(
         counts.collect()
     )
-    sinks.write_csv(counts, f"{scratch}/single", single_file=True)
-    assert len(glob.glob(f"{scratch}/single/part-*.csv")) == 1
+    sinks.write_csv(counts, f"{scratch}/csv")
+    assert spark.read.option("header", True).csv(f"{scratch}/csv").count() == counts.count()
 
 
 def test_fixed_schema_turns_bad_fields_into_null(spark, scratch):
