@@ -78,8 +78,11 @@ def marginals(scores: np.ndarray, steps: np.ndarray, chain: np.ndarray, place: n
 
 
 def text_features(toxic: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
-    """What a text's score is made of: the expected number of toxic words, its logarithm and their share."""
-    expected = np.bincount(text, toxic, minlength=texts)
+    """What a text's score is made of: the marginals of its tagged words added up, their logarithm and their share.
+
+    The many words with a small marginal are left out, or they would make long texts toxic.
+    """
+    expected = np.bincount(text, np.where(toxic >= TAGGED_FROM, toxic, 0), minlength=texts)
     size = np.bincount(text, minlength=texts)
     share = expected / np.maximum(size, 60)
     return np.stack([np.ones(texts), np.minimum(expected, 5), np.log1p(expected), np.minimum(50 * share, 5)])
