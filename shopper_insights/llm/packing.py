@@ -21,7 +21,7 @@ END_ID = 1
 #: Text packed together in one task. Each share leaves at most a few windows partly filled.
 SHARE_BYTES = 24 << 20
 #: Words whose ids a task remembers at a time.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_200_000
 
 
 class OpenWindows:
