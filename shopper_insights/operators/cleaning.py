@@ -27,6 +27,10 @@ def fill_unknown(df: DataFrame, columns: Sequence[str] = ("category_code", "bran
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(label)) for c in columns})
 
 
+#: Copies of one row that :func:`fill_sessions` writes in one go.
+COPY_BLOCK = 100_000
+
+
 def fill_sessions(df: DataFrame, key: str | None = None) -> DataFrame:
     """Give each session-less row a session of its own, the same on every run and partitioning.
 
@@ -46,7 +50,11 @@ def fill_sessions(df: DataFrame, key: str | None = None) -> DataFrame:
         (F.unix_micros(F.col(c)) if dict(df.dtypes)[c] == "timestamp" else F.col(c)).alias(c) for c in others
     ]
     fingerprint = F.sha2(F.to_json(F.struct(*fingerprint_fields)), 256)
-    filled = copies.select(*others, fingerprint.alias("fingerprint"), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    # A row with very many copies is dealt out in blocks, so that no task writes them all.
+    blocks = copies.withColumn("first", F.explode(F.sequence(F.lit(1), F.col("copies"), F.lit(COPY_BLOCK))))
+    blocks = blocks.withColumn("fingerprint", fingerprint).repartition("fingerprint", "first")
+    numbers = F.sequence(F.col("first"), F.least(F.col("copies"), F.col("first") + (COPY_BLOCK - 1)))
+    filled = blocks.select(*others, "fingerprint", F.explode(numbers).alias("copy"))
     session = F.concat(F.lit(FILLED_SESSION_PREFIX), F.col("fingerprint"), F.lit("-"), F.col("copy").cast("string"))
     return present.unionByName(filled.select(*[session.alias(c) if c == "user_session" else F.col(c) for c in df.columns]))
 

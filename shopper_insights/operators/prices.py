@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.sinks import kept
 from .filters import event_columns
 from .timing import by_day, by_hour
 
@@ -77,12 +78,12 @@ def price_band(price: Column, highest: Column) -> Column:
 def price_bands(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every event with ``price_group``, its band against the highest price of its category code.
 
-    The maxima are one row per category code, aggregated first and joined back
-    NULL-safely (NULL codes share one maximum), instead of a window that would
-    send every event of a category, and all NULL codes, to one task.
+    The maxima are one row per category code, written first and joined back
+    NULL-safely (NULL codes share one maximum). As their size is known then, the
+    planner broadcasts them where they are small, and no event is shuffled.
     """
     keys = [*by, "category_code"]
-    maxima = events.groupBy(*keys).agg(F.max("price").alias("category_max"))
+    maxima = kept(events.groupBy(*keys).agg(F.max("price").alias("category_max")), "category_maxima")
     left, right = events.alias("event"), maxima.alias("maximum")
     condition = [F.col(f"event.{k}").eqNullSafe(F.col(f"maximum.{k}")) for k in keys]
     joined = left.join(right, condition, "inner")

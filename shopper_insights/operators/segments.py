@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.measures import decimal_sum, exact_mean, exact_sum, rows, type_count, when_type
+from ..functions.measures import decimal_sum, exact_mean, exact_sum, ratio, rows, type_count, when_type
 from ..functions.time import utc_period
 from ..schema import PURCHASE
 from .filters import of_type
@@ -215,6 +216,28 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     )
 
 
+def crawler_users(events: DataFrame, min_event_share: float = 0.01, min_product_share: float = 0.5) -> DataFrame:
+    """Every user's share of all events and products, and whether its traffic is automated.
+
+    It is where both shares reach their limits and the user bought nothing. Limits are compared as exact decimals.
+    """
+    all_events = events.select(rows()).scalar()
+    all_products = F.greatest(events.select(F.count_distinct("product_id")).scalar(), F.lit(1))
+    reaches = lambda count, limit, total: F.col(count) >= F.lit(Decimal(str(limit))) * total
+    users = events.groupBy("user_id").agg(
+        rows().alias("events"), F.count_distinct("product_id").alias("products"), type_count(PURCHASE).alias("purchases")
+    )
+    automated = reaches("events", min_event_share, all_events) & reaches("products", min_product_share, all_products)
+    return users.select(
+        "user_id",
+        "events",
+        ratio("events", all_events).alias("event_share"),
+        ratio("products", all_products).alias("product_share"),
+        "purchases",
+        (automated & (F.col("purchases") == 0)).alias("is_automated"),
+    )
+
+
 def top_traffic_users(events: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` users with the most events, their share of all events, sessions, products and purchases.
 
@@ -356,3 +379,15 @@ SELECT user_id, count(*) AS events, count(*)::DOUBLE / (SELECT count(*) FROM sho
        count(*) FILTER (WHERE event_type = 'purchase') AS purchases
 FROM shop_events GROUP BY user_id ORDER BY events DESC, user_id ASC NULLS LAST LIMIT 10
 """
+
+CRAWLER_USERS_SQL = """
+WITH total AS (SELECT count(*) AS events, greatest(count(DISTINCT product_id), 1) AS products FROM shop_events),
+users AS (
+  SELECT user_id, count(*) AS events, count(DISTINCT product_id) AS products,
+         count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+  FROM shop_events GROUP BY user_id
+)
+SELECT u.user_id, u.events, u.events::DOUBLE / t.events AS event_share, u.products::DOUBLE / t.products AS product_share,
+       u.purchases, u.events * 100 >= t.events AND u.products * 2 >= t.products AND u.purchases = 0 AS is_automated
+FROM users u CROSS JOIN total t
+"""

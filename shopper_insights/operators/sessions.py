@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.measures import type_count
-from ..functions.time import utc_period
+from ..functions.measures import rows, type_count
+from ..functions.time import epoch_seconds, utc_period
 
 
 def session_products(events: DataFrame) -> DataFrame:
@@ -49,17 +49,20 @@ def session_baskets(events: DataFrame, max_products: int = 12) -> DataFrame:
 def session_product_sequence(events: DataFrame) -> DataFrame:
     """The products of every session as rows ``(user_session, position, product_id)``, positions from 1.
 
-    The long form of :func:`session_products` for sessions too long to hold as one
-    array: a window sorts each session's rows, spilling to disk as needed, and
-    nothing is gathered into a single value.
+    The long form of :func:`session_products`. Rows are numbered within each hour
+    of a session and moved on by the number of rows in its earlier hours, so no
+    task sorts the whole of a long session.
     """
-    order = Window.partitionBy("user_session").orderBy("event_time", "product_id")
-    return (
-        events.where(F.col("user_session").isNotNull() & F.col("product_id").isNotNull())
-        .select("user_session", "event_time", "product_id")
-        .withColumn("position", F.row_number().over(order))
-        .select("user_session", "position", "product_id")
+    hour = F.coalesce(F.floor(epoch_seconds() / 3600), F.lit(-(2**62)))  # rows without a time come first
+    touched = events.where(F.col("user_session").isNotNull() & F.col("product_id").isNotNull()).select(
+        "user_session", "event_time", "product_id", hour.alias("hour")
     )
+    earlier = Window.partitionBy("user_session").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = touched.groupBy("user_session", "hour").agg(rows().alias("n"))
+    hours = hours.select("user_session", "hour", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("user_session", "hour").orderBy("event_time", "product_id"))
+    numbered = touched.withColumn("within", within).join(hours, ["user_session", "hour"])
+    return numbered.select("user_session", (F.col("before") + F.col("within")).cast("int").alias("position"), "product_id")
 
 
 #: Funnel stages from deepest to shallowest; a session's stage is the deepest it reached.

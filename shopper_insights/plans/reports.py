@@ -2,9 +2,9 @@
 
 Each report adds ``period`` (the UTC ``yyyy-MM`` of the event, so late rows
 count in the month they happened) and runs its operators with
-``by=["period"]``; every table is written partitioned by period with dynamic
-partition overwrite, so rerunning replaces exactly the months present in the
-input. The returned summary is computed from what was written.
+``by=["period"]``; every table is written partitioned by period, and rerunning
+replaces exactly the months present in the input, also in tables that no longer
+have rows for them. The returned summary is computed from what was written.
 """
 
 from __future__ import annotations
@@ -20,20 +20,19 @@ from ..operators import clustering, cleaning, conversion, filters, prices, produ
 from ..operators.filters import with_period
 from ..schema import CART, PURCHASE, VIEW
 from ..session import checkpointed
-from ..sources.sinks import read_written, stored, write_partitioned, write_table
+from ..sources.sinks import kept, read_written, stored, write_partitioned, write_table
 
 BY = ["period"]
 
 
-def _table_counts(events: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def _table_counts(periods: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows each stored table has per period, 0 where a table has none for a period."""
-    periods = with_period(events).select("period").distinct()
     parts = []
     for name, table in tables.items():
         written = table.groupBy("period").agg(F.count(F.lit(1)).alias("n"))
         parts.append(
-            periods.join(written, "period", "left").select(
-                "period", F.lit(name).alias("table_name"), F.coalesce("n", F.lit(0)).cast("bigint").alias("row_count")
+            periods.alias("p").join(written.alias("w"), F.col("p.period").eqNullSafe(F.col("w.period")), "left").select(
+                "p.period", F.lit(name).alias("table_name"), F.coalesce("n", F.lit(0)).cast("bigint").alias("row_count")
             )
         )
     result = parts[0]
@@ -42,8 +41,13 @@ def _table_counts(events: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
     return result
 
 
-def _store_all(tables: Mapping[str, DataFrame], path: str) -> dict[str, DataFrame]:
-    return {name: stored(table, f"{path}/{name}") for name, table in tables.items()}
+def _periods(dated: DataFrame) -> DataFrame:
+    """The periods a report covers, found once."""
+    return checkpointed(dated.select("period").distinct())
+
+
+def _store_all(tables: Mapping[str, DataFrame], path: str, periods: DataFrame) -> dict[str, DataFrame]:
+    return {name: stored(table, f"{path}/{name}", covers=periods) for name, table in tables.items()}
 
 
 def conversion_summary(dated: DataFrame) -> DataFrame:
@@ -93,7 +97,8 @@ def conversion_report(events: DataFrame, path: str) -> DataFrame:
         .agg(F.sum("spent").cast("double").alias("revenue"))
         .select("period", "category_id", F.lit(PURCHASE).alias("event_type"), "revenue"),
     }
-    return _table_counts(events, _store_all(tables, path))
+    periods = _periods(summary)
+    return _table_counts(periods, _store_all(tables, path, periods))
 
 
 def spend_report(events: DataFrame, path: str, medium: float = 500, high: float = 1000) -> DataFrame:
@@ -103,36 +108,49 @@ def spend_report(events: DataFrame, path: str, medium: float = 500, high: float
     per-buyer aggregation runs once.
     """
     dated = with_period(events)
-    tiers = stored(segments.spend_segments(dated, medium, high, BY), f"{path}/spend_segments")
+    periods = _periods(dated)
+    tiers = stored(segments.spend_segments(dated, medium, high, BY), f"{path}/spend_segments", covers=periods)
     tables = {
-        "spend_segments": tiers,
-        "spend_segment_summary": stored(segments.spend_segment_summary(tiers, BY, ordered=False), f"{path}/spend_segment_summary"),
-        "brand_revenue": stored(segments.brand_revenue(dated, BY, ordered=False), f"{path}/brand_revenue"),
+        "spend_segment_summary": segments.spend_segment_summary(tiers, BY, ordered=False),
+        "brand_revenue": segments.brand_revenue(dated, BY, ordered=False),
     }
-    return _table_counts(events, tables)
+    return _table_counts(periods, {"spend_segments": tiers, **_store_all(tables, path, periods)})
 
 
 def loyalty_report(events: DataFrame, path: str) -> DataFrame:
     """Each buyer's loyalty class per month (written) and the class counts (written and returned)."""
-    buyers = stored(segments.loyalty_segments(with_period(events), BY), f"{path}/loyalty_segments")
-    summary = stored(segments.loyalty_summary(buyers, BY), f"{path}/loyalty_summary")
-    return summary.select("period", "customer_type", "customer_count")
+    dated = with_period(events)
+    periods = _periods(dated)
+    buyers = stored(segments.loyalty_segments(dated, BY), f"{path}/loyalty_segments", covers=periods)
+    summary = stored(segments.loyalty_summary(buyers, BY), f"{path}/loyalty_summary", covers=periods)
+    return _of_periods(summary, periods).select("period", "customer_type", "customer_count")
+
+
+def _of_periods(table: DataFrame, periods: DataFrame) -> DataFrame:
+    """Rows of the periods that a run covers; the stored table may hold others of earlier runs."""
+    return table.alias("t").join(periods.alias("p"), F.col("t.period").eqNullSafe(F.col("p.period")), "left_semi")
 
 
 def _timing_report(events: DataFrame, path: str, event_type: str) -> DataFrame:
     """Hour and day histograms per period, both regrouped from one (period, hour, day) count."""
-    counts = (
-        filters.of_type(with_period(events), event_type)
-        .where(F.col("event_time").isNotNull())
-        .groupBy("period", utc_hour().alias("hour"), utc_day_of_month().alias("day"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    hours = counts.groupBy("period", "hour").agg(F.sum("n").alias("count"))
-    days = counts.groupBy("period", "day").agg(F.sum("n").alias("count"))
-    hours, days = stored(hours, f"{path}/by_hour"), stored(days, f"{path}/by_day")
+    dated = with_period(events)
+    counts = _hour_and_day_counts(filters.of_type(dated, event_type).where(F.col("event_time").isNotNull()))
+    periods = _periods(dated)
+    written = _store_all(_histograms(counts), path, periods)
+    hours, days = (_of_periods(written[name], periods) for name in ("by_hour", "by_day"))
     return timing.timing_table(hours, days, BY).select("period", "kind", "bucket", "count")
 
 
+def _hour_and_day_counts(dated: DataFrame) -> DataFrame:
+    """Rows per period, hour and day: a small table, computed once for both histograms."""
+    keys = ["period", utc_hour().alias("hour"), utc_day_of_month().alias("day")]
+    return checkpointed(dated.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
+
+
+def _histograms(counts: DataFrame) -> dict[str, DataFrame]:
+    return {f"by_{part}": counts.groupBy("period", part).agg(F.sum("n").alias("count")) for part in ("hour", "day")}
+
+
 def purchase_timing_report(events: DataFrame, path: str) -> DataFrame:
     """Purchases per UTC hour of day and per day of month, for every month."""
     return _timing_report(events, path, "purchase")
@@ -150,18 +168,10 @@ def lowest_price_timing_report(events: DataFrame, path: str, top: int = 10) -> D
     histograms regroup.
     """
     dated = with_period(events)
-    counts = (
-        prices.lowest_price_events(dated, BY)
-        .groupBy("period", utc_hour().alias("hour"), utc_day_of_month().alias("day"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    tables = {
-        "by_hour": counts.groupBy("period", "hour").agg(F.sum("n").alias("count")),
-        "by_day": counts.groupBy("period", "day").agg(F.sum("n").alias("count")),
-        "top_categories": products.top_categories(dated, top, BY),
-    }
-    written = _store_all(tables, path)
-    hours, days, categories = written["by_hour"], written["by_day"], written["top_categories"]
+    periods = _periods(dated)
+    counts = _hour_and_day_counts(prices.lowest_price_events(dated, BY))
+    written = _store_all({**_histograms(counts), "top_categories": products.top_categories(dated, top, BY)}, path, periods)
+    hours, days, categories = (_of_periods(written[name], periods) for name in ("by_hour", "by_day", "top_categories"))
     return (
         hours.select("period", F.lit("hour").alias("kind"), F.col("hour").cast("string").alias("bucket"), "count")
         .unionByName(days.select("period", F.lit("day").alias("kind"), F.col("day").cast("string").alias("bucket"), "count"))
@@ -176,14 +186,14 @@ def lowest_price_timing_report(events: DataFrame, path: str, top: int = 10) -> D
 
 def category_brand_funnel_report(events: DataFrame, path: str) -> DataFrame:
     """The category and brand funnel of each month, written as one CSV dataset per month."""
-    funnel = conversion.category_brand_funnel(with_period(events), BY)
+    funnel = checkpointed(conversion.category_brand_funnel(with_period(events), BY))
     write_partitioned(funnel, path, by=BY, fmt="csv")
     return funnel
 
 
 def price_band_report(events: DataFrame, path: str) -> DataFrame:
     """Per month: each user's events in each price band (against that month's category maxima) and preferred band."""
-    bands = prices.preferred_price_band(prices.user_price_bands(with_period(events), by=BY))
+    bands = kept(prices.preferred_price_band(prices.user_price_bands(with_period(events), by=BY)), "price_band_report")
     write_partitioned(bands, path, by=BY, fmt="csv")
     return bands
 

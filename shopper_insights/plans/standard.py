@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import clustering, cleaning, conversion, features, filters, prices, products, scorecards, segments, sessions, timing
-from ..schema import DISCOUNT_PURCHASE, PURCHASE
+from ..schema import DISCOUNT_PURCHASE, EVENT_COLUMNS, PURCHASE
 from ..sources import conform, history, lines
 from ..session import fresh_folder
 from ..sources.sinks import read_written
@@ -76,7 +76,9 @@ def parse_event_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_event_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return lines.parse_event_lines(event_lines(spark, folder))
+    """The event table that the valid lines were written to; the others go to a quarantine beside it."""
+    run = fresh_folder(spark, "parse_event_lines")
+    return jobs.ingest_event_lines(event_lines(spark, folder), f"{run}/events", f"{run}/quarantine").drop("period")
 
 
 def quarantine_event_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,6 +327,10 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return segments.cohort_retention(shop_events(spark, folder))
 
 
+def crawler_users(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.crawler_users(shop_events(spark, folder))
+
+
 def top_traffic_users(spark: SparkSession, folder: str) -> DataFrame:
     return segments.top_traffic_users(shop_events(spark, folder))
 
@@ -380,12 +386,13 @@ def kmeans_elbow_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_events(spark: SparkSession, folder: str) -> DataFrame:
-    return clustering.cluster_events(shop_events(spark, folder))
+    run = fresh_folder(spark, "cluster_events")
+    return jobs.cluster_events(shop_events(spark, folder), f"{run}/model", f"{run}/scored")
 
 
 def silhouette_score(spark: SparkSession, folder: str) -> DataFrame:
     fitted = clustering.fit_event_clusters(shop_events(spark, folder))
-    return spark.createDataFrame([(clustering.silhouette(fitted.scored),)], "silhouette double")
+    return spark.createDataFrame([(clustering.held_out_silhouette(fitted),)], "silhouette double")
 
 
 def held_out_wssse(spark: SparkSession, folder: str) -> DataFrame:
@@ -454,6 +461,15 @@ def ingest_event_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def monthly_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly figures of the archive and the current events, after the newest file of lines has arrived."""
+    known = history.union_events(
+        conform.conform_archive_events(archive_events(spark, folder)), shop_events(spark, folder).select(*EVENT_COLUMNS)
+    )
+    arrived = lines.parse_event_lines(event_lines(spark, folder))
+    return jobs.refresh_monthly_figures(known, arrived, fresh_folder(spark, "monthly_figures"))
+
+
 def event_cluster_job(spark: SparkSession, folder: str) -> DataFrame:
     run = fresh_folder(spark, "event_clusters")
     return jobs.event_cluster_job(shop_events(spark, folder), f"{run}/model", f"{run}/scored")

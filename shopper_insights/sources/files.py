@@ -1,4 +1,8 @@
-"""Delivered event files: comma-separated with a header, one file per month named ``YYYY-Mon.csv``."""
+"""Delivered event files: comma-separated with a header, one file per month named ``YYYY-Mon.csv``.
+
+A quote inside a text is doubled. An empty field is NULL, an empty text stands in quotes. Texts may hold line breaks
+if the reader is told so (``multi_line``); each file, or part of a file, is then read by one task.
+"""
 
 from __future__ import annotations
 
@@ -15,19 +19,30 @@ from .conform import conform_events
 FILE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss z"
 
 
+#: Stands for an empty field while reading, so that NULL and empty text stay apart; no text is equal to it.
+EMPTY_FIELD = "\0"
+
+
 def _reader(spark: SparkSession):
-    return spark.read.option("header", True).option("timestampFormat", FILE_TIMESTAMP_FORMAT)
+    reader = spark.read.option("header", True).option("timestampFormat", FILE_TIMESTAMP_FORMAT)
+    return reader.option("escape", '"').option("nullValue", EMPTY_FIELD)
 
 
-def read_events(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_events(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:
     """Event files with the fixed schema; a field that does not fit its type reads as NULL."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return _reader(spark).schema(EVENT_SCHEMA).option("mode", "PERMISSIVE").csv(paths)
+    return _reader(spark).schema(EVENT_SCHEMA).option("mode", "PERMISSIVE").option("multiLine", multi_line).csv(paths)
+
 
+def read_event_files(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:
+    """Many monthly files (a list or a glob) as one table, with the name of each row's file.
 
-def read_event_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Many monthly files (a list or a glob) as one table, with the name of each row's file."""
-    return read_events(spark, paths).withColumn("source_file", F.col("_metadata.file_name"))
+    A file may be stored as a folder of parts, which then has the file's name.
+    """
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    named = F.regexp_extract(path, r"([^/]+\.csv)(/[^/]+)?$", 1)
+    name = F.when(named != "", named).otherwise(F.substring_index(path, "/", -1))
+    return read_events(spark, paths, multi_line).withColumn("source_file", name)
 
 
 def read_events_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -39,7 +54,7 @@ def read_events_inferred(spark: SparkSession, paths: str | Sequence[str]) -> Dat
 def read_events_raw(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Event files with every field as text, as written."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.option("header", True).csv(paths)
+    return spark.read.option("header", True).option("escape", '"').option("nullValue", EMPTY_FIELD).csv(paths)
 
 
 def with_source_period(events: DataFrame, file_column: str = "source_file") -> DataFrame:

@@ -1,20 +1,22 @@
 """Writing result tables.
 
-Partitioned writes replace only the partitions present in the new data
-(dynamic partition overwrite), so rerunning a month rewrites that month and
-leaves the others alone. Spark's commit protocol stages files and moves them
-into place at job commit, so a stopped write leaves the previous partition
-intact and a rerun converges to the same table.
+Partitioned writes replace only the partitions they cover (dynamic partition
+overwrite), so rerunning a month rewrites that month and leaves the others
+alone. A covered partition without new rows is emptied. A write that is stopped
+while it commits can leave covered partitions empty; a rerun fills them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import fresh_folder
+
 #: CSV options that keep text exactly as it is (Spark's writer trims spaces unless told not to).
 EXACT_CSV = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -33,12 +35,37 @@ def write_partitioned(
     writer.format(fmt).save(path)
 
 
-def stored(df: DataFrame, path: str, by: Sequence[str] = ("period",), fmt: str = "parquet") -> DataFrame:
+def empty_partitions(path: str, covers: DataFrame, schema: T.StructType, by: Sequence[str], fmt: str = "parquet") -> None:
+    """Replace every stored partition that a row of ``covers`` names by an empty one.
+
+    ``covers`` has some or all of the text columns ``by``. Only names of partitions reach the driver.
+    """
+    spark = covers.sparkSession
+    try:
+        held = read_written(spark, path, fmt, schema).select(*by).distinct()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return
+    covers = covers.distinct().alias("covers")
+    same = [F.col(f"held.{c}").eqNullSafe(F.col(f"covers.{c}")) for c in covers.columns]
+    nothing = spark.createDataFrame([], T.StructType([field for field in schema if field.name not in by]))
+    for row in held.alias("held").join(covers, same, "left_semi").collect():
+        names = ["__HIVE_DEFAULT_PARTITION__" if value is None else value for value in row]
+        write_table(nothing, "/".join([path.rstrip("/"), *(f"{c}={name}" for c, name in zip(by, names))]), fmt)
+
+
+def stored(
+    df: DataFrame, path: str, by: Sequence[str] = ("period",), fmt: str = "parquet", covers: DataFrame | None = None
+) -> DataFrame:
     """Write ``df`` partitioned by ``by`` (replacing those partitions) and return it as stored.
 
-    It is read back with the schema it was written with, so an empty result
-    reads as an empty table instead of a folder with nothing to infer from.
+    Partitions named by ``covers`` are replaced too where ``df`` has no rows for
+    them. The table is read back with the schema it was written with, so an empty
+    result reads as an empty table instead of a folder with nothing to infer from.
     """
+    if covers is not None:
+        empty_partitions(path, covers, df.schema, by, fmt)
     write_partitioned(df, path, by=by, fmt=fmt)
     return read_written(df.sparkSession, path, fmt=fmt, schema=df.schema)
 
@@ -64,6 +91,16 @@ def write_report(tables: Mapping[str, DataFrame], path: str, by: Sequence[str] =
         write_partitioned(table, f"{path.rstrip('/')}/{name}", by=by, fmt=fmt)
 
 
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder on shared storage and read from there.
+
+    It is computed once, survives lost executors, and the planner knows its size.
+    """
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return read_written(df.sparkSession, path, schema=df.schema)
+
+
 def read_written(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
     """Read back a dataset written by this module."""
     reader = spark.read.format(fmt)

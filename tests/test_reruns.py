@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from shopper_insights.functions.measures import exact_sum
-from shopper_insights.operators.clustering import cluster_users
-from shopper_insights.plans import jobs, standard
-from shopper_insights.sources.tables import event_lines, shop_events
+from shopper_insights.operators.clustering import cluster_users, kmeans_elbow_search
+from shopper_insights.operators.scorecards import monthly_kpis
+from shopper_insights.plans import jobs, reports, standard
+from shopper_insights.sources.history import event_history
+from shopper_insights.sources.tables import archive_events, event_lines, shop_events
 
 from .conftest import data_folder, normal_rows
 
@@ -72,3 +76,53 @@ def test_totals_beyond_one_long_are_exact(spark, ansi):
         assert prices.agg(exact_sum("price")).first()[0] == 30_000 * 9e10 - 0.75
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_reports_drop_what_a_month_no_longer_has(spark, scratch):
+    events = shop_events(spark, data_folder("sf0.001"))
+    reports.spend_report(events, scratch)
+    unsold = events.where("month(event_time) = 12 and event_type != 'purchase'")
+    again = {r["table_name"]: r["row_count"] for r in reports.spend_report(unsold, scratch).collect()}
+    assert again == {"spend_segments": 0, "spend_segment_summary": 0, "brand_revenue": 0}
+    assert spark.read.parquet(f"{scratch}/brand_revenue").where("period != '2023-12'").count() > 0
+
+
+def test_files_load_one_by_one(spark, scratch):
+    events = shop_events(spark, data_folder("sf0.001"))
+    for (name,) in events.select("source_file").distinct().collect() * 2:
+        jobs.load_event_files(events.where(F.col("source_file") == name), f"{scratch}/events")
+    table = spark.read.parquet(f"{scratch}/events").select(*events.columns)
+    assert table.exceptAll(events).count() == events.exceptAll(table).count() == 0
+
+
+def test_events_of_one_kind_form_one_cluster(spark, scratch):
+    events = shop_events(spark, data_folder("sf0.001")).withColumns({"brand": F.lit("a"), "category_code": F.lit("b")})
+    measures = jobs.event_cluster_job(events, f"{scratch}/model", f"{scratch}/scored").first()
+    assert measures["silhouette"] is None and measures["wssse"] == 0
+
+
+def test_scored_events_are_written_and_the_model_scores_alike(spark, scratch):
+    events = shop_events(spark, data_folder("sf0.001"))
+    scored = jobs.cluster_events(events, f"{scratch}/model", f"{scratch}/scored")
+    written = spark.read.option("header", True).csv(f"{scratch}/scored")
+    assert written.count() == scored.count() and "scaled_features" in written.columns
+    loaded = PipelineModel.load(f"{scratch}/model").transform(scored.drop("cluster")).select(*scored.columns)
+    assert loaded.exceptAll(scored).count() == 0
+    with pytest.raises(AnalysisException):
+        jobs.cluster_events(events, f"{scratch}/model", f"{scratch}/scored")
+
+
+def test_elbow_search_with_three_users(spark):
+    events = shop_events(spark, data_folder("sf0.001"))
+    users = [r[0] for r in events.where("user_id is not null").select("user_id").distinct().orderBy("user_id").take(3)]
+    found = kmeans_elbow_search(events.where(F.col("user_id").isin(users)), ks=[2, 5]).collect()
+    assert all(r["clusters"] <= 3 for r in found)
+
+
+def test_refreshed_figures_equal_those_computed_afresh(spark, scratch):
+    folder = data_folder("sf0.001")
+    events = event_history(archive_events(spark, folder), shop_events(spark, folder), event_lines(spark, folder))
+    figures = standard.monthly_refresh_job(spark, folder)
+    assert normal_rows(figures.drop("refreshed").select(*monthly_kpis(events).columns).collect()) == normal_rows(monthly_kpis(events).collect())
+    touched = {r[0] for r in events.where("origin = 'lines'").select("period").distinct().collect()}
+    assert {r["period"] for r in figures.where("refreshed").collect()} == touched
