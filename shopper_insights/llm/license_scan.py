@@ -12,8 +12,6 @@ from shopper_insights.llm.texts import documents, map_texts
 
 #: Lower-cases A to Z and turns every ASCII character but letters and digits into a space.
 AS_WORDS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256)).lower()
-#: A text without any of these holds no signature.
-HINTS = (b"licen", b"reserved", b"permi", b"redistribution", b"public domain", b"proprietary", b"unauthorized", b"spdx")
 PHRASES = {"mit": ("mit", "license"), "apache": ("apache", "license"), "gpl": ("general", "public", "license")}
 FIELDS = [
     ("n_words", "long"),
@@ -29,20 +27,20 @@ FIELDS = [
 
 @functools.cache
 def rules_by_keyword() -> ahocorasick.Automaton:
-    """Finds the rules worth running: those whose keyword is in the text."""
+    """Finds the rules worth running: those whose keyword begins a word of the text."""
     groups: dict[str, list[Rule]] = {}
     for rule in signatures():
         groups.setdefault(rule.keyword, []).append(rule)
     automaton = ahocorasick.Automaton()
     for keyword, rules in groups.items():
-        automaton.add_word(keyword, (keyword, rules))
+        automaton.add_word(" " + keyword, (keyword, rules))
     automaton.make_automaton()
     return automaton
 
 
 def detect(text: str) -> list[tuple[Rule, int, int]]:
     """Detections that stand: of overlapping ones, a rule of higher priority or a longer match suppresses what it contains."""
-    rules = {keyword: rules for _, (keyword, rules) in rules_by_keyword().iter(text)}
+    rules = {keyword: rules for _, (keyword, rules) in rules_by_keyword().iter(" " + text)}
     found = [(rule, m.start(), m.end()) for group in rules.values() for rule in group for m in rule.pattern.finditer(text)]
     kept: list[tuple[Rule, int, int]] = []
     reach = -1
@@ -57,10 +55,8 @@ def scan(text: bytes | None) -> dict:
     """The columns of ``FIELDS`` for one text."""
     words = (text or b"").translate(AS_WORDS).split()
     out = {"n_words": len(words), "n_base": 0, "first_word": None, "last_word": None, "base_labels": "", "labels": "", "score": 0.0, "detections": []}
-    plain = b" ".join(words)
-    if not any(hint in plain for hint in HINTS):
-        return out
-    names = [w.decode() for w in words]
+    plain = b" ".join(words).decode()
+    names = [w.decode() for w in words] if b"license" in words else []
     places = {label: [] for label in PHRASES}
     for i, word in enumerate(names):
         if word == "license":
@@ -70,7 +66,6 @@ def scan(text: bytes | None) -> dict:
                     places[label].append(first)
     base = {label for label, at in places.items() if at}
     starts = sorted(i for at in places.values() for i in at)
-    plain = " ".join(names)
     before, at = 0, 0
     for rule, start, end in detect(plain):
         before += plain.count(" ", at, start)

@@ -114,6 +114,18 @@ def test_licences():
     assert license_scan.scan(None)["labels"] == "" and license_scan.scan(b"mit der Lizenz")["score"] == 0
 
 
+@pytest.mark.parametrize(
+    "text, labels",
+    [
+        ("Released under the GPL v3.", "gpl-3.0"),
+        ("Distributed under CC BY-SA 4.0", "cc-by-sa"),
+        ("https://creativecommons.org/publicdomain/zero/1.0/", "cc0"),
+    ],
+)
+def test_licences_named_in_few_words(text, labels):
+    assert license_scan.scan(text.encode())["labels"] == labels
+
+
 def test_fingerprints_of_edits(spark):
     texts = {i: f"line {i} of a text\n" * (i % 4) + " ".join(f"word {i * j} and {j}" for j in range(3 * i)) for i in range(30)}
     rows = fingerprints.compare_with_next(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
