@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from shopper_insights.llm import byte_pairs, fingerprints, license_scan, packing, quality_rules
+from shopper_insights.llm import byte_pairs, fingerprints, license_rules, license_scan, packing, quality_rules
 
 SPACE = r"[^\x20\x09-\x0D]+"
 
@@ -114,12 +114,47 @@ def test_licences():
     assert license_scan.scan(None)["labels"] == "" and license_scan.scan(b"mit der Lizenz")["score"] == 0
 
 
+def wordings(parts) -> set[str]:
+    """All texts that a parsed pattern of plain words, choices and optional parts matches."""
+    found = {""}
+    for kind, value in parts:
+        name = str(kind)
+        if name == "LITERAL":
+            more = {chr(value)}
+        elif name == "IN":
+            more = {chr(c) for k, v in value for c in ([v] if str(k) == "LITERAL" else range(v[0], v[1] + 1))}
+        elif name == "BRANCH":
+            more = set().union(*map(wordings, value[1]))
+        elif name == "SUBPATTERN":
+            more = wordings(value[-1])
+        else:
+            assert name == "MAX_REPEAT" and value[:2] == (0, 1)
+            more = {""} | wordings(value[2])
+        found = {a + b for a in found for b in more}
+    return found
+
+
+def test_every_licence_name_is_found():
+    rows = [[part.strip() for part in line.split(" | ", 2)] for line in license_rules.NAMES.strip().splitlines()]
+    names = [(label, keyword, name) for label, keyword, pattern in rows for name in wordings(re._parser.parse(pattern))]
+    notices = [(label, keyword, text) for label, keyword, pattern, _ in license_rules.NOTICES for text in wordings(re._parser.parse(pattern))]
+    for label, keyword, text in names + notices:
+        assert f" {keyword}" in f" {text}", label
+    for text in [f"released under the {name}" for _, _, name in names] + [text for _, _, text in notices]:
+        assert license_scan.scan(text.encode())["detections"], text
+
+
 @pytest.mark.parametrize(
     "text, labels",
     [
         ("Released under the GPL v3.", "gpl-3.0"),
         ("Distributed under CC BY-SA 4.0", "cc-by-sa"),
         ("https://creativecommons.org/publicdomain/zero/1.0/", "cc0"),
+        ("Expat license", "mit"),
+        ("PSF license", "python"),
+        ("Internet Systems Consortium license", "isc"),
+        ("Library General Public License", "gpl,lgpl"),
+        ("Unauthorized copying of this file is not allowed", "proprietary"),
     ],
 )
 def test_licences_named_in_few_words(text, labels):
