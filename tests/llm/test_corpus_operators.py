@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shopper_insights.llm import language_id, passages, quality_classifier, simhash, toxicity
@@ -78,6 +79,18 @@ def test_planted_passages_stay_once(spark):
     assert passages.repeated_passages(docs.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("changed", ["own", "other"])
+def test_a_passage_with_a_changed_middle_is_one(changed):
+    pick = random.Random(8)
+    passage, more = words(pick, "abcdefghij", 90), words(pick, "abcdefghij", 47)
+    edited = passage[:45] + more[:7] + passage[45:]
+    own, other = (edited, passage) if changed == "own" else (passage, edited)
+    own = more[7:27] + own + more[27:]
+    row = {"doc": [1], "doc_id": [1], "other_id": [2], "start": [0], "own": [" ".join(own).encode()], "other": [" ".join(other).encode()]}
+    found = [r for batch in passages.verify(iter([pa.RecordBatch.from_pydict(row)])) for r in batch.to_pylist()]
+    assert [" ".join(own).encode()[r["start"] : r["end"]] for r in found] == [" ".join(own[20:-20]).encode()]
+
+
 def test_models_learn_from_labels():
     pick = random.Random(6)
     plain = [" ".join(words(pick, "abcdefgh", 80)) for _ in range(200)]
