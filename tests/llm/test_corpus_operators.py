@@ -79,6 +79,22 @@ def test_planted_passages_stay_once(spark):
     assert passages.repeated_passages(docs.limit(0)).collect() == []
 
 
+def test_edited_passages_are_found(spark):
+    pick = random.Random(10)
+    some = lambda n: words(pick, "abcdefghij", n)
+    rows = []
+    for i in range(400):
+        passage = some(100)
+        edited = list(passage)
+        for place in (25, 50, 75):
+            edited[place] = "changed"
+        shingles = [{tuple(p[j : j + 5]) for j in range(96)} for p in (passage, edited)]
+        assert len(shingles[0] & shingles[1]) >= 0.8 * 96
+        rows += [(2 * i, " ".join(some(50) + passage + some(50))), (2 * i + 1, " ".join(some(50) + edited + some(50)))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len({r["doc_id"] // 2 for r in found}) >= 0.99 * 400
+
+
 @pytest.mark.parametrize("changed", ["own", "other"])
 def test_a_passage_with_a_changed_middle_is_one(changed):
     pick = random.Random(8)
