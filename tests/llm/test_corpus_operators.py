@@ -84,12 +84,12 @@ def test_edited_passages_are_found(spark):
     some = lambda n: words(pick, "abcdefghij", n)
     rows = []
     for i in range(400):
-        passage = some(100)
+        passage = some(52)
         edited = list(passage)
-        for place in (25, 50, 75):
+        for place in (24, 28):
             edited[place] = "changed"
-        shingles = [{tuple(p[j : j + 5]) for j in range(96)} for p in (passage, edited)]
-        assert len(shingles[0] & shingles[1]) >= 0.8 * 96
+        shingles = [{tuple(p[j : j + 5]) for j in range(48)} for p in (passage, edited)]
+        assert len(shingles[0] & shingles[1]) >= 0.8 * 48
         rows += [(2 * i, " ".join(some(50) + passage + some(50))), (2 * i + 1, " ".join(some(50) + edited + some(50)))]
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert len({r["doc_id"] // 2 for r in found}) >= 0.99 * 400
