@@ -5,7 +5,8 @@ from __future__ import annotations
 import functools
 import os
 import re
-from itertools import accumulate
+from array import array
+from itertools import accumulate, count
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +22,13 @@ from shopper_insights.llm.texts import documents, map_texts, stored
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: Stretches of text whose alignment a task remembers at a time.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Token pairs with more than this fraction of all links are broadcast. There can't be more of them than this number.
 FREQUENT_PAIRS = 1_000_000
 
-#: Neither tokenizer has a token that reaches over the start of a single space between two other characters.
-STRETCH = re.compile(r"(?<=\S)(?= \S)")
+#: Places that no token of either vocabulary reaches over: before a single space, before a line end, and between a letter
+#: and a mark. Between two of them a stretch of text always has the same tokens.
+STRETCH = re.compile(r"(?<=\S)(?= \S|\n)|(?<=[A-Za-z])(?=[.,;:!?])")
 
 
 class Aligned(NamedTuple):
@@ -35,7 +37,7 @@ class Aligned(NamedTuple):
     n_a: int
     n_b: int
     n_groups: int
-    groups: bytes
+    groups: str
     links: bytes
 
 
@@ -45,17 +47,34 @@ def align(a: list[int], a_sizes: list[int], b: list[int], b_sizes: list[int]) ->
     Offsets at which a token of both lists ends cut the lists into groups. Two tokens are linked if they share a byte,
     which they can only within a group.
     """
-    a_ends, b_ends = list(accumulate(a_sizes)), list(accumulate(b_sizes))
-    a_index, b_index = {end: i for i, end in enumerate(a_ends, 1)}, {end: j for j, end in enumerate(b_ends, 1)}
-    groups, links = [], []
+    a_index, b_index = dict(zip(accumulate(a_sizes), count(1))), dict(zip(accumulate(b_sizes), count(1)))
+    groups, links = [], array("i")
     i = j = 0
     for end in sorted(a_index.keys() & b_index.keys()):
         past_i, past_j = a_index[end], b_index[end]
-        groups.append(",".join(map(str, a[i:past_i])) + "|" + ",".join(map(str, b[j:past_j])))
-        while i < past_i:
-            links += a[i], b[j]
-            i, j = i + (a_ends[i] <= b_ends[j]), j + (b_ends[j] <= a_ends[i])
-    return Aligned(len(a), len(b), len(groups), ";".join(groups).encode(), np.array(links, np.int32).tobytes())
+        if past_i - i == past_j - j == 1:
+            groups.append(f"{a[i]}|{b[j]}")
+            links.extend((a[i], b[j]))
+        else:
+            groups.append(",".join(map(str, a[i:past_i])) + "|" + ",".join(map(str, b[j:past_j])))
+            links.extend(linked(a[i:past_i], a_sizes[i:past_i], b[j:past_j], b_sizes[j:past_j]))
+        i, j = past_i, past_j
+    return Aligned(len(a), len(b), len(groups), ";".join(groups), links.tobytes())
+
+
+def linked(a: list[int], a_sizes: list[int], b: list[int], b_sizes: list[int]) -> list[int]:
+    """All pairs of overlapping tokens of one group, one id after the other."""
+    pairs, i, j, ahead = [], 0, 0, a_sizes[0] - b_sizes[0]
+    while True:
+        pairs += a[i], b[j]
+        if ahead <= 0:
+            i += 1
+            if i == len(a):
+                return pairs
+            ahead += a_sizes[i]
+        else:
+            j += 1
+            ahead -= b_sizes[j]
 
 
 def byte_letters() -> dict[str, int]:
@@ -82,8 +101,11 @@ def aligner(byte_vocabulary: str, piece_vocabulary: str):
 
     def learn(new: list[str]) -> None:
         encoded = first.encode_batch_fast(new, add_special_tokens=False)
-        for text, a, b in zip(new, (e.ids for e in encoded), second.encode([s[1:] for s in new], num_threads=1)):
-            one, two = [a_bytes.get(i, b"") for i in a], [b_bytes[i] for i in b]
+        # Pieces are made of a space and the text. A stretch without one follows a letter instead, whose piece is dropped.
+        pieces = second.encode([s[1:] if s[0] == " " else "a" + s for s in new], num_threads=1)
+        for text, a, b in zip(new, (e.ids for e in encoded), pieces):
+            b = b if text[0] == " " else b[1:]
+            one, two = [a_bytes[i] for i in a], [b_bytes[i] for i in b]
             same = b"".join(one) == b"".join(two) == text.encode()
             seen[text] = align(a, list(map(len, one)), b, list(map(len, two))) if same else None
 
@@ -122,7 +144,7 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, c
             rows = [list(zip(*text)) or [(), (), (), (), ()] for text in aligned(texts)]
             links = [np.frombuffer(b"".join(row[4]), np.int32) for row in rows]
             counts = {name: [sum(row[i]) for row in rows] for i, name in enumerate(("n_a", "n_b", "n_groups"))}
-            groups = [b";".join(row[3]).decode() for row in rows]
+            groups = [";".join(row[3]) for row in rows]
             return None, counts | {"groups": groups, "link_a": [x[::2] for x in links], "link_b": [x[1::2] for x in links]}
 
         return annotate

@@ -105,7 +105,7 @@ def plain_alignment(texts: list, vocabularies: list[str]) -> list[tuple]:
 
 def test_alignment_equals_comparing_all_tokens(spark, vocabularies):
     pick = random.Random(3)
-    letters = ["a", "e", "t", "s", " ", " ", "  ", "\n", "\t", "é", "日", "😀", "'s", "-", "==", "▁", "\xa0", "\x1c", "᠎", "<s>", "<|endoftext|>", "12", "the", " of", "\x00"]
+    letters = ["a", "e", "t", "s", " ", " ", "  ", "\n", "\t", "é", "日", "😀", "'s", "-", "==", "▁", "\xa0", "\x1c", "᠎", "<s>", "<|endoftext|>", "12", "the", " of", "\x00", ". ", ",", "!", ".\n", "²", "²."]
     texts = [None, "", " ", "▁", "</s> <0x41>", "a" * 3000, *("".join(pick.choices(letters, k=pick.randint(1, 25))) for _ in range(700))]
     texts += texts[:40]
     rows = [(i // 2, t, 1, 2) for i, t in enumerate(texts)]
