@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import functools
+import hashlib
 import os
 import re
 from array import array
+from collections.abc import Callable
 from itertools import accumulate, count
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql import Window
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -22,7 +22,7 @@ from shopper_insights.llm.texts import documents, map_texts, stored
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: Stretches of text whose alignment a task remembers at a time.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 #: Token pairs with more than this fraction of all links are broadcast. There can't be more of them than this number.
 FREQUENT_PAIRS = 1_000_000
 
@@ -126,12 +126,16 @@ def aligner(byte_vocabulary: str, piece_vocabulary: str):
 FIELDS = [("n_a", "long"), ("n_b", "long"), ("n_groups", "long"), ("groups", "string"), ("link_a", "array<int>"), ("link_b", "array<int>")]
 
 
-def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, carry: list[str] | tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def align_tokens(
+    docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, carry: list[str] | tuple[str, ...] = ("doc_id",),
+    report: Callable[[str], str] = str,
+) -> DataFrame:
     """Each text's tokens in a byte-level vocabulary (A) and in one of pieces (B), matched by the bytes they cover.
 
     Both tokenize a space and the text; names of special tokens in a text are plain text. Returns the numbers of
     tokens (``n_a``, ``n_b``) and of groups, the ``groups`` as text (``a1,a2|b1;a3|b2,b3``), and the ids of all pairs
-    of tokens that share a byte (``link_a``, ``link_b``).
+    of tokens that share a byte (``link_a``, ``link_b``). ``report`` may turn the groups' text, which is several times as
+    long as the text itself, into something shorter before it leaves the task.
 
     Null and empty texts have no tokens, nor have texts that a vocabulary doesn't give back byte for byte. Repeated
     rows are aligned once each. An empty table gives an empty result.
@@ -144,7 +148,7 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, c
             rows = [list(zip(*text)) or [(), (), (), (), ()] for text in aligned(texts)]
             links = [np.frombuffer(b"".join(row[4]), np.int32) for row in rows]
             counts = {name: [sum(row[i]) for row in rows] for i, name in enumerate(("n_a", "n_b", "n_groups"))}
-            groups = [";".join(row[3]) for row in rows]
+            groups = [report(";".join(row[3])) for row in rows]
             return None, counts | {"groups": groups, "link_a": [x[::2] for x in links], "link_b": [x[1::2] for x in links]}
 
         return annotate
@@ -180,12 +184,16 @@ def link_support(aligned: DataFrame, row: str, frequent_pairs: int = FREQUENT_PA
     return both.groupBy(row).agg(*(F.sum(name).alias(name) for name in ("n_best", "count_sum")))
 
 
+def sha256(groups: str) -> str:
+    """Digest of a text's groups; none for a text without tokens."""
+    return hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+
+
 def document_token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """How the tokens of every document match between the two vocabularies, and how usual its matches are."""
     vocabularies = [os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name) for name in (BYTE_VOCABULARY, PIECE_VOCABULARY)]
-    aligned = align_tokens(documents(spark, folder), *vocabularies)
-    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
-    kept = stored(aligned.select("*", F.size("link_a").cast("long").alias("n_links"), digest, F.monotonically_increasing_id().alias("row")).drop("groups"), "aligned_tokens")
+    aligned = align_tokens(documents(spark, folder), *vocabularies, report=sha256)
+    kept = stored(aligned.select("*", F.size("link_a").cast("long").alias("n_links"), F.monotonically_increasing_id().alias("row")), "aligned_tokens")
     support = link_support(kept, "row")
-    zero = [F.coalesce(name, F.lit(0)).alias(name) for name in ("n_best", "count_sum")]
-    return kept.join(support, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", "n_links", *zero, "groups_sha256")
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", *(F.coalesce(n, F.lit(0)).alias(n) for n in ("n_best", "count_sum"))]
+    return kept.join(support, "row", "left").select(*columns, F.col("groups").alias("groups_sha256"))
