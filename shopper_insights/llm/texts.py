@@ -27,13 +27,13 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to a new folder on shared storage and read from there.
+def stored(df: DataFrame, name: str, **options: int) -> DataFrame:
+    """``df`` written as Parquet (with writer ``options``) to a new folder on shared storage and read from there.
 
     Later steps, and retries after a lost executor, read the files instead of computing the plan again.
     """
     path = fresh_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

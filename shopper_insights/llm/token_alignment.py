@@ -22,9 +22,11 @@ from shopper_insights.llm.texts import documents, map_texts, stored
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: Stretches of text whose alignment a task remembers at a time.
-REMEMBERED = 150_000
+REMEMBERED = 250_000
 #: Token pairs with more than this fraction of all links are broadcast. There can't be more of them than this number.
 FREQUENT_PAIRS = 1_000_000
+#: Links are written in small row groups, as a writer holds a whole one in memory.
+SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20}
 
 #: Places that no token of either vocabulary reaches over: before a single space, before a line end, and between a letter
 #: and a mark. Between two of them a stretch of text always has the same tokens.
@@ -193,7 +195,7 @@ def document_token_alignment(spark: SparkSession, folder: str, tokenizers: str |
     """How the tokens of every document match between the two vocabularies, and how usual its matches are."""
     vocabularies = [os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name) for name in (BYTE_VOCABULARY, PIECE_VOCABULARY)]
     aligned = align_tokens(documents(spark, folder), *vocabularies, report=sha256)
-    kept = stored(aligned.select("*", F.size("link_a").cast("long").alias("n_links"), F.monotonically_increasing_id().alias("row")), "aligned_tokens")
+    kept = stored(aligned.select("*", F.size("link_a").cast("long").alias("n_links"), F.monotonically_increasing_id().alias("row")), "aligned_tokens", **SMALL_ROW_GROUPS)
     support = link_support(kept, "row")
     columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", *(F.coalesce(n, F.lit(0)).alias(n) for n in ("n_best", "count_sum"))]
     return kept.join(support, "row", "left").select(*columns, F.col("groups").alias("groups_sha256"))
