@@ -57,6 +57,11 @@ def utc_period(ts: str | Column = "event_time") -> Column:
     return F.date_format(utc_date(ts), "yyyy-MM")
 
 
+def month_number(ts: str | Column = "event_time") -> Column:
+    """Consecutive number of the UTC month, 12 * year + month, so that months can be counted back."""
+    return utc_year(ts) * 12 + utc_month(ts)
+
+
 def hour_window_start(ts: str | Column = "event_time") -> Column:
     """Start of the whole UTC hour containing the instant."""
     seconds = epoch_seconds(ts)

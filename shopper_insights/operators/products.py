@@ -34,6 +34,26 @@ def top_products(events: DataFrame, n: int = 10) -> DataFrame:
     return product_interest(events).withColumn("rank", rank).where(F.col("rank") <= n)
 
 
+def also_bought_products(events: DataFrame, n: int = 10, block: int = 1000) -> DataFrame:
+    """For every product the ``n`` others that most of its buyers also bought, ``rank`` 1 first; ties by id.
+
+    ``buyers`` is the number of users who bought both, at any time. A user's products are dealt into parts of about
+    ``block``, and each task pairs one part with another, so a user who bought much of the catalogue is spread over
+    many tasks. Each pair is counted once and then returned in both directions.
+    """
+    bought = of_type(events, PURCHASE).where("user_id is not null and product_id is not null").select("user_id", "product_id").distinct()
+    buyers = bought.groupBy("user_id").agg(rows().alias("products")).where("products > 1")
+    parts = F.floor(F.col("products") / block) + 1
+    dealt = bought.join(buyers, "user_id").select("user_id", "product_id", F.pmod(F.xxhash64("product_id"), parts).alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    one = dealt.select("user_id", F.col("part").alias("first"), F.col("other").alias("second"), F.col("product_id").alias("product"))
+    two = dealt.select("user_id", F.col("other").alias("first"), F.col("part").alias("second"), F.col("product_id").alias("also"))
+    pairs = one.join(two, ["user_id", "first", "second"]).where("product < also").groupBy("product", "also").agg(rows().alias("buyers"))
+    ways = F.explode(F.array(F.struct("product", "also"), F.struct(F.col("also").alias("product"), F.col("product").alias("also")))).alias("way")
+    both = pairs.select(ways, "buyers").select(F.col("way.product").alias("product_id"), F.col("way.also").alias("also_bought_product_id"), "buyers")
+    ranked = top_rows(both, n, [F.desc("buyers"), F.asc("also_bought_product_id")], ["product_id"], position="rank")
+    return ranked.select("product_id", "rank", "also_bought_product_id", "buyers")
+
+
 def top_purchased_brands(events: DataFrame, n: int = 25, by: Sequence[str] = ()) -> DataFrame:
     """Brands by purchases, NULL brand counted as ``unknown``; ties by brand."""
     counts = (
@@ -90,3 +110,12 @@ SELECT brand, count(*) AS view_count FROM (
   FROM shop_events
 ) GROUP BY brand ORDER BY view_count DESC, brand LIMIT 10
 """
+
+ALSO_BOUGHT_PRODUCTS_SQL = """
+WITH bought AS (SELECT DISTINCT user_id, product_id FROM shop_events WHERE event_type = 'purchase'),
+     pairs AS (SELECT a.product_id, b.product_id AS also_bought_product_id, COUNT(*) AS buyers
+               FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.product_id <> b.product_id GROUP BY ALL)
+SELECT product_id, CAST(ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY buyers DESC, also_bought_product_id) AS INTEGER) AS rank,
+       also_bought_product_id, buyers
+FROM pairs QUALIFY rank <= 10
+"""

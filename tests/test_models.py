@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from shopper_insights.operators import clustering, features
@@ -93,16 +94,33 @@ def test_silhouette_and_wssse_match_brute_force(fitted):
         a = squared[i, mates].sum() / (mates.sum() - 1)
         b = min(squared[i, labels == other].mean() for other in np.unique(labels) if other != own)
         scores.append((b - a) / max(a, b))
-    assert clustering.silhouette(fitted.scored) == pytest.approx(float(np.mean(scores)), rel=1e-6)
+    assert clustering.silhouette(fitted.scored) == pytest.approx(float(np.mean(scores)), rel=1e-9)
+    assert clustering.held_out_silhouette(fitted) == pytest.approx(float(np.mean(scores)), rel=1e-9)
     centres = np.array(fitted.centres)
     expected = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).min(axis=1).sum()
     assert clustering.wssse(fitted.scored, fitted.centres).first()["wssse"] == pytest.approx(expected, rel=1e-9)
     assert clustering.held_out_wssse(fitted).first()["wssse"] == pytest.approx(expected, rel=1e-9)
 
 
+def test_silhouette_of_rows_with_very_unequal_weights(spark):
+    rows = [(0, [0.0, 0.0], 1000), (0, [1.0, 0.0], 1), (1, [0.0, 9.0], 1), (1, [1.0, 9.0], 500), (2, [30.0, 0.0], 1)]
+    points = np.array([v for _, v, w in rows for _ in range(w)])
+    labels = np.array([c for c, _, w in rows for _ in range(w)])
+    squared = ((points[:, None, :] - points[None, :, :]) ** 2).sum(axis=2)
+    size = np.array([(labels == c).sum() for c in range(3)])
+    means = np.stack([squared[:, labels == c].sum(axis=1) for c in range(3)], axis=1)
+    own = means[np.arange(len(labels)), labels] / np.maximum(size[labels] - 1, 1)
+    nearest = np.where(np.arange(3) == labels[:, None], np.inf, means / size).min(axis=1)
+    expected = np.where(size[labels] > 1, (nearest - own) / np.maximum(nearest, own), 0).mean()
+    scored = spark.createDataFrame([(c, Vectors.dense(v), w) for c, v, w in rows], ["cluster", "scaled_features", "weight"])
+    assert clustering.silhouette(scored, weight="weight") == pytest.approx(expected, rel=1e-9)
+    assert clustering.silhouette(scored.where("cluster = 0"), weight="weight") is None
+
+
 def test_event_cluster_job_saves_a_model_that_scores_the_same(events, scratch):
     result = jobs.event_cluster_job(events, f"{scratch}/model", f"{scratch}/scored").first()
     assert result["train_rows"] + result["test_rows"] == events.count()
+    assert result["silhouette"] == pytest.approx(clustering.silhouette(clustering.fit_event_clusters(events).scored), rel=1e-9)
     assert -1 <= result["silhouette"] <= 1 and result["wssse"] >= 0
     reloaded = PipelineModel.load(f"{scratch}/model")
     fitted = clustering.fit_event_clusters(events)
