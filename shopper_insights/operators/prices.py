@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.measures import ratio, rows, type_count
+from ..functions.time import utc_date
+from ..schema import DISCOUNT_PURCHASE, PURCHASE, VIEW
 from ..sources.sinks import kept
-from .filters import event_columns
+from .filters import event_columns, of_type
 from .timing import by_day, by_hour
 
 #: Band limits as fractions of the category's highest price: band 1 to 4 for the first limit the price
@@ -137,6 +140,49 @@ def approx_category_price_quartiles(events: DataFrame, accuracy: int = 1000, by:
     )
 
 
+def price_before_purchase(events: DataFrame) -> DataFrame:
+    """Every purchase beside the last price its product showed before that instant, on an event of any kind.
+
+    Of several prices at one time the lowest counts. Products are handled day by day, and the last price of earlier
+    days is carried over from a table with one row per product and day, so a popular product is no single group.
+    """
+    columns = ["event_time", "event_type", "product_id", "user_id", "user_session", "price"]
+    day = utc_date("event_time").alias("day")
+    shown = events.where("price is not null and product_id is not null").groupBy("product_id", "event_time").agg(F.min("price").alias("price"))
+    shown = shown.select("product_id", "event_time", day, F.struct("event_time", "price").alias("shown"), F.lit(None).alias("purchase"))
+    purchases = of_type(events, PURCHASE, DISCOUNT_PURCHASE)
+    purchases = purchases.select("product_id", "event_time", day, F.lit(None).alias("shown"), F.struct(*columns).alias("purchase"))
+    both = shown.union(purchases)
+    before = Window.partitionBy("product_id", "day").orderBy(F.unix_micros("event_time")).rangeBetween(Window.unboundedPreceding, -1)
+    placed = both.withColumn("today", F.last("shown", ignorenulls=True).over(before)).where("purchase is not null")
+    earlier = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = both.groupBy("product_id", "day").agg(F.max("shown").alias("last_shown"))
+    days = days.withColumn("carried", F.last("last_shown", ignorenulls=True).over(earlier)).drop("last_shown")
+    previous = F.coalesce("today", "carried")
+    found = placed.join(days, ["product_id", "day"], "left")
+    found = found.select("purchase.*", previous["event_time"].alias("previous_time"), previous["price"].alias("previous_price"))
+    return found.withColumn("price_change", F.col("price") - F.col("previous_price"))
+
+
+def discount_effect(events: DataFrame) -> DataFrame:
+    """Purchases per view of each category at usual and at reduced prices, and how much better the latter sell.
+
+    A product's usual price is the one on most of its rows, the higher of two equally frequent ones. Rows are first
+    counted by product and price, so what is joined has the size of the catalogue.
+    """
+    counts = events.where("price is not null").groupBy("product_id", "category_id", "price").agg(
+        rows().alias("rows"), type_count(VIEW).alias("views"), (type_count(PURCHASE) + type_count(DISCOUNT_PURCHASE)).alias("purchases")
+    )
+    usual = counts.groupBy("product_id", "price").agg(F.sum("rows").alias("rows")).groupBy("product_id").agg(F.max(F.struct("rows", "price"))["price"].alias("usual_price"))
+    priced = counts.alias("counts").join(usual.alias("usual"), F.col("counts.product_id").eqNullSafe(F.col("usual.product_id")))
+    reduced = F.col("price") < F.col("usual_price")
+    totals = [
+        F.coalesce(F.sum(F.when(which, F.col(count))), F.lit(0)).alias(f"{name}_{count}")
+        for name, which in (("regular", ~reduced), ("reduced", reduced)) for count in ("views", "purchases")
+    ]
+    ratios = [ratio(f"{name}_purchases", f"{name}_views").alias(f"{name}_ratio") for name in ("regular", "reduced")]
+    return priced.groupBy("category_id").agg(*totals).select("*", *ratios).withColumn("lift", ratio("reduced_ratio", "regular_ratio"))
+
 
 # DuckDB SQL (tables as views named after them) stating the same results; the tests compare each operator with it.
 
@@ -201,3 +247,27 @@ SELECT *,
        greatest(band_1, band_2, band_3, band_4, band_5) AS preferred_count
 FROM ({USER_PRICE_BANDS_SQL})
 """
+
+PRICE_BEFORE_PURCHASE_SQL = """
+WITH shown AS (SELECT product_id, event_time, min(price) AS price FROM shop_events WHERE price IS NOT NULL GROUP BY ALL)
+SELECT p.event_time, p.event_type, p.product_id, p.user_id, p.user_session, p.price,
+       s.event_time AS previous_time, s.price AS previous_price, p.price - s.price AS price_change
+FROM (SELECT * FROM shop_events WHERE event_type IN ('purchase', 'discount_purchase')) p
+ASOF LEFT JOIN shown s ON p.product_id = s.product_id AND p.event_time > s.event_time
+"""
+
+DISCOUNT_EFFECT_SQL = """
+WITH priced AS (SELECT * FROM shop_events WHERE price IS NOT NULL),
+     usual AS (SELECT product_id, price AS usual_price FROM priced GROUP BY product_id, price
+               QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, price DESC) = 1),
+     totals AS (
+       SELECT category_id,
+              count(*) FILTER (WHERE price >= usual_price AND event_type = 'view') AS regular_views,
+              count(*) FILTER (WHERE price >= usual_price AND event_type IN ('purchase', 'discount_purchase')) AS regular_purchases,
+              count(*) FILTER (WHERE price < usual_price AND event_type = 'view') AS reduced_views,
+              count(*) FILTER (WHERE price < usual_price AND event_type IN ('purchase', 'discount_purchase')) AS reduced_purchases
+       FROM priced JOIN usual USING (product_id) GROUP BY category_id),
+     ratios AS (SELECT *, regular_purchases::DOUBLE / nullif(regular_views, 0) AS regular_ratio,
+                       reduced_purchases::DOUBLE / nullif(reduced_views, 0) AS reduced_ratio FROM totals)
+SELECT *, reduced_ratio / nullif(regular_ratio, 0) AS lift FROM ratios
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.measures import exact_sum, ratio, rows, type_count, when_type
+from ..functions.measures import decimal_sum, exact_sum, ratio, rows, type_count, when_type
 from ..functions.time import utc_period
 from ..schema import CART, PURCHASE, VIEW
 
@@ -66,6 +66,28 @@ def monthly_kpis(events: DataFrame) -> DataFrame:
     )
 
 
+def category_tree(events: DataFrame) -> DataFrame:
+    """Traffic and sales per UTC month of every node of the category tree, from the whole shop (level 0) down.
+
+    The parts of a category code, split at its dots, are the levels. Events are summed by user before they are passed
+    up the tree, so each visitor counts once in every node above the categories they saw.
+    """
+    users = events.groupBy(utc_period("event_time").alias("period"), "category_code", "user_id").agg(
+        rows().alias("events"), type_count(PURCHASE).alias("purchases"), decimal_sum(when_type(PURCHASE, "price")).alias("revenue")
+    )
+    parts = F.coalesce(F.split("category_code", r"\."), F.array().cast("array<string>"))
+    nodes = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.struct(n.alias("level"), F.array_join(F.slice(parts, 1, n), ".").alias("node")))
+    nodes = users.withColumn("at", F.explode(nodes)).groupBy("period", "at.level", "at.node", "user_id")
+    sums = [F.sum(name).alias(name) for name in ("events", "purchases", "revenue")]
+    return nodes.agg(*sums).groupBy("period", "level", "node").agg(
+        F.sum("events").alias("events"),
+        F.count("user_id").alias("visitors"),
+        F.sum("purchases").alias("purchases"),
+        F.count(F.when(F.col("purchases") > 0, F.col("user_id"))).alias("buyers"),
+        F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
+    )
+
+
 # DuckDB SQL (tables as views named after them) stating the same results; the tests compare each operator with it.
 
 BRAND_SCORECARD_SQL = """
@@ -109,3 +131,14 @@ FROM (
   FROM shop_events GROUP BY 1
 )
 """
+
+CATEGORY_TREE_SQL = """
+WITH parts AS (SELECT *, string_split(category_code, '.') AS parts FROM shop_events),
+     nodes AS (SELECT *, unnest(range(coalesce(len(parts), 0) + 1))::INTEGER AS level FROM parts)
+SELECT strftime(timezone('UTC', event_time), '%Y-%m') AS period, level,
+       CASE WHEN level = 0 THEN '' ELSE array_to_string(parts[1:level], '.') END AS node, count(*) AS events,
+       count(DISTINCT user_id) AS visitors, count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') AS buyers,
+       coalesce(sum(price::DECIMAL(28, 10)) FILTER (WHERE event_type = 'purchase'), 0)::DOUBLE AS revenue
+FROM nodes GROUP BY 1, 2, 3
+"""

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.measures import decimal_sum, exact_mean, exact_sum, ratio, rows, type_count, when_type
-from ..functions.time import utc_period
-from ..schema import PURCHASE
+from ..functions.time import MICROS_PER_SECOND, SECONDS_PER_DAY, utc_period
+from ..schema import PURCHASE, VIEW
 from .filters import of_type
 from .prices import BAND_COUNT, band_counts, preferred_band, price_bands
 
@@ -257,6 +257,25 @@ def top_traffic_users(events: DataFrame, n: int = 10) -> DataFrame:
         "user_id", "events", (F.col("events") / total).alias("share_of_events"), "sessions", "products", "purchases"
     )
 
+
+def time_to_purchase(events: DataFrame) -> DataFrame:
+    """How many users are still waiting after each number of full days between first view and next purchase.
+
+    Users who haven't bought yet count as waiting until the last event of the table, then leave without a purchase.
+    ``share_waiting`` multiplies, over the days so far, the share of those at risk who did not buy. The windows see
+    one row per number of days.
+    """
+    views = of_type(events, VIEW).where("user_id is not null").groupBy("user_id").agg(F.min("event_time").alias("viewed"))
+    purchases = of_type(events, PURCHASE).select("user_id", "event_time").distinct().join(views, "user_id").where("event_time >= viewed")
+    bought = purchases.groupBy("user_id").agg(F.min("event_time").alias("bought"))
+    end = F.coalesce("bought", events.select(F.max("event_time")).scalar())
+    days = F.floor((F.unix_micros(end) - F.unix_micros("viewed")) / (SECONDS_PER_DAY * MICROS_PER_SECOND)).cast("int").alias("days")
+    waits = views.join(bought, "user_id", "left").groupBy(days).agg(rows().alias("users"), F.count("bought").alias("purchased"))
+    at_risk = F.sum("users").over(Window.orderBy(F.desc("days"))).alias("at_risk")
+    waiting = F.product(1 - F.col("purchased") / F.col("at_risk")).over(Window.orderBy("days"))
+    return waits.select("days", at_risk, "purchased").withColumn("share_waiting", waiting)
+
+
 # DuckDB SQL (tables as views named after them) stating the same results; the tests compare each operator with it.
 
 SPEND_SEGMENTS_SQL = """
@@ -391,3 +410,15 @@ SELECT u.user_id, u.events, u.events::DOUBLE / t.events AS event_share, u.produc
        u.purchases, u.events * 100 >= t.events AND u.products * 2 >= t.products AND u.purchases = 0 AS is_automated
 FROM users u CROSS JOIN total t
 """
+
+TIME_TO_PURCHASE_SQL = """
+WITH views AS (SELECT user_id, min(event_time) AS viewed FROM shop_events WHERE event_type = 'view' GROUP BY user_id),
+     waits AS (SELECT user_id, viewed, min(event_time) AS bought
+               FROM views LEFT JOIN (SELECT user_id, event_time FROM shop_events WHERE event_type = 'purchase') USING (user_id)
+               WHERE event_time >= viewed GROUP BY ALL),
+     days AS (SELECT floor((epoch_us(coalesce(bought, (SELECT max(event_time) FROM shop_events))) - epoch_us(viewed)) / 86400e6)::INTEGER AS days,
+                     count(*) AS users, count(bought) AS purchased
+              FROM views LEFT JOIN waits USING (user_id, viewed) GROUP BY 1),
+     risk AS (SELECT days, (sum(users) OVER (ORDER BY days DESC))::BIGINT AS at_risk, purchased FROM days)
+SELECT *, product(1 - purchased / at_risk) OVER (ORDER BY days) AS share_waiting FROM risk
+"""

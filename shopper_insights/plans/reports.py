@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.measures import decimal_sum, ratio, zero_as_null
 from ..functions.time import time_of_day_micros, utc_day_of_month, utc_hour, utc_micros_of_day
-from ..operators import clustering, cleaning, conversion, filters, prices, products, segments, timing
+from ..operators import clustering, cleaning, conversion, filters, prices, products, scorecards, segments, timing
 from ..operators.filters import with_period
 from ..schema import CART, PURCHASE, VIEW
 from ..session import checkpointed
@@ -191,6 +191,12 @@ def category_brand_funnel_report(events: DataFrame, path: str) -> DataFrame:
     return funnel
 
 
+def category_tree_report(events: DataFrame, path: str) -> DataFrame:
+    """Traffic and sales at every level of the category tree, written per month and returned as stored."""
+    tree = scorecards.category_tree(events)
+    return stored(tree, path, by=BY).select(*tree.columns)
+
+
 def price_band_report(events: DataFrame, path: str) -> DataFrame:
     """Per month: each user's events in each price band (against that month's category maxima) and preferred band."""
     bands = kept(prices.preferred_price_band(prices.user_price_bands(with_period(events), by=BY)), "price_band_report")

@@ -18,7 +18,7 @@ from ..sources.sinks import read_written
 from ..sources.tables import archive_events, cluster_profiles, event_lines, shop_events, table_path
 from ..streaming import aggregates, ingest
 from ..streaming.sources import event_file_stream
-from . import jobs, reports
+from . import jobs, predictions, reports
 
 
 # Cleaning and filters
@@ -399,6 +399,42 @@ def held_out_wssse(spark: SparkSession, folder: str) -> DataFrame:
     return clustering.held_out_wssse(clustering.fit_event_clusters(shop_events(spark, folder)))
 
 
+# Recommendations, price moves and waiting times
+
+
+def also_bought_products(spark: SparkSession, folder: str) -> DataFrame:
+    return products.also_bought_products(shop_events(spark, folder))
+
+
+def price_before_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.price_before_purchase(shop_events(spark, folder))
+
+
+def discount_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.discount_effect(shop_events(spark, folder))
+
+
+def time_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.time_to_purchase(shop_events(spark, folder))
+
+
+# Predictions. Each run saves its model and writes the coming month's predictions under a new folder.
+
+
+def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    run = fresh_folder(spark, "churn_prediction")
+    return predictions.churn_prediction(shop_events(spark, folder), f"{run}/model", f"{run}/coming_month")
+
+
+def repeat_purchase_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    run = fresh_folder(spark, "repeat_purchase_prediction")
+    return predictions.repeat_purchase_prediction(shop_events(spark, folder), f"{run}/model", f"{run}/coming_month")
+
+
+def product_interest_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return predictions.product_interest_forecast(shop_events(spark, folder), fresh_folder(spark, "product_interest_forecast"))
+
+
 # Reports and jobs. Each run writes under a new folder in the shared root (spark.checkpoint.dir).
 
 
@@ -430,6 +466,10 @@ def category_brand_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.category_brand_funnel_report(shop_events(spark, folder), fresh_folder(spark, "category_brand_funnel_report"))
 
 
+def category_tree_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.category_tree_report(shop_events(spark, folder), fresh_folder(spark, "category_tree_report"))
+
+
 def price_band_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.price_band_report(shop_events(spark, folder), fresh_folder(spark, "price_band_report"))
 

@@ -100,6 +100,10 @@ CASES = {
     "cohort_retention": segments.COHORT_RETENTION_SQL,
     "top_traffic_users": segments.TOP_TRAFFIC_USERS_SQL,
     "crawler_users": segments.CRAWLER_USERS_SQL,
+    "also_bought_products": products.ALSO_BOUGHT_PRODUCTS_SQL,
+    "price_before_purchase": prices.PRICE_BEFORE_PURCHASE_SQL,
+    "discount_effect": prices.DISCOUNT_EFFECT_SQL,
+    "time_to_purchase": segments.TIME_TO_PURCHASE_SQL,
 }
 
 # Reports, jobs and streams write under the shared folder before returning; checked on one folder.
@@ -112,6 +116,7 @@ WRITING_CASES = {
     "lowest_price_timing_report": reports.LOWEST_PRICE_TIMING_REPORT_SQL,
     "category_brand_funnel_report": reports.CATEGORY_BRAND_FUNNEL_REPORT_SQL,
     "price_band_report": reports.PRICE_BAND_REPORT_SQL,
+    "category_tree_report": scorecards.CATEGORY_TREE_SQL,
     "exploration_report": reports.EXPLORATION_REPORT_SQL,
     "load_event_files": jobs.LOAD_EVENT_FILES_SQL,
     "top_products_job": jobs.TOP_PRODUCTS_JOB_SQL,

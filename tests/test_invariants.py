@@ -19,6 +19,7 @@ WRITING = {
     "exploration_report", "load_event_files", "top_products_job", "event_cluster_job", "stream_event_files",
     "streaming_category_funnel", "streaming_hourly_purchases", "streaming_session_summary", "cluster_users",
     "cluster_profile", "cluster_events", "silhouette_score", "held_out_wssse", "kmeans_elbow_search",
+    "churn_prediction", "repeat_purchase_prediction", "product_interest_forecast", "category_tree_report",
 }
 PLANNED = sorted(
     name for name, f in inspect.getmembers(standard, inspect.isfunction)
