@@ -145,3 +145,23 @@ def test_languages(spark):
     found = {r["doc_id"]: r["lang_pred"] for r in language_id.predict_language(docs, network).collect()}
     assert np.mean([found[i] == lang for i, _, lang in rows]) > 0.97
     assert found[200] == found[201] == found[202] == "und"
+
+
+@pytest.mark.parametrize("others", [300, 3000])
+def test_passages_of_common_sentences_are_found(spark, others):
+    """Pairs of texts share two stock sentences in a row; all other texts hold single ones of them."""
+    pick = random.Random(others)
+    some = lambda n: words(pick, "abcdefghij", n)
+    stock = [some(30) for _ in range(40)]
+    rows = []
+    for _ in range(150):
+        one, two = pick.sample(stock, 2)
+        rows += [some(pick.randint(20, 60)) + one + two + some(40) for _ in range(2)]
+    rows += [some(pick.randint(20, 60)) + pick.choice(stock) + some(40) for _ in range(others)]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(rows)], "doc_id long, text string")
+    found = passages.repeated_passages(docs.repartition(8)).collect()
+    shingles = [{tuple(text[i : i + 5]) for i in range(len(text) - 4)} for text in rows]
+    for r in found:
+        assert len(shingles[r["doc_id"]] & shingles[r["other_id"]]) >= 0.8 * 46
+    assert len({r["doc_id"] // 2 for r in found if r["doc_id"] < 300}) >= 0.95 * 150
+    assert all(r["doc_id"] < 300 for r in found)
