@@ -21,8 +21,9 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add the fingerprint of a text column (not null) as ``root|sections|paragraphs|leaves``.
 
     A leaf is the hash of a piece of a line, a paragraph that of its leaves' hashes, a section that of up to
-    ``SECTION_LINES`` paragraphs and the root that of all sections. Hashes are joined by dots; the leaves of a line end
-    with a slash if the line does. Equal roots mean equal texts. Where roots differ, only branches that differ
+    ``SECTION_LINES`` paragraphs. The root is a longer hash of all sections and of the text, as the short ones below it
+    collide now and then among many texts. Hashes are joined by dots; the leaves of a line end with a slash if the line
+    does. Equal roots mean equal texts. Where roots differ, only branches that differ
     hold edits.
     """
     ended = lambda piece: F.concat(digest(piece), F.when(F.endswith(piece, F.lit("\n")), "/").otherwise("."))
@@ -31,7 +32,8 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     starts = F.sequence(F.lit(1), F.size("_paragraphs"), F.lit(SECTION_LINES))
     section = lambda start: digest(F.array_join(F.slice("_paragraphs", start, F.lit(SECTION_LINES)), "."))
     df = df.withColumn("_sections", F.array_join(F.transform(starts, section), "."))
-    parts = [digest(F.col("_sections")), F.col("_sections"), F.array_join("_paragraphs", "."), F.col("_leaves")]
+    root = F.left(F.sha2(F.concat("_sections", F.hex(F.xxhash64(text))), 256), F.lit(32))
+    parts = [root, F.col("_sections"), F.array_join("_paragraphs", "."), F.col("_leaves")]
     return df.withColumn(name, F.concat_ws("|", *parts)).drop("_leaves", "_paragraphs", "_sections")
 
 
@@ -43,13 +45,21 @@ def likeness(left: str, right: str) -> Column:
     return F.when(root(left) == root(right), 1.0).otherwise(shared / (F.size(leaves(left)) + F.size(leaves(right))))
 
 
-def changed_paragraphs(left: str, right: str) -> Column:
-    """Numbers (from 0) of the left text's paragraphs that the right text doesn't have, found by comparing branches."""
-    paragraphs = lambda name: F.split(F.split_part(name, F.lit("|"), F.lit(3)), r"\.")
-    places = F.filter(
-        F.transform(paragraphs(left), lambda p, i: F.when(~F.array_contains(paragraphs(right), p), i)), lambda i: i.isNotNull()
-    )
-    return F.when(F.substring_index(left, "|", 1) == F.substring_index(right, "|", 1), F.array().cast("array<int>")).otherwise(places)
+def with_changed_paragraphs(df: DataFrame, left: str, right: str, name: str) -> DataFrame:
+    """Add the numbers (from 0) of the left text's paragraphs that the right text doesn't have.
+
+    Equal roots rule out any. Otherwise each paragraph is looked for among the right text's sorted ones by halving
+    steps, so the time grows little faster than the number of paragraphs.
+    """
+    paragraphs = lambda fingerprint: F.split(F.split_part(fingerprint, F.lit("|"), F.lit(3)), r"\.")
+    steps = F.lit([1 << n for n in range(30, -1, -1)])
+    there = F.col("_there")
+    past = lambda p: F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(there, at + step - 1) <= p, at + step).otherwise(at))
+    missing = lambda p: F.coalesce(F.get(there, past(p) - 1) != p, F.lit(True))
+    places = F.filter(F.transform("_own", lambda p, i: F.when(missing(p), i)), lambda i: i.isNotNull())
+    df = df.withColumns({"_own": paragraphs(left), "_there": F.array_sort(F.array_distinct(paragraphs(right)))})
+    same = F.substring_index(left, "|", 1) == F.substring_index(right, "|", 1)
+    return df.withColumn(name, F.when(same, F.array().cast("array<int>")).otherwise(places)).drop("_own", "_there")
 
 
 def following(ids: DataFrame) -> DataFrame:
@@ -88,6 +98,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - cut), F.substring(F.coalesce("next.start", F.lit("")), F.lit(1), cut))
     both = both.withColumn("edited", edited)
     both = with_fingerprint(with_fingerprint(both, "text", "fingerprint"), "edited", "edited_fingerprint")
+    both = with_changed_paragraphs(both, "fingerprint", "edited_fingerprint", "edited_paragraphs")
     both = both.withColumn("other", F.coalesce("next.next_fingerprint", F.lit("")))
     return both.select(
         "doc_id",
@@ -97,7 +108,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
         "edited_fingerprint",
         likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         likeness("fingerprint", "other").alias("near_next"),
-        changed_paragraphs("fingerprint", "edited_fingerprint").alias("edited_paragraphs"),
+        "edited_paragraphs",
     )
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +21,6 @@ SAMPLE_WINDOWS = 5
 STEPS = 900
 BATCH = 64
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 class Network(NamedTuple):
@@ -125,7 +123,7 @@ def train(texts: list, labels: list) -> Network:
 def identify(network: Network, tables: list[list[np.ndarray]], texts: list) -> tuple[list[str], np.ndarray]:
     """The likeliest language of each text and its probability, averaged over all windows by their length."""
     names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-    known = [i for i, t in enumerate(texts) if t and LETTER.search(t.decode())] if network.languages else []
+    known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t.decode()))] if network.languages else []
     rows = [windows(texts[i]) for i in known]
     if not rows:
         return names, scores

@@ -30,6 +30,7 @@ gpl-3.0 | gnu | gnu general public license(?: as published by the free software
 gpl-2.0 | gpl | (?:gnu )?gpl ?(?:version |v ?)?2(?: 0)?(?: only| or later)?
 gpl-3.0 | gpl | (?:gnu )?gpl ?(?:version |v ?)?3(?: 0)?(?: only| or later)?
 gpl | gnu | gnu (?:general public|gpl)
+gpl | gpl | gpl
 gfdl | gnu free | gnu free documentation(?: license)?(?: version)?(?: 1 [123])?
 bsd-0 | bsd | (?:0|zero) clause bsd|bsd (?:0|zero) clause
 bsd-2 | bsd | (?:simplified|freebsd|2 clause|two clause) bsd|bsd (?:2|two) clause
@@ -107,13 +108,20 @@ cc-by | creative commons | creative commons attribution(?: [1-4] [05])?
 creative-commons | creative commons | creative commons
 """
 
-#: How a licence is declared, from the surest wording to the least sure, with how sure it is.
-WORDINGS = [
-    (r"spdx license identifier (?:{})(?: license)?", 1.0),
-    (r"(?:licensed|released|distributed|available|published|provided|used|covered)(?: \w+)?"
-     r" (?:under|by|with|subject to)(?: the)?(?: terms of)?(?: the)?(?: an?)? (?:{})(?: licen[cs]e)?", 0.95),
-    (r"(?:{}) licen[cs]e|licen[cs]e (?:is )?(?:the )?(?:{})", 0.8),
+#: Licences whose names are those of products or organisations too. They count only beside the word licence.
+PRODUCTS = {"apache", "elastic-2.0", "isc", "json", "libpng", "openssl", "php", "postgresql", "python", "ruby", "vim", "x11", "zlib"}
+
+#: How a licence is declared, from the surest wording to the least sure, with how sure it is. The last three need the word
+#: licence somewhere in them; all others do without it, and so don't hold for ``PRODUCTS``.
+UNDER = r"(?:licensed|released|distributed|available|published|provided|used|covered)(?: \w+)? (?:under|subject to)(?: the)?(?: terms of)?(?: the)?(?: an?)? (?:{})"
+WORDINGS = [(r"spdx license identifier (?:{})(?: license)?", 1.0), (UNDER, 0.95)]
+LICENCE_WORDINGS = [
+    (UNDER + r"(?: licen[cs]es?)?", 0.95),
+    (r"(?:covered|governed|licensed) (?:by|with)(?: the)?(?: terms of)?(?: the)?(?: an?)? (?:{})(?: licen[cs]es?)?", 0.95),
+    (r"(?:{})(?: licen[cs]es?)?", 0.8),
 ]
+#: A name alone counts in a list with another licence. Between them stands nothing but one of these.
+JOINTS = {" ", " and ", " or ", " and the ", " or the ", " and or "}
 
 #: Notices known by their own words: licence, the beginning of a word or phrase in them, words, how sure.
 NOTICES = [
@@ -138,16 +146,29 @@ NOTICES = [
 
 
 class Rule(NamedTuple):
+    """A signature: its place in the order, licence, keyword, pattern and sureness.
+
+    ``says_licence`` is set where a match must contain the word licence, ``listed`` where it must stand beside another.
+    """
+
     priority: int
     label: str
     keyword: str
     pattern: re.Pattern
     sureness: float
+    says_licence: bool = False
+    listed: bool = False
 
 
 def signatures() -> list[Rule]:
-    """All rules in order of priority: own notices, then every name in every wording."""
+    """All rules in order of priority: own notices, then every name in every wording, then names in lists."""
     names = [tuple(part.strip() for part in line.split(" | ", 2)) for line in NAMES.strip().splitlines()]
-    listed = [(label, keyword, text, sure) for label, keyword, text, sure in NOTICES]
-    listed += [(label, keyword, form.replace("{}", name), sure) for form, sure in WORDINGS for label, keyword, name in names]
-    return [Rule(i, label, keyword, re.compile(rf"(?<!\S)(?:{text})(?!\S)"), sure) for i, (label, keyword, text, sure) in enumerate(listed)]
+    plain = [name for name in names if name[0] not in PRODUCTS]
+    listed = [(label, keyword, text, sure, False, False) for label, keyword, text, sure in NOTICES]
+    listed += [(label, keyword, form.replace("{}", name), sure, False, False) for form, sure in WORDINGS for label, keyword, name in (names if form.startswith("spdx") else plain)]
+    listed += [(label, keyword, form.replace("{}", name), sure, True, False) for form, sure in LICENCE_WORDINGS for label, keyword, name in names]
+    listed += [(label, keyword, name, 0.8, False, True) for label, keyword, name in plain]
+    return [
+        Rule(i, label, keyword, re.compile(rf"(?<!\S)(?:{text})(?!\S)"), *how)
+        for i, (label, keyword, text, *how) in enumerate(listed)
+    ]

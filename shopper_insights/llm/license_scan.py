@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import functools
+import re
 
 import ahocorasick
 from pyspark.sql import DataFrame, SparkSession
 
-from shopper_insights.llm.license_rules import Rule, signatures
+from shopper_insights.llm.license_rules import JOINTS, Rule, signatures
 from shopper_insights.llm.texts import documents, map_texts
 
 #: Lower-cases A to Z and turns every ASCII character but letters and digits into a space.
 AS_WORDS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256)).lower()
 PHRASES = {"mit": ("mit", "license"), "apache": ("apache", "license"), "gpl": ("general", "public", "license")}
+SAYS_LICENCE = re.compile("licen[cs]e")
 FIELDS = [
     ("n_words", "long"),
     ("n_base", "long"),
@@ -39,9 +41,31 @@ def rules_by_keyword() -> ahocorasick.Automaton:
 
 
 def detect(text: str) -> list[tuple[Rule, int, int]]:
-    """Detections that stand: of overlapping ones, a rule of higher priority or a longer match suppresses what it contains."""
+    """Detections that stand, in order.
+
+    Of overlapping ones, a longer match or a rule of higher priority suppresses what it contains. A name on its own
+    stands if nothing but a joining word parts it from another detection.
+    """
     rules = {keyword: rules for _, (keyword, rules) in rules_by_keyword().iter(" " + text)}
-    found = [(rule, m.start(), m.end()) for group in rules.values() for rule in group for m in rule.pattern.finditer(text)]
+    if not rules:
+        return []
+    matches = ((rule, m) for group in rules.values() for rule in group for m in rule.pattern.finditer(text))
+    found = [(rule, m.start(), m.end()) for rule, m in matches if not rule.says_licence or SAYS_LICENCE.search(m[0])]
+    kept = outermost([f for f in found if not f[0].listed])
+    if kept:
+        listed = outermost([f for f in found if f[0].listed] + kept)
+        sure = [f in kept for f in listed]
+        near = [text[one[2] : two[1]] in JOINTS for one, two in zip(listed, listed[1:])]
+        for order in (range(1, len(listed)), range(len(listed) - 2, -1, -1)):
+            for i in order:
+                before = i - order.step
+                sure[i] |= sure[before] and near[min(i, before)]
+        kept = [f for f, stands in zip(listed, sure) if stands]
+    return kept
+
+
+def outermost(found: list[tuple[Rule, int, int]]) -> list[tuple[Rule, int, int]]:
+    """The matches that none before them contains, in order."""
     kept: list[tuple[Rule, int, int]] = []
     reach = -1
     for rule, start, end in sorted(found, key=lambda f: (f[1], -f[2], f[0].priority)):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from shopper_insights.llm.texts import column, documents, map_texts, mixed
+from shopper_insights.llm.texts import column, documents, map_texts
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 WINDOW = 2048
@@ -110,7 +110,7 @@ def pack(
     piece its ``start`` in the text's tokens, its ``length``, the CRC-32 of its ids, the text's ``doc_tokens``,
     the ``sequence_id`` of its window and its ``offset`` there; ``with_ids`` adds the ids.
 
-    Texts are dealt into shares of about ``SHARE_BYTES`` by a hash of the text, and each share is packed by
+    Texts are dealt into shares of about ``SHARE_BYTES`` by a hash of their id and tokens, and each share is packed by
     itself. A null or empty text is one piece with the end token alone. Repeated rows are packed once each. An
     empty table gives an empty result.
     """
@@ -125,13 +125,11 @@ def pack(
             coded = [ids + end for ids in encode(texts)]
             pieces = [(i, at, c[at : at + 4 * capacity]) for i, c in enumerate(coded) for at in range(0, len(c), 4 * capacity)]
             parents = np.array([i for i, _, _ in pieces])
-            keys = np.array([zlib.crc32(c) for c in coded])[parents]
             columns = {
                 "start": np.array([at // 4 for _, at, _ in pieces]),
                 "length": np.array([len(p) // 4 for _, _, p in pieces]),
                 "ids_crc32": np.array([zlib.crc32(p) for _, _, p in pieces]),
                 "doc_tokens": np.array([len(c) // 4 for c in coded])[parents],
-                "share": mixed(keys.astype(np.uint64) + np.array([at << 32 for _, at, _ in pieces], np.uint64)) % np.uint64(shares),
             }
             if with_ids:
                 columns["ids"] = [np.frombuffer(p, np.int32) for _, _, p in pieces]
@@ -139,8 +137,11 @@ def pack(
 
         return cut
 
-    fields = [(n, "long") for n in ("start", "length", "ids_crc32", "doc_tokens", "share")]
+    fields = [(n, "long") for n in ("start", "length", "ids_crc32", "doc_tokens")]
     pieces = map_texts(docs, make, [*fields, *[("ids", "array<int>")] * with_ids], carry)
+    # With their ids, copies of a text spread over all shares.
+    mix = F.xxhash64(*[column("doc_id")] * ("doc_id" in carry), "ids_crc32", "start")
+    pieces = pieces.withColumn("share", F.pmod(mix, F.lit(shares)))
     order = [("length", "descending"), ("ids_crc32", "ascending"), ("start", "ascending"), *[("doc_id", "ascending")] * ("doc_id" in carry)]
 
     def arrange(share: pa.Table) -> pa.Table:

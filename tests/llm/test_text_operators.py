@@ -140,7 +140,7 @@ def test_every_licence_name_is_found():
     notices = [(label, keyword, text) for label, keyword, pattern, _ in license_rules.NOTICES for text in wordings(re._parser.parse(pattern))]
     for label, keyword, text in names + notices:
         assert f" {keyword}" in f" {text}", label
-    for text in [f"released under the {name}" for _, _, name in names] + [text for _, _, text in notices]:
+    for text in [f"released under the {name} license" for _, _, name in names] + [text for _, _, text in notices]:
         assert license_scan.scan(text.encode())["detections"], text
 
 
@@ -155,6 +155,16 @@ def test_every_licence_name_is_found():
         ("Internet Systems Consortium license", "isc"),
         ("Library General Public License", "gpl,lgpl"),
         ("Unauthorized copying of this file is not allowed", "proprietary"),
+        ("It can be used with PostgreSQL.", ""),
+        ("It is used by Ruby every day, and published by Elastic.", ""),
+        ("Available under Vim and provided with PHP and Python", ""),
+        ("See the license. Ruby is a language.", ""),
+        ("Apache and MIT run the project", ""),
+        ("Released under the Ruby license", "ruby"),
+        ("GNU General Public License v2 or later", "gpl,gpl-2.0"),
+        ("Apache License, Version 2.0 and GPL version 2", "apache,apache-2.0,gpl-2.0"),
+        ("Choose MIT, BSD-2-Clause or the Apache 2.0 license.", "apache-2.0,bsd-2,mit"),
+        ("Dual licensed under the MIT and GPL licenses", "gpl,mit"),
     ],
 )
 def test_licences_named_in_few_words(text, labels):
@@ -173,6 +183,17 @@ def test_fingerprints_of_edits(spark):
         assert row["n_chars"] < 120 or row["near_edited"] > row["near_next"]
 
 
+def test_changed_paragraphs_of_long_texts(spark):
+    pick = random.Random(6)
+    texts = ["".join(f"line {pick.randint(0, 10**6)}\n" for _ in range(n)) for n in (100_000, 50_000)] + ["a\nb\na\n" * 3, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in fingerprints.compare_with_next(docs).collect():
+        text, cut = texts[row["doc_id"]], len(texts[row["doc_id"]]) // 3
+        edited = text[: len(text) - cut] + texts[row["doc_id"] - 1][:cut]
+        lines = set(edited.split("\n"))
+        assert row["edited_paragraphs"] == [i for i, line in enumerate(text.split("\n")) if line not in lines]
+
+
 def test_odd_rows_and_empty_tables(spark, tokenizers, odd_docs):
     vocabulary = os.path.join(tokenizers, byte_pairs.VOCABULARY_FILE)
     for run in (
