@@ -24,30 +24,37 @@ def whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def repetition_filter(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts that are too short or made of repeated passages."""
+    """Drop texts that are too short or made of repeated passages, null and empty ones included; repeated rows stay."""
     return quality_rules.judge_repetition(whole_rows(docs), ["row"]).where("kept").select("row.*")
 
 
 def toxicity_filter(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop toxic texts, by a model fitted on the labelled ones among them."""
+    """Drop toxic texts, by a model fitted on the labelled ones among them; null and empty texts and repeated rows stay."""
     labels = read_table(spark, folder, "labels").where(fold("doc_id", 3) != 1)
     scored = toxicity.tag_toxic(whole_rows(docs), toxicity.fit_toxicity(docs, labels), ["row"])
     return scored.where(F.col("score") < toxicity.PREDICTED_FROM).select("row.*")
 
 
 def near_duplicate_filter(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one text of each group of near duplicates, the one with the smallest id."""
-    copies = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep exactly one row of each group of near duplicates.
+
+    Rows are told apart by a number of their own, so rows that share a ``doc_id`` or have none are judged by their texts
+    alone. Null and empty texts form one group.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.struct("*").alias("row"))
+    return simhash.near_duplicates(rows, ["doc_id", "row"]).where("doc_id = component_id").select("row.*")
 
 
 def repeated_passage_cut(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages out that stand in another text too, except where they are kept."""
+    """Cut passages out that stand in another text too, except where they are kept.
+
+    Null and empty texts stay as they are; a text that consists of such passages goes.
+    """
     return passages.without_repeated_passages(docs)
 
 
 def training_windows(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every text, placed in training windows."""
+    """Token ids of every text, placed in training windows; a null or empty text is one end token."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE), with_ids=True)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,8 @@ from ..functions.text import utc_time_prefix
 from ..schema import EVENT_SCHEMA
 
 
-def conform_events(df: DataFrame, mapping: Mapping[str, str] | None = None) -> DataFrame:
-    """Select, rename and cast columns to the nine fixed event columns, in order.
+def conform_events(df: DataFrame, mapping: Mapping[str, str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Select, rename and cast columns to the nine fixed event columns, in order, before those to ``keep`` as they are.
 
     ``mapping`` names the input column for an event column when they differ.
     Numbers become their decimal text, text times are read as UTC
@@ -32,7 +32,7 @@ def conform_events(df: DataFrame, mapping: Mapping[str, str] | None = None) -> D
         else:
             value = value.try_cast(field.dataType)
         columns.append(value.alias(field.name))
-    return df.select(*columns)
+    return df.select(*columns, *keep)
 
 
 def conform_archive_events(archive: DataFrame) -> DataFrame:

@@ -23,38 +23,54 @@ FILE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss z"
 EMPTY_FIELD = "\0"
 
 
-def _reader(spark: SparkSession):
-    reader = spark.read.option("header", True).option("timestampFormat", FILE_TIMESTAMP_FORMAT)
-    return reader.option("escape", '"').option("nullValue", EMPTY_FIELD)
+#: How delivered files are read, whether at once or as a stream of arriving ones.
+TEXT_OPTIONS = {"header": True, "escape": '"', "nullValue": EMPTY_FIELD}
+FILE_OPTIONS = {**TEXT_OPTIONS, "timestampFormat": FILE_TIMESTAMP_FORMAT}
+
+
+def _paths(paths: str | Sequence[str]) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
 
 
 def read_events(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:
     """Event files with the fixed schema; a field that does not fit its type reads as NULL."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    return _reader(spark).schema(EVENT_SCHEMA).option("mode", "PERMISSIVE").option("multiLine", multi_line).csv(paths)
+    reader = spark.read.options(**FILE_OPTIONS, mode="PERMISSIVE", multiLine=multi_line).schema(EVENT_SCHEMA)
+    return reader.csv(_paths(paths))
+
+
+def file_name():
+    """The name of the file each row was read from. A file may be stored as a folder of parts, which then has its name."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    named = F.regexp_extract(path, r"([^/]+\.csv)(/[^/]+)?$", 1)
+    return F.when(named != "", named).otherwise(F.substring_index(path, "/", -1))
 
 
 def read_event_files(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:
-    """Many monthly files (a list or a glob) as one table, with the name of each row's file.
+    """Many monthly files (a list or a glob) as one table, with the name of each row's file."""
+    return read_events(spark, paths, multi_line).withColumn("source_file", file_name())
+
+
+def read_events_inferred(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:
+    """Event files with inferred types (costs a full pass), conformed to the fixed schema, with each row's file.
 
-    A file may be stored as a folder of parts, which then has the file's name.
+    A text column whose every value reads as a number or a time loses its spelling, such as leading zeros.
     """
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    named = F.regexp_extract(path, r"([^/]+\.csv)(/[^/]+)?$", 1)
-    name = F.when(named != "", named).otherwise(F.substring_index(path, "/", -1))
-    return read_events(spark, paths, multi_line).withColumn("source_file", name)
+    read = spark.read.options(**FILE_OPTIONS, inferSchema=True, multiLine=multi_line).csv(_paths(paths))
+    return conform_events(read.withColumn("source_file", file_name()), keep=["source_file"])
 
 
-def read_events_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Event files with inferred types (costs a full pass), conformed to the fixed schema."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    return conform_events(_reader(spark).option("inferSchema", True).csv(paths))
+def read_events_raw(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:
+    """Event files with every field as text, as written, with each row's file."""
+    read = spark.read.options(**TEXT_OPTIONS, multiLine=multi_line).csv(_paths(paths))
+    return read.withColumn("source_file", file_name())
 
 
-def read_events_raw(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Event files with every field as text, as written."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.option("header", True).option("escape", '"').option("nullValue", EMPTY_FIELD).csv(paths)
+def schemaless_events(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:
+    """Event files read without a schema in both ways (``reading``: ``inferred``, ``text``), in the fixed schema."""
+    text = conform_events(read_events_raw(spark, paths, multi_line), keep=["source_file"])
+    readings = {"inferred": read_events_inferred(spark, paths, multi_line), "text": text}
+    one, two = (read.select(F.lit(name).alias("reading"), "*") for name, read in readings.items())
+    return one.unionByName(two)
 
 
 def with_source_period(events: DataFrame, file_column: str = "source_file") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schema import DELIVERED_SCHEMA, EVENT_SCHEMA
-from ..sources.files import FILE_TIMESTAMP_FORMAT
+from ..sources.files import FILE_OPTIONS
 
 
 def event_file_stream(
@@ -20,7 +20,7 @@ def event_file_stream(
     """Rows of the event files arriving in ``folder`` (optionally only names matching ``glob``).
 
     The schema is fixed, so nothing is inferred per file. CSV files are read with
-    their header and `` UTC`` time suffix, and ``source_file`` is the name of the
+    the options of all delivered files, and ``source_file`` is the name of the
     file each row arrived in.
     """
     delivered_csv = fmt == "csv" and schema is DELIVERED_SCHEMA
@@ -30,7 +30,7 @@ def event_file_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        reader = reader.option("header", True).option("timestampFormat", FILE_TIMESTAMP_FORMAT)
+        reader = reader.options(**FILE_OPTIONS)
     stream = reader.load(folder)
     if delivered_csv:
         stream = stream.withColumn("source_file", F.col("_metadata.file_name"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopper_insights.schema import EVENT_COLUMNS
 from shopper_insights.sources import files, sinks
 from shopper_insights.sources.tables import shop_events
+from shopper_insights.streaming.sources import event_file_stream
 
 from .conftest import data_folder, normal_rows
 
@@ -83,3 +84,15 @@ def test_fixed_schema_turns_bad_fields_into_null(spark, scratch):
     assert (rows[0]["event_type"], rows[0]["event_time"], rows[0]["price"]) == ("cart", None, 12.5)
     assert rows[1]["price"] is None and rows[1]["event_time"] is not None
     assert {r["source_file"] for r in rows} == {"2024-Mar.csv"}
+
+
+def test_streamed_files_keep_quotes_and_empty_texts(spark, scratch):
+    """A stream reads the texts of a delivered file as a batch read does; the rows are made up."""
+    header = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session\n"
+    with open(f"{scratch}/2023-Oct.csv", "w") as file:
+        file.write(header + '2023-10-01 00:00:00 UTC,view,1,2,,"say ""hi"", all",3.5,4,""\n')
+    stream = event_file_stream(spark, scratch, fmt="csv").writeStream.format("memory").queryName("arrived").trigger(availableNow=True).start()
+    stream.awaitTermination()
+    expected = files.read_event_files(spark, scratch).collect()
+    assert spark.table("arrived").collect() == expected
+    assert (expected[0]["brand"], expected[0]["category_code"], expected[0]["user_session"]) == ('say "hi", all', None, "")
