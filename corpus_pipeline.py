@@ -38,11 +38,14 @@ def toxicity_filter(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def near_duplicate_filter(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep exactly one row of each group of near duplicates.
 
-    Rows are told apart by a number of their own, so rows that share a ``doc_id`` or have none are judged by their texts
-    alone. Null and empty texts form one group.
+    Rows are told apart by a key of their id and text, so those that share a ``doc_id`` or have none are judged by their
+    texts alone. Null and empty texts form one group.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.struct("*").alias("row"))
-    return simhash.near_duplicates(rows, ["doc_id", "row"]).where("doc_id = component_id").select("row.*")
+    key = F.xxhash64("doc_id", "text")
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).join(first, "key", "left_semi")
+    return rows.groupBy("key").agg(F.first("row").alias("row")).select("row.*")
 
 
 def repeated_passage_cut(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
