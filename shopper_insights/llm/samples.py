@@ -6,13 +6,13 @@ import pickle
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopper_insights.llm.texts import column
 
-#: Longer texts are left out of samples (never out of scoring), which bounds a sample's memory.
-LONGEST_SAMPLE = 40_000
+#: Characters that a sample takes of one text, at most; longer texts give one stretch of this length.
+SAMPLE_LENGTH = 40_000
 
 
 def fold(doc_id: str, folds: int) -> Column:
@@ -20,19 +20,23 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.crc32(column(doc_id).cast("string")) % folds
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, classes: list, rows: int) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, classes: list, rows: int, length: int = SAMPLE_LENGTH
+) -> DataFrame:
     """``text`` and ``label`` of at most ``rows`` labelled rows of each class, the same ones on every run.
 
-    The chosen ids are at most ``rows`` for each class, so they are broadcast and no text is shuffled.
+    Of a text with more than ``length`` characters the sample has a stretch that starts at a place drawn from the
+    row's id, so ``rows`` and ``length`` bound its size. The chosen ids are at most ``rows`` for each class, so they are
+    broadcast and no whole text is shuffled.
     """
-    known = labels.select(column("doc_id").alias("id"), column(label).alias("label")).dropna()
-    chosen = None
-    for value in classes:
-        part = known.where(F.col("label") == F.lit(value)).orderBy(F.xxhash64("id"), "id").limit(rows)
-        chosen = part if chosen is None else chosen.union(part)
-    texts = docs.select(column("doc_id").alias("id"), column("text").cast("string").alias("text"))
-    texts = texts.where((F.octet_length("text") <= LONGEST_SAMPLE))
-    return texts.join(F.broadcast(chosen), "id").select("text", "label")
+    known = labels.select(column("doc_id").alias("id"), column(label).alias("label")).dropna().where(F.col("label").isin(classes))
+    drawn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
+    chosen = known.withColumn("drawn", drawn).where(F.col("drawn") <= rows).drop("drawn")
+    texts = docs.select(column("doc_id").alias("id"), column("text").cast("string").alias("text")).dropna()
+    texts = texts.join(F.broadcast(chosen), "id")
+    spare = F.greatest(F.char_length("text") - length, F.lit(0))
+    start = F.pmod(F.xxhash64("id"), spare + 1).cast("int") + 1
+    return texts.select(F.when(spare == 0, F.col("text")).otherwise(F.substring("text", start, F.lit(length))).alias("text"), "label")
 
 
 def fit(sample: DataFrame, train: Callable[[list, list], object]) -> object:

@@ -14,8 +14,10 @@ from shopper_insights.llm.texts import Joined, Spans, byte_set, documents, grams
 from shopper_insights.sources.tables import read_table
 
 BINS = 1 << 17
-#: Words tagged together as one chain; longer texts are tagged in several chains.
+#: Words that one chain decides on; longer texts are tagged in several chains.
 CHAIN = 64
+#: Words on either side that a chain reads besides, so that spans across its ends keep their surroundings.
+CONTEXT = 16
 #: Labelled rows of each class that the model is fitted on, at most.
 SAMPLE_ROWS = 2500
 TAGGED_FROM = 0.5
@@ -55,19 +57,19 @@ def marginals(scores: np.ndarray, steps: np.ndarray, chain: np.ndarray, place: n
     """
     if not len(scores):
         return np.zeros(0), np.zeros((2, 2))
-    count = int(chain[-1]) + 1
-    real = np.zeros((CHAIN, count), bool)
+    count, longest = int(chain[-1]) + 1, int(place.max()) + 1
+    real = np.zeros((longest, count), bool)
     real[place, chain] = True
-    own = np.zeros((CHAIN, count, 2))
+    own = np.zeros((longest, count, 2))
     own[place, chain, 1] = scores
     own = np.exp(own - own.max(axis=2, keepdims=True))
     step = np.exp(steps)
-    ahead, back = np.ones((CHAIN, count, 2)), np.ones((CHAIN, count, 2))
+    ahead, back = np.ones((longest, count, 2)), np.ones((longest, count, 2))
     ahead[0] = own[0] / own[0].sum(axis=1, keepdims=True)
-    for t in range(1, CHAIN):
+    for t in range(1, longest):
         now = (ahead[t - 1] @ step) * own[t]
         ahead[t] = now / now.sum(axis=1, keepdims=True)
-    for t in range(CHAIN - 2, -1, -1):
+    for t in range(longest - 2, -1, -1):
         now = (own[t + 1] * back[t + 1]) @ step.T
         back[t] = np.where(real[t + 1][:, None], now / now.sum(axis=1, keepdims=True), 1.0)
     both = ahead * back
@@ -77,6 +79,21 @@ def marginals(scores: np.ndarray, steps: np.ndarray, chain: np.ndarray, place: n
     return toxic, pair[real[1:]].sum(axis=0)
 
 
+def tagged(words: Spans, scores: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Probability that each word is toxic, from chains that overlap by ``CONTEXT`` words on either side."""
+    if not len(scores):
+        return np.zeros(0)
+    begin = np.flatnonzero(chains(words)[1] == 0)
+    end = np.append(begin[1:], len(scores))
+    reads = np.maximum(begin - CONTEXT, np.searchsorted(words.text, words.text[begin]))
+    size = np.minimum(end + CONTEXT, np.searchsorted(words.text, words.text[begin], "right")) - reads
+    chain = np.repeat(np.arange(len(begin)), size)
+    place = np.arange(len(chain)) - np.repeat(np.cumsum(size) - size, size)
+    word = reads[chain] + place
+    toxic, _ = marginals(scores[word], steps, chain, place)
+    return toxic[(word >= begin[chain]) & (word < end[chain])]
+
+
 def text_features(toxic: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
     """What a text's score is made of: the marginals of its tagged words added up, their logarithm and their share.
 
@@ -152,7 +169,7 @@ def train(texts: list, labels: list) -> Model:
         step_slope = aim_steps - expected - 0.05 * steps
         step_squares += step_slope**2
         steps += 0.2 * step_slope / np.sqrt(step_squares)
-    toxic, _ = marginals(weights[bins].sum(axis=0), steps, chain, place)
+    toxic = tagged(words, weights[bins].sum(axis=0), steps)
     made = text_features(toxic, words.text, len(texts))
     score, squares = np.zeros(len(made)), np.full(len(made), 1e-6)
     for _ in range(600):
@@ -173,8 +190,7 @@ def tag_toxic(docs: DataFrame, model: Model, carry: list[str] | tuple[str, ...]
     def run(texts: list) -> tuple[None, dict]:
         source = joined(texts, lower=True)
         words = spans(source, WORD_BYTES)
-        chain, place = chains(words)
-        toxic, _ = marginals(model.words[word_features(source, words)].sum(axis=0), model.steps, chain, place)
+        toxic = tagged(words, model.words[word_features(source, words)].sum(axis=0), model.steps)
         score = 1 / (1 + np.exp(-model.text @ text_features(toxic, words.text, len(texts))))
         at = np.flatnonzero(toxic >= TAGGED_FROM)
         found = pa.StructArray.from_arrays(
