@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.measures import rows, type_count
 from ..functions.time import epoch_seconds, utc_period
+from ..schema import PURCHASE
 
 
 def session_products(events: DataFrame) -> DataFrame:
@@ -112,6 +113,56 @@ def cart_abandonment(events: DataFrame) -> DataFrame:
         .withColumn("abandonment_rate", F.col("abandoned") / F.col("carted"))
     )
 
+#: Seconds after which a user's next event starts a new session.
+PAUSE = 30 * 60
+
+
+def activity_stretches(events: DataFrame, pause: int = PAUSE) -> DataFrame:
+    """First and last event, events and purchases of each user in every stretch of ``pause`` seconds of the clock.
+
+    No two events of a stretch lie further apart than the pause, so a stretch never has to be split again. The
+    order of events doesn't matter, and a user's busiest stretch is combined before it is shuffled. Rows without a
+    time are left out.
+    """
+    stretch = F.floor(F.unix_micros("event_time") / F.lit(pause * 1_000_000)).alias("stretch")
+    return (
+        events.where(F.col("event_time").isNotNull())
+        .groupBy("user_id", stretch)
+        .agg(
+            F.min("event_time").alias("first_event_time"),
+            F.max("event_time").alias("last_event_time"),
+            rows().alias("events"),
+            type_count(PURCHASE).alias("purchases"),
+        )
+    )
+
+
+def sessions_of_stretches(stretches: DataFrame, pause: int = PAUSE) -> DataFrame:
+    """Sessions from stretches: one goes on while the next event follows within the pause, the exact pause included.
+
+    A user has at most one stretch per pause of time, however many events there are.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("stretch")
+    idle = F.unix_micros("first_event_time") - F.unix_micros(F.lag("last_event_time").over(in_order))
+    starts = F.coalesce((idle > pause * 1_000_000).cast("int"), F.lit(1))
+    numbered = stretches.withColumn("starts", starts).withColumn("session", F.sum("starts").over(in_order))
+    return (
+        numbered.groupBy("user_id", "session")
+        .agg(
+            F.min("first_event_time").alias("session_start"),
+            F.max("last_event_time").alias("session_end"),
+            F.sum("events").alias("events"),
+            F.sum("purchases").alias("purchases"),
+        )
+        .drop("session")
+    )
+
+
+def rebuilt_sessions(events: DataFrame, pause: int = PAUSE) -> DataFrame:
+    """Sessions told apart by the pauses between a user's events alone; the site's session keys aren't read."""
+    return sessions_of_stretches(activity_stretches(events, pause), pause)
+
+
 # DuckDB SQL (tables as views named after them) stating the same results; the tests compare each operator with it.
 
 SESSION_PRODUCTS_SQL = """
@@ -165,3 +216,15 @@ SELECT user_session, (row_number() OVER (PARTITION BY user_session ORDER BY even
        product_id
 FROM shop_events WHERE user_session IS NOT NULL AND product_id IS NOT NULL
 """
+
+REBUILT_SESSIONS_SQL = """
+WITH marked AS (
+  SELECT *, coalesce(event_time - lag(event_time) OVER w > INTERVAL 30 MINUTES, true)::INTEGER AS starts
+  FROM shop_events WINDOW w AS (PARTITION BY user_id ORDER BY event_time)
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY event_time RANGE UNBOUNDED PRECEDING) AS session FROM marked
+)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+FROM numbered GROUP BY user_id, session
+"""

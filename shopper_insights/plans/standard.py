@@ -18,7 +18,7 @@ from ..sources.sinks import read_written
 from ..sources.tables import archive_events, cluster_profiles, event_lines, shop_events, table_path
 from ..streaming import aggregates, ingest
 from ..streaming.sources import event_file_stream
-from . import jobs, predictions, reports
+from . import jobs, predictions, reports, summaries
 
 
 # Cleaning and filters
@@ -510,6 +510,18 @@ def monthly_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.refresh_monthly_figures(known, arrived, fresh_folder(spark, "monthly_figures"))
 
 
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Price periods of the archive and the current events, extended by the newest file of lines."""
+    everything = history.event_history(archive_events(spark, folder), shop_events(spark, folder), event_lines(spark, folder))
+    path = fresh_folder(spark, "product_price_history")
+    summaries.product_price_history(everything.where("origin != 'lines'"), path)
+    return summaries.product_price_history(everything.where("origin = 'lines'"), path)
+
+
+def rolling_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.rolling_visitors(shop_events(spark, folder), fresh_folder(spark, "daily_visitor_summaries"))
+
+
 def event_cluster_job(spark: SparkSession, folder: str) -> DataFrame:
     run = fresh_folder(spark, "event_clusters")
     return jobs.event_cluster_job(shop_events(spark, folder), f"{run}/model", f"{run}/scored")
@@ -541,3 +553,8 @@ def streaming_hourly_purchases(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_session_summary(spark: SparkSession, folder: str) -> DataFrame:
     run = fresh_folder(spark, "streaming_session_summary")
     return aggregates.streaming_session_summary(_shop_event_stream(spark, folder), f"{run}/sessions", f"{run}/checkpoint")
+
+
+def rebuilt_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    run = fresh_folder(spark, "rebuilt_sessions")
+    return aggregates.rebuilt_sessions(_shop_event_stream(spark, folder), f"{run}/stretches", f"{run}/checkpoint")

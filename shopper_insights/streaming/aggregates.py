@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..functions.measures import decimal_sum, ratio, rows, type_count, when_type
+from ..operators.sessions import PAUSE, activity_stretches, sessions_of_stretches
 from ..schema import CART, PURCHASE, REMOVE_FROM_CART, VIEW
 
 
@@ -171,6 +172,17 @@ def streaming_session_summary(stream: DataFrame, path: str, checkpoint: str) ->
     return sessions.select("user_session", "first_event_time", "last_event_time", "events", "purchases", _money("revenue"))
 
 
+def rebuilt_sessions(stream: DataFrame, path: str, checkpoint: str, pause: int = PAUSE) -> DataFrame:
+    """Keep sessions told apart by pauses current, whatever order the events arrive in.
+
+    The state holds short stretches of activity, which only ever grow. Sessions are joined from them when read, so a
+    late event between two sessions makes them one, and none is dropped.
+    """
+    counted = activity_stretches(stream, pause)
+    maintain(counted, path, checkpoint)
+    return sessions_of_stretches(current(stream.sparkSession, path, ["user_id", "stretch"], counted.schema), pause)
+
+
 # DuckDB SQL (tables as views named after them) stating each final table; the tests compare the streams with it.
 
 STREAMING_HOURLY_PURCHASES_SQL = """

@@ -10,6 +10,7 @@ from shopper_insights.operators import (
     conversion,
     features,
     filters,
+    price_history,
     prices,
     products,
     scorecards,
@@ -24,6 +25,8 @@ from shopper_insights.sources import conform, history, lines
 from .conftest import assert_same_as_sql, data_folder
 
 CASES = {
+    "rebuilt_sessions": sessions.REBUILT_SESSIONS_SQL,
+    "product_price_history": price_history.PRODUCT_PRICE_HISTORY_SQL,
     "fill_unknown": cleaning.FILL_UNKNOWN_SQL,
     "session_keys": cleaning.SESSION_KEYS_SQL,
     "impute_price": cleaning.IMPUTE_PRICE_SQL,
@@ -108,6 +111,8 @@ CASES = {
 
 # Reports, jobs and streams write under the shared folder before returning; checked on one folder.
 WRITING_CASES = {
+    "rebuilt_sessions": sessions.REBUILT_SESSIONS_SQL,
+    "product_price_history": price_history.PRODUCT_PRICE_HISTORY_SQL,
     "conversion_report": reports.CONVERSION_REPORT_SQL,
     "spend_report": reports.SPEND_REPORT_SQL,
     "loyalty_report": reports.LOYALTY_REPORT_SQL,
