@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import utc_date
+from ..functions.time import utc_date, utc_period
 
 
 def price_points(events: DataFrame) -> DataFrame:
-    """The lowest price of each product at each instant it was seen with one, with the UTC ``date``.
+    """The lowest price of each product at each instant it was seen with one, with its ``period`` (month).
 
     0.0 is a price. Rows without a product, a time or a price are left out; repeated rows change nothing.
     """
     priced = events.select("product_id", "event_time", "price").dropna()
-    return priced.groupBy("product_id", "event_time").agg(F.min("price").alias("price")).withColumn("date", utc_date("event_time"))
+    return priced.groupBy("product_id", "event_time").agg(F.min("price").alias("price")).withColumn("period", utc_period("event_time"))
 
 
 def merge_price_points(points: DataFrame) -> DataFrame:
     """One point per product and instant from any number of them."""
-    return points.groupBy("product_id", "event_time", "date").agg(F.min("price").alias("price"))
+    return points.groupBy("product_id", "event_time", "period").agg(F.min("price").alias("price"))
 
 
-def _changes(points: DataFrame, by: Sequence[str]) -> DataFrame:
+def _changes(points: DataFrame, *by: str | Column) -> DataFrame:
     """The first point of each group ``by`` and every later one whose price differs from the one before."""
     before = F.lag("price").over(Window.partitionBy(*by).orderBy("event_time"))
     return points.withColumn("before", before).where(F.col("before").isNull() | (F.col("before") != F.col("price"))).drop("before")
@@ -32,7 +30,7 @@ def _changes(points: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def daily_price_changes(points: DataFrame) -> DataFrame:
     """Each product's first price of every day and its changes within the day, so a hot product is split by day."""
-    return _changes(points, ["product_id", "date"])
+    return _changes(points, "product_id", utc_date("event_time"))
 
 
 def price_periods(changes: DataFrame) -> DataFrame:
@@ -41,7 +39,7 @@ def price_periods(changes: DataFrame) -> DataFrame:
     A day's last change names the price that the next day starts from, so no other points are needed.
     """
     until = F.lead("event_time").over(Window.partitionBy("product_id").orderBy("event_time"))
-    starts = _changes(changes, ["product_id"])
+    starts = _changes(changes, "product_id")
     return starts.select("product_id", "price", F.col("event_time").alias("valid_from"), until.alias("valid_to"))
 
 

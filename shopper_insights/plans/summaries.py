@@ -1,4 +1,4 @@
-"""Stored daily summaries that a new event file extends, renewing only the days it touches.
+"""Stored summaries that a new event file extends, renewing only the days or months it touches.
 
 Merging the same rows again changes nothing, so a stopped run is simply repeated.
 """
@@ -15,20 +15,20 @@ from ..operators import price_history, visitors
 from ..sources.sinks import kept, read_written, write_partitioned, write_table
 
 
-def renew_days(new: DataFrame, path: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merge ``new`` rows into the table at ``path`` (partitioned by ``date``); returns the touched days as stored now.
+def renew(new: DataFrame, path: str, by: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge ``new`` rows into the table at ``path``, partitioned by ``by``; returns the touched partitions as stored now.
 
-    The merged days are first written elsewhere, so the table is never read while its days are replaced.
+    They are first written elsewhere, so the table is never read while its partitions are replaced.
     """
-    new = kept(new, "new_days")
+    new = kept(new, "new_rows")
     try:
         held = read_written(new.sparkSession, path, schema=new.schema)
-        new = new.unionByName(held.join(F.broadcast(new.select("date").distinct()), "date", "left_semi"))
+        new = new.unionByName(held.join(F.broadcast(new.select(by).distinct()), by, "left_semi"))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    renewed = kept(merge(new), "renewed_days")
-    write_partitioned(renewed.hint("rebalance", "date"), path, by=["date"])
+    renewed = kept(merge(new), "renewed_rows")
+    write_partitioned(renewed.hint("rebalance", by), path, by=[by])
     return renewed
 
 
@@ -38,7 +38,7 @@ def rolling_visitors(events: DataFrame, path: str) -> DataFrame:
     Events of earlier calls aren't needed again.
     """
     summaries = visitors.daily_visitor_summaries(events)
-    renew_days(summaries, path, visitors.merge_visitor_summaries)
+    renew(summaries, path, "date", visitors.merge_visitor_summaries)
     return visitors.rolling_visitors(read_written(events.sparkSession, path, schema=summaries.schema))
 
 
@@ -46,11 +46,11 @@ def product_price_history(events: DataFrame, path: str) -> DataFrame:
     """Every product's price periods, after ``events`` were added to the history stored at ``path``.
 
     ``points`` has the price of each instant and ``changes`` those that differ from the one before on their day, both by
-    date. Only touched days are renewed there; ``periods`` is then written anew from all changes.
+    month. Only touched months are renewed there; ``periods`` is then written anew from all changes.
     """
-    points = renew_days(price_history.price_points(events), f"{path}/points", price_history.merge_price_points)
+    points = renew(price_history.price_points(events), f"{path}/points", "period", price_history.merge_price_points)
     changes = price_history.daily_price_changes(points)
-    write_partitioned(changes.hint("rebalance", "date"), f"{path}/changes", by=["date"])
+    write_partitioned(changes.hint("rebalance", "period"), f"{path}/changes", by=["period"])
     periods = price_history.price_periods(read_written(events.sparkSession, f"{path}/changes", schema=changes.schema))
     write_table(periods, f"{path}/periods")
     return read_written(events.sparkSession, f"{path}/periods", schema=periods.schema)
