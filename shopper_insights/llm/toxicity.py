@@ -18,6 +18,8 @@ BINS = 1 << 17
 CHAIN = 64
 #: Words on either side that a chain reads besides, so that spans across its ends keep their surroundings.
 CONTEXT = 16
+#: Chains whose marginals are held in memory at once.
+TOGETHER = 2048
 #: Labelled rows of each class that the model is fitted on, at most.
 SAMPLE_ROWS = 2500
 TAGGED_FROM = 0.5
@@ -83,15 +85,18 @@ def tagged(words: Spans, scores: np.ndarray, steps: np.ndarray) -> np.ndarray:
     """Probability that each word is toxic, from chains that overlap by ``CONTEXT`` words on either side."""
     if not len(scores):
         return np.zeros(0)
-    begin = np.flatnonzero(chains(words)[1] == 0)
-    end = np.append(begin[1:], len(scores))
-    reads = np.maximum(begin - CONTEXT, np.searchsorted(words.text, words.text[begin]))
-    size = np.minimum(end + CONTEXT, np.searchsorted(words.text, words.text[begin], "right")) - reads
-    chain = np.repeat(np.arange(len(begin)), size)
-    place = np.arange(len(chain)) - np.repeat(np.cumsum(size) - size, size)
-    word = reads[chain] + place
-    toxic, _ = marginals(scores[word], steps, chain, place)
-    return toxic[(word >= begin[chain]) & (word < end[chain])]
+    begins = np.flatnonzero(chains(words)[1] == 0)
+    ends, found = np.append(begins[1:], len(scores)), []
+    for i in range(0, len(begins), TOGETHER):
+        begin, end = begins[i : i + TOGETHER], ends[i : i + TOGETHER]
+        reads = np.maximum(begin - CONTEXT, np.searchsorted(words.text, words.text[begin]))
+        size = np.minimum(end + CONTEXT, np.searchsorted(words.text, words.text[begin], "right")) - reads
+        chain = np.repeat(np.arange(len(begin)), size)
+        place = np.arange(len(chain)) - np.repeat(np.cumsum(size) - size, size)
+        word = reads[chain] + place
+        toxic, _ = marginals(scores[word], steps, chain, place)
+        found.append(toxic[(word >= begin[chain]) & (word < end[chain])])
+    return np.concatenate(found)
 
 
 def text_features(toxic: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
