@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopper_insights.llm.samples import fit, fold, labelled_sample
-from shopper_insights.llm.texts import Joined, Spans, byte_set, documents, grams, joined, map_texts, mixed, span_keys, spans
+from shopper_insights.llm.texts import Joined, Spans, byte_set, chunks, documents, grams, joined, map_texts, mixed, span_keys, spans
 from shopper_insights.sources.tables import read_table
 
 BINS = 1 << 17
@@ -20,6 +20,9 @@ CHAIN = 64
 CONTEXT = 16
 #: Chains whose marginals are held in memory at once.
 TOGETHER = 2048
+#: Words of the sample whose features are counted at once, and bytes of it that are split into words at once.
+COUNTED_WORDS = 1 << 17
+SPLIT_BYTES = 1 << 19
 #: Labelled rows of each class that the model is fitted on, at most.
 SAMPLE_ROWS = 2500
 TAGGED_FROM = 0.5
@@ -37,11 +40,37 @@ class Model(NamedTuple):
 
 def word_features(source: Joined, words: Spans) -> np.ndarray:
     """Bins of every word's features: the word itself, its first 4 to 7 bytes, and one that all words share."""
-    keys = [words.key]
-    for size in (4, 5, 6, 7):
-        keys.append(span_keys(source.data, words.start, np.minimum(words.end, words.start + size)) + np.uint64(size))
-    keys.append(np.zeros_like(words.key))
-    return (mixed(np.stack(keys)) % np.uint64(BINS)).astype(np.int32)
+    bins = np.empty((6, len(words.key)), np.int32)
+    bins[0] = mixed(words.key) % np.uint64(BINS)
+    for row, size in enumerate((4, 5, 6, 7), 1):
+        keys = span_keys(source.data, words.start, np.minimum(words.end, words.start + size)) + np.uint64(size)
+        bins[row] = mixed(keys) % np.uint64(BINS)
+    bins[5] = mixed(np.zeros(1, np.uint64)) % np.uint64(BINS)
+    return bins
+
+
+def word_scores(weights: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """Every word's score for the toxic tag, added up feature by feature."""
+    scores = weights[bins[0]]
+    for row in bins[1:]:
+        scores += weights[row]
+    return scores
+
+
+def sample_words(texts: list) -> tuple[Spans, np.ndarray]:
+    """Words of many texts, without their places, and their features.
+
+    Texts are split in blocks, as their bytes take far more memory than their words.
+    """
+    text, key, features = [], [], []
+    for a, b in chunks(np.array([len(text) for text in texts]), SPLIT_BYTES):
+        source = joined(texts[a:b], lower=True)
+        words = spans(source, WORD_BYTES)
+        features.append(word_features(source, words))
+        text.append(words.text + a)
+        key.append(words.key)
+    no_places = np.zeros(0, np.int64)
+    return Spans(np.concatenate(text), no_places, no_places, np.concatenate(key)), np.concatenate(features, axis=1)
 
 
 def chains(words: Spans) -> tuple[np.ndarray, np.ndarray]:
@@ -110,10 +139,10 @@ def text_features(toxic: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray
     return np.stack([np.ones(texts), np.minimum(expected, 5), np.log1p(expected), np.minimum(50 * share, 5)])
 
 
-def unlike(source: Joined, words: Spans) -> np.ndarray:
+def unlike(words: Spans, texts: int) -> np.ndarray:
     """True for texts that are no near copies of an earlier one: neither their least nor their greatest three-word key came before."""
     keys, first = grams(words.key, words.text, 3)
-    fresh, seen = np.zeros(len(source.begin) - 1, bool), set()
+    fresh, seen = np.zeros(texts, bool), set()
     text = words.text[first]
     edges = np.searchsorted(text, np.arange(len(fresh) + 1))
     for i, (a, b) in enumerate(zip(edges, edges[1:])):
@@ -129,9 +158,13 @@ def tag_words(bins: np.ndarray, text: np.ndarray, toxic_text: np.ndarray) -> np.
     A feature does if it stands in many toxic texts and nearly never in clean ones, more than chance would bring
     about for any of so many features.
     """
-    present = np.unique(bins.astype(np.int64) * len(toxic_text) + text)
-    feature, of = present // len(toxic_text), toxic_text[present % len(toxic_text)]
-    bad, good = np.bincount(feature[of], minlength=BINS), np.bincount(feature[~of], minlength=BINS)
+    bad, good = np.zeros(BINS, np.int64), np.zeros(BINS, np.int64)
+    for a, b in chunks(np.bincount(text, minlength=len(toxic_text)), COUNTED_WORDS):
+        here = slice(*np.searchsorted(text, [a, b]))
+        present = np.unique(bins[:, here] + (text[here] - a) * BINS)
+        feature, of = present % BINS, toxic_text[a + present // BINS]
+        bad += np.bincount(feature[of], minlength=BINS)
+        good += np.bincount(feature[~of], minlength=BINS)
     share_bad, share_good = bad / max(toxic_text.sum(), 1), good / max((~toxic_text).sum(), 1)
     usual, part = toxic_text.mean(), bad / np.maximum(bad + good, 1)
     gain = bad * np.log(np.maximum(part, 1e-9) / usual) + good * np.log(np.maximum(1 - part, 1e-9) / max(1 - usual, 1e-9))
@@ -145,11 +178,9 @@ def train(texts: list, labels: list) -> Model:
     model = Model(np.zeros(BINS), np.zeros((2, 2)), np.array([-3.0, 0, 0, 0]))
     if len(set(labels)) < 2:
         return model
-    source = joined(texts, lower=True)
-    words = spans(source, WORD_BYTES)
+    words, bins = sample_words(texts)
     toxic_text = np.array(labels) == 1
-    bins = word_features(source, words)
-    kept = unlike(source, words)
+    kept = unlike(words, len(texts))
     inside = kept[words.text]
     truth = np.zeros(len(inside), bool)
     renumbered = np.cumsum(kept) - 1
@@ -167,14 +198,14 @@ def train(texts: list, labels: list) -> Model:
     weights, steps = model.words, model.steps
     squares, step_squares = np.full(BINS, 1e-6), np.full((2, 2), 1e-6)
     for _ in range(40):
-        toxic, expected = marginals(weights[feature].sum(axis=0), steps, chain_used, place_used)
+        toxic, expected = marginals(word_scores(weights, feature), steps, chain_used, place_used)
         slope = np.bincount(feature.ravel(), np.tile(aim - toxic, len(feature)), minlength=BINS) - 0.05 * weights
         squares += slope**2
         weights += 0.5 * slope / np.sqrt(squares)
         step_slope = aim_steps - expected - 0.05 * steps
         step_squares += step_slope**2
         steps += 0.2 * step_slope / np.sqrt(step_squares)
-    toxic = tagged(words, weights[bins].sum(axis=0), steps)
+    toxic = tagged(words, word_scores(weights, bins), steps)
     made = text_features(toxic, words.text, len(texts))
     score, squares = np.zeros(len(made)), np.full(len(made), 1e-6)
     for _ in range(600):
@@ -195,7 +226,7 @@ def tag_toxic(docs: DataFrame, model: Model, carry: list[str] | tuple[str, ...]
     def run(texts: list) -> tuple[None, dict]:
         source = joined(texts, lower=True)
         words = spans(source, WORD_BYTES)
-        toxic = tagged(words, model.words[word_features(source, words)].sum(axis=0), model.steps)
+        toxic = tagged(words, word_scores(model.words, word_features(source, words)), model.steps)
         score = 1 / (1 + np.exp(-model.text @ text_features(toxic, words.text, len(texts))))
         at = np.flatnonzero(toxic >= TAGGED_FROM)
         found = pa.StructArray.from_arrays(
