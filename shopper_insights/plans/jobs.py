@@ -74,7 +74,8 @@ def ingest_event_lines(lines: DataFrame, table_path: str, quarantine_path: str)
     valid = with_period(line_rules.parse_event_lines(lines))
     _store_deliveries(rejected.withColumn("period", F.lit(None).cast("string")), quarantine_path, lines)
     table = _store_deliveries(valid, table_path, lines).alias("table")
-    files = lines.select(F.md5("source_file").alias("delivery")).distinct().alias("files")
+    # Sent to every task, as all lines of one file would meet in a single one otherwise.
+    files = F.broadcast(lines.select(F.md5("source_file").alias("delivery")).distinct()).alias("files")
     same = F.col("table.delivery").eqNullSafe(F.col("files.delivery"))
     return table.join(files, same, "left_semi").select(valid.columns)
 

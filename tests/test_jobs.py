@@ -107,6 +107,21 @@ def test_line_ingest_is_idempotent_and_complete(spark, scratch):
     assert valid + rejected == raw.count()
 
 
+def test_lines_of_one_file_stay_in_many_tasks(spark, scratch):
+    # Made-up lines of one file, too many for Spark to send them to every task.
+    schema = "line_id bigint, source_file string, " + ", ".join(f"{c} string" for c in line_rules.TEXT_FIELDS)
+    row = ("2024-Mar.csv", "2024-03-01 10:00:00 UTC", "view", "1", "c", None, None, "1.50", "7", "s")
+    raw = spark.createDataFrame([(i, *row) for i in range(40)], schema).repartition(4)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        table = jobs.ingest_event_lines(raw, f"{scratch}/events", f"{scratch}/quarantine")
+        tasks = [r[0] for r in table.select(F.spark_partition_id()).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(tasks) == 40 and len(set(tasks)) > 1
+
+
 def test_quarantine_reasons_in_order(spark):
     # Made-up raw lines, one per rule, plus a repeated header line.
     rows = [
