@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from shopper_insights.operators import conversion
 from shopper_insights.plans import jobs, reports
@@ -14,6 +15,7 @@ from shopper_insights.streaming import aggregates, ingest
 from shopper_insights.streaming.sources import event_file_stream
 
 from .conftest import data_folder, normal_rows
+from .fixtures import events
 
 
 def _split_by_file(spark, table, folder):
@@ -73,6 +75,16 @@ def test_stream_ingest_resumes_exactly_once(spark, scratch):
     assert normal_rows(final.drop("period").collect()) == normal_rows(table.collect())
 
 
+def test_stream_ingest_writes_months_side_by_side(spark, scratch, monkeypatch):
+    events(spark, with_february=True).write.parquet(f"{scratch}/in")
+    name, seen, start = "spark.sql.maxConcurrentOutputFileWriters", [], DataStreamWriter.start
+    before = spark.conf.get(name)
+    monkeypatch.setattr(DataStreamWriter, "start", lambda *a, **b: (seen.append(int(spark.conf.get(name))), start(*a, **b))[1])
+    table = ingest.stream_event_files(event_file_stream(spark, f"{scratch}/in"), f"{scratch}/table", f"{scratch}/progress")
+    assert seen and min(seen) >= 12 and spark.conf.get(name) == before
+    assert table.count() == events(spark, with_february=True).count()
+
+
 def test_streaming_aggregates_restart_without_double_counting(spark, scratch):
     table = shop_events(spark, data_folder("sf0.001"))
     parts = _split_by_file(spark, table, f"{scratch}/delivered")
