@@ -70,13 +70,17 @@ def category_tree(events: DataFrame) -> DataFrame:
     """Traffic and sales per UTC month of every node of the category tree, from the whole shop (level 0) down.
 
     The parts of a category code, split at its dots, are the levels. Events are summed by user before they are passed
-    up the tree, so each visitor counts once in every node above the categories they saw.
+    up the tree, so each visitor counts once in every node above the categories they saw. All categories of a user meet
+    in one of as many tasks as a shuffle has, so the rows of the upper nodes, several for each category, are never
+    shuffled, nor do many of them gather in a task because what they are made from is small.
     """
     users = events.groupBy(utc_period("event_time").alias("period"), "category_code", "user_id").agg(
         rows().alias("events"), type_count(PURCHASE).alias("purchases"), decimal_sum(when_type(PURCHASE, "price")).alias("revenue")
     )
     parts = F.coalesce(F.split("category_code", r"\."), F.array().cast("array<string>"))
     nodes = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.struct(n.alias("level"), F.array_join(F.slice(parts, 1, n), ".").alias("node")))
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    users = users.repartition(tasks, "period", "user_id")
     nodes = users.withColumn("at", F.explode(nodes)).groupBy("period", "at.level", "at.node", "user_id")
     sums = [F.sum(name).alias(name) for name in ("events", "purchases", "revenue")]
     return nodes.agg(*sums).groupBy("period", "level", "node").agg(
