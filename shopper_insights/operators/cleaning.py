@@ -86,9 +86,10 @@ def impute_price(df: DataFrame) -> DataFrame:
 def dedupe_events(df: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """One row per distinct combination of ``columns`` (NULLs equal, text exact).
 
-    Duplicates are combined on the map side before the shuffle.
+    Rows are dealt out by their values before repeats are removed: few rows repeat, so a task that collected the
+    different rows of its input first would fill its memory and send nearly all of them on.
     """
-    return df.select(*columns).distinct()
+    return df.select(*columns).repartition(*columns).distinct()
 
 
 def column_cardinality(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from shopper_insights.operators import scorecards
+from shopper_insights.operators import cleaning, scorecards
 
 from .fixtures import events
 
@@ -13,6 +13,21 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _before_first_shuffle(df) -> str:
+    """The steps that run where the rows are read."""
+    return _plan(df).rpartition("Exchange ")[2]
+
+
+def test_repeats_are_removed_after_the_shuffle(spark):
+    assert "HashAggregate" not in _before_first_shuffle(cleaning.dedupe_events(events(spark)))
+
+
+def test_both_zeros_are_one_price(spark):
+    # Made-up prices.
+    rows = spark.createDataFrame([(p,) for p in (0.0, -0.0, float("nan"), float("nan"), None, None)], "price double").repartition(6)
+    assert cleaning.dedupe_events(rows, ["price"]).count() == 3
+
+
 def test_upper_categories_of_a_user_are_not_shuffled(spark):
     dealt = [line for line in _plan(scorecards.category_tree(events(spark))).splitlines() if "Exchange hashpartitioning" in line]
     users = [line for line in dealt if "user_id" in line and "category_code" not in line]
