@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from shopper_insights.operators import cleaning, scorecards
+from shopper_insights.operators import cleaning, products, scorecards
 
 from .fixtures import events
 
@@ -28,6 +28,10 @@ def test_both_zeros_are_one_price(spark):
     assert cleaning.dedupe_events(rows, ["price"]).count() == 3
 
 
+def test_viewed_brands_remove_repeats_after_the_shuffle(spark):
+    assert "HashAggregate" not in _before_first_shuffle(products.top_viewed_brands(events(spark)))
+
+
 def test_upper_categories_of_a_user_are_not_shuffled(spark):
     dealt = [line for line in _plan(scorecards.category_tree(events(spark))).splitlines() if "Exchange hashpartitioning" in line]
     users = [line for line in dealt if "user_id" in line and "category_code" not in line]
