@@ -39,10 +39,15 @@ def read_events(spark: SparkSession, paths: str | Sequence[str], multi_line: boo
 
 
 def file_name():
-    """The name of the file each row was read from. A file may be stored as a folder of parts, which then has its name."""
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    named = F.regexp_extract(path, r"([^/]+\.csv)(/[^/]+)?$", 1)
-    return F.when(named != "", named).otherwise(F.substring_index(path, "/", -1))
+    """The name of the file each row was read from. A file may be stored as a folder of parts, which then has its name.
+
+    The path is cut at its slashes before anything is decoded: this runs for every row, and a pattern that looks for the
+    name in a long path takes several times as long as reading the row.
+    """
+    path = F.col("_metadata.file_path")
+    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    named = F.when(folder.endswith(".csv") & (folder != ".csv"), folder).otherwise(F.substring_index(path, "/", -1))
+    return F.url_decode(F.replace(named, F.lit("+"), F.lit("%2B")))
 
 
 def read_event_files(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:

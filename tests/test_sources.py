@@ -51,6 +51,22 @@ def test_file_names_give_the_period(spark, scratch):
     assert all(period is not None for _, period in pairs)
 
 
+def test_file_names_are_cut_from_paths_without_a_pattern(spark, scratch):
+    """Names of all kinds, of files and of folders of parts; both are made up for the test."""
+    row = spark.createDataFrame([("x",)], "brand string")
+    for name in ("2023-Oct.csv", "a +b%20é.csv"):
+        row.write.options(**sinks.EXACT_CSV).csv(f"{scratch}/parts/{name}")
+    os.makedirs(f"{scratch}/files")
+    for name in ("2023-Nov.csv", "c +d%2B.csv", "plain", ".csv"):
+        with open(f"{scratch}/files/{name}", "w") as file:
+            file.write("brand\nx\n")
+    parts = files.read_events_raw(spark, f"{scratch}/parts/*")
+    assert {r["source_file"] for r in parts.collect()} == {"2023-Oct.csv", "a +b%20é.csv"}
+    single = files.read_events_raw(spark, f"{scratch}/files")
+    assert {r["source_file"] for r in single.collect()} == {"2023-Nov.csv", "c +d%2B.csv", "plain"}
+    assert "regexp" not in single._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_inferred_and_raw_readings(spark, scratch):
     table = shop_events(spark, data_folder("sf0.001"))
     names = _deliver(table, f"{scratch}/files")
