@@ -83,13 +83,20 @@ def impute_price(df: DataFrame) -> DataFrame:
     return df.withColumn("price", F.coalesce(F.col("price"), mean))
 
 
-def dedupe_events(df: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+#: Rows that one task of :func:`dedupe_events` holds, which bounds its memory however large the table is.
+ROWS_PER_TASK = 200_000
+
+
+def dedupe_events(df: DataFrame, columns: Sequence[str] = EVENT_COLUMNS, size: int | None = None) -> DataFrame:
     """One row per distinct combination of ``columns`` (NULLs equal, text exact).
 
     Rows are dealt out by their values before repeats are removed: few rows repeat, so a task that collected the
-    different rows of its input first would fill its memory and send nearly all of them on.
+    different rows of its input first would fill its memory and send nearly all of them on. They go to as many tasks
+    as their number asks for. ``size`` is that number; without it the rows are counted, which for a stored table only
+    reads its files' footers.
     """
-    return df.select(*columns).repartition(*columns).distinct()
+    tasks = 1 + (df.count() if size is None else size) // ROWS_PER_TASK
+    return df.select(*columns).repartition(tasks, *columns).distinct()
 
 
 def column_cardinality(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

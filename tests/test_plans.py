@@ -22,7 +22,17 @@ def test_repeats_are_removed_after_the_shuffle(spark):
     assert "HashAggregate" not in _before_first_shuffle(cleaning.dedupe_events(events(spark)))
 
 
-def test_both_zeros_are_one_price(spark):
+def test_more_rows_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 10)
+    for copies in (1, 40):
+        table = events(spark).crossJoin(spark.range(copies).select())
+        for cleaned in (cleaning.dedupe_events(table), products.top_viewed_brands(table)):
+            (tasks,) = re.findall(r"user_session#\d+, (\d+)\), REPARTITION_BY_NUM", _plan(cleaned))
+            assert int(tasks) == 1 + table.count() // 10
+
+
+def test_both_zeros_are_one_price(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 1)
     # Made-up prices.
     rows = spark.createDataFrame([(p,) for p in (0.0, -0.0, float("nan"), float("nan"), None, None)], "price double").repartition(6)
     assert cleaning.dedupe_events(rows, ["price"]).count() == 3
