@@ -68,12 +68,15 @@ def top_categories(events: DataFrame, n: int = 10, by: Sequence[str] = ()) -> Da
     return top_rows(counts, n, [F.desc("interaction_count"), F.asc_nulls_last("category_code")], by)
 
 
-def top_viewed_brands(events: DataFrame, n: int = 10, types: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
+def top_viewed_brands(
+    events: DataFrame, n: int = 10, types: Sequence[str] | None = None, by: Sequence[str] = (), clean: bool = False
+) -> DataFrame:
     """Brands by events after filling unknowns and removing repeated rows.
 
-    Every event type counts unless ``types`` narrows it (``["view"]`` gives true views).
+    Every event type counts unless ``types`` narrows it (``["view"]`` gives true views). ``clean`` events have been
+    through both cleaning steps already, which would change nothing but shuffle every row once more.
     """
-    cleaned = dedupe_events(fill_unknown(events), [*by, *EVENT_COLUMNS])
+    cleaned = events if clean else dedupe_events(fill_unknown(events), [*by, *EVENT_COLUMNS])
     if types:
         cleaned = cleaned.where(F.col("event_type").isin(list(types)))
     counts = cleaned.groupBy(*by, "brand").agg(rows().alias("view_count"))

@@ -235,10 +235,10 @@ def exploration_report(events: DataFrame, path: str) -> DataFrame:
 
     Cleaning is fill_sessions, then fill_unknown, then removal of rows repeated in
     all nine event columns. The cleaned table is written once and the summaries
-    read it back, so they do not recompute the cleaning.
+    read it back, so they do not recompute the cleaning. Filling keeps the number of rows.
     """
     spark = events.sparkSession
-    cleaned = cleaning.dedupe_events(cleaning.fill_unknown(cleaning.fill_sessions(events)))
+    cleaned = cleaning.dedupe_events(cleaning.fill_unknown(cleaning.fill_sessions(events)), size=events.count())
     write_table(cleaned, f"{path}/cleaned_events")
     clean = read_written(spark, f"{path}/cleaned_events")
     tables = {
@@ -247,7 +247,7 @@ def exploration_report(events: DataFrame, path: str) -> DataFrame:
         "daily_visitors": conversion.daily_visitors(clean),
         "top_purchased_brands": products.top_purchased_brands(clean, 25),
         "top_categories": products.top_categories(clean, 10),
-        "top_viewed_brands": products.top_viewed_brands(clean, 10),
+        "top_viewed_brands": products.top_viewed_brands(clean, 10, clean=True),
     }
     counts = []
     for name, table in tables.items():

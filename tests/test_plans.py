@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from shopper_insights.operators import cleaning, products, scorecards
+from shopper_insights.plans import reports
 
 from .fixtures import events
 
@@ -42,6 +43,18 @@ def test_viewed_brands_remove_repeats_after_the_shuffle(spark):
     assert "HashAggregate" not in _before_first_shuffle(products.top_viewed_brands(events(spark)))
 
 
+def test_exploration_report_removes_repeats_once(spark, scratch, monkeypatch):
+    calls = []
+    once = lambda *args, **options: calls.append(args) or dedupe(*args, **options)
+    dedupe = cleaning.dedupe_events
+    monkeypatch.setattr(cleaning, "dedupe_events", once)
+    monkeypatch.setattr(products, "dedupe_events", once)
+    reports.exploration_report(events(spark), scratch)
+    assert len(calls) == 1
+    found = spark.read.parquet(f"{scratch}/top_viewed_brands").collect()
+    assert sorted(map(tuple, found)) == sorted(map(tuple, products.top_viewed_brands(events(spark)).collect()))
+
+
 def test_upper_categories_of_a_user_are_not_shuffled(spark):
     dealt = [line for line in _plan(scorecards.category_tree(events(spark))).splitlines() if "Exchange hashpartitioning" in line]
     users = [line for line in dealt if "user_id" in line and "category_code" not in line]
