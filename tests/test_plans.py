@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from shopper_insights.operators import cleaning, products, scorecards
+from shopper_insights.operators import cleaning, clustering, products, scorecards
 from shopper_insights.plans import reports
 
 from .fixtures import events
@@ -55,6 +55,18 @@ def test_exploration_report_removes_repeats_once(spark, scratch, monkeypatch):
     assert sorted(map(tuple, found)) == sorted(map(tuple, products.top_viewed_brands(events(spark)).collect()))
 
 
+def test_few_users_are_clustered_in_few_tasks(spark, monkeypatch):
+    tasks, fit = [], clustering._fit_users
+    monkeypatch.setattr(clustering, "_fit_users", lambda users, *rest: tasks.append(users.rdd.getNumPartitions()) or fit(users, *rest))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        assert clustering.kmeans_elbow_search(events(spark), ks=[2, 3]).count() == 2
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert tasks == [clustering.LEAST_TASKS] * 2
+
+
 def test_upper_categories_of_a_user_are_not_shuffled(spark):
     dealt = [line for line in _plan(scorecards.category_tree(events(spark))).splitlines() if "Exchange hashpartitioning" in line]
     users = [line for line in dealt if "user_id" in line and "category_code" not in line]
