@@ -165,3 +165,17 @@ def test_passages_of_common_sentences_are_found(spark, others):
         assert len(shingles[r["doc_id"]] & shingles[r["other_id"]]) >= 0.8 * 46
     assert len({r["doc_id"] // 2 for r in found if r["doc_id"] < 300}) >= 0.95 * 150
     assert all(r["doc_id"] < 300 for r in found)
+
+
+def test_passages_around_a_common_sentence_are_all_found(spark):
+    """Pairs of texts go on alike after a stock sentence; a thousand other texts share that sentence alone, which is too short."""
+    pick = random.Random(12)
+    some = lambda n: words(pick, "abcdefghij", n)
+    stock = [some(40) for _ in range(3)]
+    rows = []
+    for i in range(100):
+        passage = stock[i % 3] + some(12)
+        rows += [some(pick.randint(20, 60)) + passage + some(40) for _ in range(2)]
+    rows += [some(pick.randint(20, 60)) + pick.choice(stock) + some(40) for _ in range(1000)]
+    found = passages.repeated_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id long, text string")).collect()
+    assert {(min(r["doc_id"], r["other_id"]), max(r["doc_id"], r["other_id"])) for r in found} == {(i, i + 1) for i in range(0, 200, 2)}
