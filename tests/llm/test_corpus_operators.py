@@ -179,3 +179,14 @@ def test_passages_around_a_common_sentence_are_all_found(spark):
     rows += [some(pick.randint(20, 60)) + pick.choice(stock) + some(40) for _ in range(1000)]
     found = passages.repeated_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id long, text string")).collect()
     assert {(min(r["doc_id"], r["other_id"]), max(r["doc_id"], r["other_id"])) for r in found} == {(i, i + 1) for i in range(0, 200, 2)}
+
+
+def test_a_common_passage_is_not_looked_up_in_all_texts(spark):
+    """All texts share a long passage, after one of ten phrases: one text with the same phrase is enough for each."""
+    pick = random.Random(14)
+    some = lambda n: words(pick, "abcdefghij", n)
+    passage, phrases = some(60), [some(10) for _ in range(10)]
+    rows = [some(pick.randint(20, 60)) + phrases[i % 10] + passage + some(40) for i in range(1000)]
+    found = passages.repeated_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id long, text string")).collect()
+    assert len({r["doc_id"] for r in found}) == 999
+    assert len(found) < 5.5 * 1000
