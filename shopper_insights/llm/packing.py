@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +21,8 @@ WINDOW = 2048
 END_ID = 1
 #: Text packed together in one task. Each share leaves at most a few windows partly filled.
 SHARE_BYTES = 24 << 20
+#: Shares are so many times smaller if the pieces bring their ids, which take more room than the text.
+SMALLER_WITH_IDS = 4
 #: Words whose ids a task remembers at a time.
 REMEMBERED = 1_200_000
 
@@ -110,12 +113,12 @@ def pack(
     piece its ``start`` in the text's tokens, its ``length``, the CRC-32 of its ids, the text's ``doc_tokens``,
     the ``sequence_id`` of its window and its ``offset`` there; ``with_ids`` adds the ids.
 
-    Texts are dealt into shares of about ``SHARE_BYTES`` by a hash of their id and tokens, and each share is packed by
-    itself. A null or empty text is one piece with the end token alone. Repeated rows are packed once each. An
+    Texts are dealt into shares of about ``SHARE_BYTES`` (``with_ids``: a ``SMALLER_WITH_IDS``-th of it) by a hash of their
+    id and tokens, and each share is packed by itself. A null or empty text is one piece with the end token alone. Repeated rows are packed once each. An
     empty table gives an empty result.
     """
     size = docs.agg(F.sum(F.octet_length(column("text").cast("string")).cast("double"))).first()[0] or 0
-    shares = int(size // SHARE_BYTES) + 1
+    shares = int(size * (SMALLER_WITH_IDS if with_ids else 1) // SHARE_BYTES) + 1
 
     def make():
         encode = encoder(vocabulary)
@@ -145,9 +148,14 @@ def pack(
     order = [("length", "descending"), ("ids_crc32", "ascending"), ("start", "ascending"), *[("doc_id", "ascending")] * ("doc_id" in carry)]
 
     def arrange(share: pa.Table) -> pa.Table:
+        # All texts are encoded by now; a worker that did so gives the memory of its words back.
+        encoder.cache_clear()
         number = share["share"][0].as_py()
-        share = share.sort_by(order).drop_columns("share")
-        window, offset = best_fit(share["length"].to_numpy(), capacity)
+        # The rows stay where they are, as sorting them would copy all ids.
+        rank = pc.sort_indices(share.select([name for name, _ in order]), order).to_numpy()
+        window, offset = np.empty(len(rank), np.int64), np.empty(len(rank), np.int64)
+        window[rank], offset[rank] = best_fit(share["length"].to_numpy()[rank], capacity)
+        share = share.drop_columns("share")
         return share.append_column("sequence_id", pa.array(window * shares + number)).append_column("offset", pa.array(offset))
 
     schema = T.StructType([*pieces.drop("share").schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])

@@ -98,6 +98,17 @@ def test_windows_hold_every_token_once(tokenizers, odd_docs):
     assert sorted(r["length"] for r in rows if r["doc_id"] in (2, 3)) == [1, 1]
 
 
+def test_ids_packed_together_take_less_than_a_share(spark, tokenizers, monkeypatch):
+    """Windows as large as this hold everything that is packed together."""
+    monkeypatch.setattr(packing, "SHARE_BYTES", 100_000)
+    docs = spark.createDataFrame(list(enumerate(made_up("abcd efgh", 2000, 200))), "doc_id long, text string")
+    rows = packing.pack(docs, os.path.join(tokenizers, packing.VOCABULARY_FILE), capacity=1 << 20, with_ids=True).collect()
+    together = Counter()
+    for row in rows:
+        together[row["sequence_id"]] += 4 * len(row["ids"])
+    assert len(rows) == 2000 and max(together.values()) < 100_000
+
+
 def test_licences():
     pick = random.Random(1)
     words = ["MIT", "license", "License,", "apache", "general", "public", "é", "gnu", "rights reserved", "mit\x00license", "version 3"]
