product_price_history: group price points once and store first deliveries directly

Symptom: a first delivery was grouped twice and written three times before its month partitions were complete.
Evidence: 5.9 million events gave 33.9 million rows read and 610 MB shuffled; two stages grouped the same 5.4 million points, which were written to two temporary tables.
Fix: price_points leaves grouping to merge_price_points, and renew writes straight to the table as long as nothing is stored there. rolling_visitors stores its first summaries in the same way; its cost was not measured.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 959 -> 833 s, shuffle 5.78 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 1.86 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 5432 -> 3245 s, shuffle 28.37 -> 22.82 GB, spill 2.70 -> 0.00 GB, read 19.23 -> 9.61 GB, longest task 49 -> 21 s, peak JVM execution memory of a task 1409 -> 369 MB; with hot keys, at 1 GB of input CPU 1052 -> 817 s, shuffle 5.79 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 2.03 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -9,16 +9,16 @@ from ..functions.time import utc_date, utc_period
 
 
 def price_points(events: DataFrame) -> DataFrame:
-    """The lowest price of each product at each instant it was seen with one, with its ``period`` (month).
+    """The price of each product at each instant it was seen with one, with its ``period`` (month).
 
-    0.0 is a price. Rows without a product, a time or a price are left out; repeated rows change nothing.
+    0.0 is a price. Rows without a product, a time or a price are left out. Repeated rows and several prices of one
+    instant stay until ``merge_price_points`` brings them together, so that stored and new points are grouped only once.
     """
-    priced = events.select("product_id", "event_time", "price").dropna()
-    return priced.groupBy("product_id", "event_time").agg(F.min("price").alias("price")).withColumn("period", utc_period("event_time"))
+    return events.select("product_id", "event_time", utc_period("event_time").alias("period"), "price").dropna()
 
 
 def merge_price_points(points: DataFrame) -> DataFrame:
-    """One point per product and instant from any number of them."""
+    """One point per product and instant, with the lowest price, from any number of them; repeated rows change nothing."""
     return points.groupBy("product_id", "event_time", "period").agg(F.min("price").alias("price"))
 
 

@@ -18,15 +18,19 @@ from ..sources.sinks import kept, read_written, write_partitioned, write_table
 def renew(new: DataFrame, path: str, by: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Merge ``new`` rows into the table at ``path``, partitioned by ``by``; returns the touched partitions as stored now.
 
-    They are first written elsewhere, so the table is never read while its partitions are replaced.
+    A first delivery is written straight to ``path``. Later ones are first written elsewhere, so the table is never read
+    while its partitions are replaced.
     """
-    new = kept(new, "new_rows")
     try:
         held = read_written(new.sparkSession, path, schema=new.schema)
-        new = new.unionByName(held.join(F.broadcast(new.select(by).distinct()), by, "left_semi"))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
+        merged = merge(new)
+        write_partitioned(merged.hint("rebalance", by), path, by=[by])
+        return read_written(new.sparkSession, path, schema=merged.schema)
+    new = kept(new, "new_rows")
+    new = new.unionByName(held.join(F.broadcast(new.select(by).distinct()), by, "left_semi"))
     renewed = kept(merge(new), "renewed_rows")
     write_partitioned(renewed.hint("rebalance", by), path, by=[by])
     return renewed

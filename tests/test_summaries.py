@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shopper_insights.operators import sessions
 from shopper_insights.plans import summaries
+from shopper_insights.sources.sinks import kept
 from shopper_insights.sources.tables import shop_events
 from shopper_insights.streaming import aggregates
 from shopper_insights.streaming.sources import event_file_stream
@@ -80,6 +81,26 @@ def test_price_history_extended_file_by_file(spark, scratch):
         assert normal_rows(found.collect()) == normal_rows(plain_periods(rows[:end]))
 
 
+def test_price_history_of_nothing_yet(spark, scratch):
+    schema = "product_id string, event_time timestamp, price double"
+    assert summaries.product_price_history(spark.createDataFrame([], schema), scratch).count() == 0
+    rows = [("p", START, 2.0), ("p", START, 1.0)]
+    for _ in range(2):
+        found = summaries.product_price_history(spark.createDataFrame(rows, schema), scratch)
+        assert normal_rows(found.collect()) == normal_rows([("p", 1.0, START, None)])
+
+
+def test_first_delivery_is_stored_without_copies(spark, scratch, monkeypatch):
+    copies = []
+    monkeypatch.setattr(summaries, "kept", lambda df, name: copies.append(name) or kept(df, name))
+    events = spark.createDataFrame([("p", START, 1.0, "u")], "product_id string, event_time timestamp, price double, user_id string")
+    summaries.product_price_history(events, f"{scratch}/prices")
+    summaries.rolling_visitors(events, f"{scratch}/visitors")
+    assert copies == []
+    summaries.product_price_history(events, f"{scratch}/prices")
+    assert copies == ["new_rows", "renewed_rows"]
+
+
 @pytest.fixture(scope="module")
 def clicks():
     """Made-up events with pauses of exactly 30 minutes and a second more."""
