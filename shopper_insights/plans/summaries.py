product_price_history: read only the months that a new file touches

Symptom: adding a file read every stored price point, so each delivery cost more as the history grew.
Evidence: the new file held 0.44 million points, but 5.4 million stored ones were read; the join that picked the touched months did not prune partitions.
Fix: renew passes the names of touched partitions as a filter, which Spark applies before it opens any file. Only these names, one per month or day, reach the driver. The same holds for rolling_visitors, whose cost was not measured.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 959 -> 833 s, shuffle 5.78 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 1.86 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 5432 -> 3245 s, shuffle 28.37 -> 22.82 GB, spill 2.70 -> 0.00 GB, read 19.23 -> 9.61 GB, longest task 49 -> 21 s, peak JVM execution memory of a task 1409 -> 369 MB; with hot keys, at 1 GB of input CPU 1052 -> 817 s, shuffle 5.79 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 2.03 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -19,7 +19,7 @@ def renew(new: DataFrame, path: str, by: str, merge: Callable[[DataFrame], DataF
     """Merge ``new`` rows into the table at ``path``, partitioned by ``by``; returns the touched partitions as stored now.
 
     A first delivery is written straight to ``path``. Later ones are first written elsewhere, so the table is never read
-    while its partitions are replaced.
+    while its partitions are replaced. Only names of touched partitions reach the driver, so that no other one is read.
     """
     try:
         held = read_written(new.sparkSession, path, schema=new.schema)
@@ -30,8 +30,8 @@ def renew(new: DataFrame, path: str, by: str, merge: Callable[[DataFrame], DataF
         write_partitioned(merged.hint("rebalance", by), path, by=[by])
         return read_written(new.sparkSession, path, schema=merged.schema)
     new = kept(new, "new_rows")
-    new = new.unionByName(held.join(F.broadcast(new.select(by).distinct()), by, "left_semi"))
-    renewed = kept(merge(new), "renewed_rows")
+    touched = [value for (value,) in new.select(by).distinct().collect()]
+    renewed = kept(merge(new.unionByName(held.where(F.col(by).isin(touched)))), "renewed_rows")
     write_partitioned(renewed.hint("rebalance", by), path, by=[by])
     return renewed
 

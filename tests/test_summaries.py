@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,6 +102,17 @@ def test_first_delivery_is_stored_without_copies(spark, scratch, monkeypatch):
     assert copies == ["new_rows", "renewed_rows"]
 
 
+def test_only_touched_months_are_read_again(spark, scratch, monkeypatch):
+    schema, later = "product_id string, event_time timestamp, price double", START + dt.timedelta(days=31)
+    summaries.product_price_history(spark.createDataFrame([("p", START, 1.0), ("p", later, 2.0)], schema), scratch)
+    plans = []
+    monkeypatch.setattr(summaries, "kept", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or kept(df, name))
+    found = summaries.product_price_history(spark.createDataFrame([("p", later, 1.0), ("q", later, 3.0)], schema), scratch)
+    assert re.search(r"PartitionFilters: \[[^\]]*2024-04", plans[-1])
+    assert normal_rows(found.collect()) == normal_rows([("p", 1.0, START, None), ("q", 3.0, later, None)])
+    assert summaries.product_price_history(spark.createDataFrame([], schema), scratch).count() == 2
+
+
 @pytest.fixture(scope="module")
 def clicks():
     """Made-up events with pauses of exactly 30 minutes and a second more."""
