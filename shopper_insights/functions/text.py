@@ -55,9 +55,10 @@ def session_number(c: str | Column) -> Column:
 
 
 def file_period(c: str | Column = "source_file") -> Column:
-    """``yyyy-MM`` named by a file called ``YYYY-Mon.csv``; NULL for any other name."""
-    name = _col(c)
-    year = F.regexp_extract(name, FILE_NAME_PATTERN, 1)
-    abbreviation = F.regexp_extract(name, FILE_NAME_PATTERN, 2)
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), abbreviation)
-    return F.when(month > 0, F.concat(year, F.lit("-"), F.lpad(month.cast("string"), 2, "0")))
+    """``yyyy-MM`` named by a file called ``YYYY-Mon.csv``; NULL for any other name.
+
+    The pattern is matched once, as this runs for every row: only a name that fits it has a month in the map.
+    """
+    months = F.create_map(*[F.lit(text) for number, name in enumerate(MONTH_ABBREVIATIONS, 1) for text in (name, f"{number:02}")])
+    month = F.try_element_at(months, F.regexp_extract(_col(c), FILE_NAME_PATTERN, 2))
+    return F.concat(F.substring(_col(c), 1, 4), F.lit("-"), month)

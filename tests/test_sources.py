@@ -51,6 +51,15 @@ def test_file_names_give_the_period(spark, scratch):
     assert all(period is not None for _, period in pairs)
 
 
+def test_period_of_odd_file_names_with_one_match(spark):
+    months = {"2023-Oct.csv": "2023-10", "0001-Jan.csv": "0001-01", "2024-Dec.csv\n": "2024-12"}
+    others = ["", None, "2023-oct.csv", "2023-Abc.csv", "2023-.csv", "x2023-Oct.csv", "2023-Oct.csv.gz", "23-Oct.csv", "2023-Octo.csv"]
+    names = spark.createDataFrame([(name,) for name in [*months, *others]], "source_file string")
+    read = files.with_source_period(names)
+    assert {tuple(r) for r in read.collect()} == {*months.items(), *((name, None) for name in others)}
+    assert read._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract") == 1
+
+
 def test_file_names_are_cut_from_paths_without_a_pattern(spark, scratch):
     """Names of all kinds, of files and of folders of parts; both are made up for the test."""
     row = spark.createDataFrame([("x",)], "brand string")
