product_price_history: leave the month out of the key that groups price points

Symptom: the tasks that group price points held a month beside every product and time, which made their tables in memory larger.
Evidence: over 59 million events (local, 8 cores), the largest task took 705 MB while grouping new points; the month follows from the time and separates no groups.
Fix: merge_price_points groups by product and time and adds the month to the result.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 959 -> 833 s, shuffle 5.78 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 1.86 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 5432 -> 3245 s, shuffle 28.37 -> 22.82 GB, spill 2.70 -> 0.00 GB, read 19.23 -> 9.61 GB, longest task 49 -> 21 s, peak JVM execution memory of a task 1409 -> 369 MB; with hot keys, at 1 GB of input CPU 1052 -> 817 s, shuffle 5.79 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 2.03 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -14,12 +14,16 @@ def price_points(events: DataFrame) -> DataFrame:
     0.0 is a price. Rows without a product, a time or a price are left out. Repeated rows and several prices of one
     instant stay until ``merge_price_points`` brings them together, so that stored and new points are grouped only once.
     """
-    return events.select("product_id", "event_time", utc_period("event_time").alias("period"), "price").dropna()
+    return events.select("product_id", "event_time", "price").dropna().withColumn("period", utc_period("event_time"))
 
 
 def merge_price_points(points: DataFrame) -> DataFrame:
-    """One point per product and instant, with the lowest price, from any number of them; repeated rows change nothing."""
-    return points.groupBy("product_id", "event_time", "period").agg(F.min("price").alias("price"))
+    """One point per product and instant, with the lowest price, from any number of them; repeated rows change nothing.
+
+    The month follows from the time, so it's added to the grouped points instead of being a part of every group's key.
+    """
+    lowest = points.groupBy("product_id", "event_time").agg(F.min("price").alias("price"))
+    return lowest.withColumn("period", utc_period("event_time"))
 
 
 def _changes(points: DataFrame, *by: str | Column) -> DataFrame:

@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shopper_insights.operators import sessions
+from shopper_insights.operators import price_history, sessions
 from shopper_insights.plans import summaries
 from shopper_insights.sources.sinks import kept
 from shopper_insights.sources.tables import shop_events
@@ -91,6 +91,14 @@ def test_price_history_of_nothing_yet(spark, scratch):
         assert normal_rows(found.collect()) == normal_rows([("p", 1.0, START, None)])
 
 
+def test_points_are_grouped_by_product_and_time_alone(spark):
+    rows = [("p", START, 2.0), ("p", START, 1.0), ("p", START, 1.0), ("p", START, None), (None, START, 1.0)]
+    events = spark.createDataFrame(rows, "product_id string, event_time timestamp, price double")
+    points = price_history.merge_price_points(price_history.price_points(events))
+    assert [r.asDict() for r in points.select("product_id", "price", "period").collect()] == [{"product_id": "p", "price": 1.0, "period": "2024-03"}]
+    assert re.search(r"Aggregate \[product_id#\d+, event_time#\d+\],", points._jdf.queryExecution().optimizedPlan().toString())
+
+
 def test_first_delivery_is_stored_without_copies(spark, scratch, monkeypatch):
     copies = []
     monkeypatch.setattr(summaries, "kept", lambda df, name: copies.append(name) or kept(df, name))
